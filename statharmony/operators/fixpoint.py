@@ -1,11 +1,34 @@
-"""Running rewrite rule files until the table stops changing."""
+"""Running a stage's rewrite rule files until the table stops changing.
+
+The loop does not iterate over the fact table. It runs on the distinct tuples
+of the columns the rules read or write (plus the token columns), each with its
+row count ``_n`` and its original values; every pass is checkpointed to the
+shared checkpoint folder, and one aggregate per pass returns the change counts
+and a fingerprint of the whole state to the driver. At the end the changed
+tuples are joined back to the fact table once, NULL-safely.
+
+Stop conditions after pass p, first match wins: multi-pass off
+(``single_pass_completed``); no counted change, or the state equals the one
+after pass p-1 (``converged_zero_change``); the state equals an earlier one,
+the input included (``cycle_detected``, a warning or an error by policy); p is
+the cap (``max_passes_reached``).
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import warnings
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statharmony.config import DEFAULT, Config
+from statharmony.functions.tokens import canonical_tokens
+from statharmony.operators import rewrite as W
+from statharmony.session import cut_lineage
+
+FINGERPRINT_TYPE = "decimal(38,0)"
 
 
 def _all_null(df: DataFrame, column: str):
@@ -22,3 +45,198 @@ def drop_footnotes_decision(entry: DataFrame, end: DataFrame, cfg: Config = DEFA
     at_end = end.agg(_all_null(end, col).alias("end_empty"))
     on_entry = entry.agg(_all_null(entry, col).alias("entry_empty"))
     return at_end.crossJoin(on_entry).select((F.col("end_empty") & F.col("entry_empty")).alias("drop"))
+
+
+def _hash_cols(cols: list[str]) -> list[Column]:
+    out = []
+    for c in cols:
+        out += [F.col(c).isNull(), F.col(c)]
+    return out
+
+
+def fingerprint(columns: list[str]) -> Column:
+    """Order-free fingerprint of a table: the decimal sum of a 64-bit hash of
+    each row (identity and values, with NULL flags so NULL and '' differ)."""
+    return F.sum(F.xxhash64(*_hash_cols(columns)).cast(FINGERPRINT_TYPE))
+
+
+def changed_count(before: Column, after: Column) -> Column:
+    """1 where a cell changed, NULL-safely."""
+    return (~before.eqNullSafe(after)).cast("int")
+
+
+@dataclass
+class StageResult:
+    layer: DataFrame
+    pass_log: DataFrame
+    audit: DataFrame
+    overwrite_events: DataFrame
+    stop_reason: str
+    passes: int
+    origin_layer: DataFrame  # layer rows with their values on stage entry (``_entry_<col>``)
+    state_columns: list[str]
+
+
+def _orig(c: str) -> str:
+    return f"_o_{c}"
+
+
+def run_stage(df: DataFrame, loaded: DataFrame, stage: str, cfg: Config = DEFAULT,
+              max_passes: int | None = None, multi_pass: bool | None = None,
+              cycle_policy: str | None = None) -> StageResult:
+    """Apply a stage's rule files (``load_rewrite_rules`` output) until stable."""
+    spark = df.sparkSession
+    max_passes = cfg.max_passes if max_passes is None else max_passes
+    multi_pass = cfg.multi_pass if multi_pass is None else multi_pass
+    cycle_policy = cfg.cycle_policy if cycle_policy is None else cycle_policy
+    plan = W.rule_plan(loaded, cfg)
+    refs = W.referenced_columns(loaded)
+    fn_present_on_entry = cfg.footnote_column in df.columns
+    data = W.ensure_columns(df, refs + [c for c in cfg.token_columns])
+    state_cols = [c for c in data.columns if c in set(refs) | set(cfg.token_columns)]
+    tuples = data.groupBy(*state_cols).agg(F.count(F.lit(1)).alias("_n"))
+    state = tuples.select(
+        *[F.col(c).alias(_orig(c)) for c in state_cols], *state_cols, "_n",
+    ).withColumn("_sid", F.monotonically_increasing_id())
+    state = cut_lineage(state)
+    ident = [_orig(c) for c in state_cols]
+    fp0 = state.agg(fingerprint(ident + state_cols).alias("fp")).collect()[0]["fp"]
+    fps = [fp0]
+    log_rows, audits, events = [], [], []
+    stop_reason, p = None, 0
+    for p in range(1, max_passes + 1):
+        cur, steps = state, []
+        for fi, rf in enumerate(plan):
+            cur, tags = W.apply_rule_file(cur, loaded, rf, p, "_sid", cfg, prefix=f"_f{fi}")
+            steps += tags
+        cur = cut_lineage(cur)
+        aggs = [fingerprint(ident + state_cols).alias("fp")]
+        for tag, _, _, _ in steps:
+            aggs.append(F.coalesce(F.sum(F.col("_n") * F.col(f"{tag}_chg")), F.lit(0)).alias(f"{tag}_chg"))
+            aggs.append(F.coalesce(F.sum(F.col("_n") * F.size(f"{tag}_m")), F.lit(0)).alias(f"{tag}_mc"))
+            aggs.append(F.coalesce(F.sum(F.when(F.col(f"{tag}_ev").isNotNull(), F.col("_n"))), F.lit(0)).alias(f"{tag}_ec"))
+        stats = cur.agg(*aggs).collect()[0]
+        counted = sum(int(stats[f"{t}_chg"]) for t, *_ in steps)
+        matched = sum(int(stats[f"{t}_mc"]) for t, *_ in steps)
+        event_rows = sum(int(stats[f"{t}_ec"]) for t, *_ in steps)
+        for tag, rule_file, source, target in steps:
+            gate = target is None or int(stats[f"{tag}_chg"]) > 0
+            if gate and int(stats[f"{tag}_mc"]) > 0:
+                audits.append(
+                    cur.select("_n", F.explode(f"{tag}_m").alias("rule_id"))
+                    .groupBy("rule_id").agg(F.sum("_n").alias("affected_rows"))
+                    .withColumn("loop", F.lit(p))
+                )
+            if target is not None and int(stats[f"{tag}_ec"]) > 0:
+                events.append(
+                    cur.filter(F.col(f"{tag}_ev").isNotNull()).select(
+                        F.lit(stage).alias("execution_stage"),
+                        F.lit(rule_file).alias("rule_file_identifier"),
+                        F.lit(source).alias("column_source"),
+                        F.lit(target).alias("column_target"),
+                        F.lit(p).alias("loop"),
+                        *ident, "_n", F.col(f"{tag}_ev.*"),
+                    )
+                )
+        state = cur.select(*ident, *state_cols, "_n", "_sid")
+        fp = stats["fp"]
+        repeated = next((i for i, f in enumerate(fps) if f == fp), None)
+        fps.append(fp)
+        audit_rows = 0
+        if not multi_pass:
+            stop_reason = "single_pass_completed"
+        elif counted == 0 or repeated == p - 1:
+            stop_reason = "converged_zero_change"
+        elif repeated is not None:
+            stop_reason = "cycle_detected"
+        elif p == max_passes:
+            stop_reason = "max_passes_reached"
+        log_rows.append((p, counted, matched, audit_rows, event_rows, repeated, stop_reason))
+        if stop_reason == "cycle_detected":
+            if cycle_policy == "abort":
+                raise RuntimeError(f"{stage}: the table after pass {p} repeats the state after pass {repeated}")
+            warnings.warn(f"{stage}: cycle detected after pass {p}; keeping this state", stacklevel=2)
+        if stop_reason == "max_passes_reached":
+            warnings.warn(f"{stage}: stopped at the pass cap of {max_passes}", stacklevel=2)
+        if stop_reason:
+            break
+    final_tokens = {c: canonical_tokens(F.col(c), cfg) for c in cfg.token_columns if c in state_cols}
+    state = state.withColumns(final_tokens)
+    changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(_orig(c))) for c in state_cols])
+    mapping = state.filter(changed).select(
+        *ident, *[F.col(c).alias(f"_v_{c}") for c in state_cols], F.lit(True).alias("_hit")
+    )
+    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(_orig(c))) for c in state_cols])
+    joined = data.join(mapping, cond, "left").withColumn("_hit", F.coalesce(F.col("_hit"), F.lit(False)))
+    origin = joined.select(
+        *[
+            F.when(F.col("_hit"), F.col(f"_v_{c}")).otherwise(final_tokens.get(c, F.col(c))).alias(c)
+            if c in state_cols else F.col(c)
+            for c in data.columns
+        ],
+        *[F.col(c).alias(f"_entry_{c}") for c in state_cols],
+    )
+    drop_fn = False
+    if cfg.footnote_column in state_cols:
+        flags = state.agg(
+            (F.count(cfg.footnote_column) == 0).alias("end_empty"),
+            (F.count(_orig(cfg.footnote_column)) == 0).alias("entry_empty"),
+        ).collect()[0]
+        drop_fn = bool(flags["end_empty"]) and (not fn_present_on_entry or bool(flags["entry_empty"]))
+    out_cols = [c for c in data.columns if not (drop_fn and c == cfg.footnote_column)]
+    layer = origin.select(*out_cols)
+    pass_log = spark.createDataFrame(
+        log_rows,
+        "pass_index int, changed_value_count long, matched_count long, audit_rows long, "
+        "overwrite_event_rows long, repeated_state_pass int, stop_reason string",
+    ).withColumn("stage", F.lit(stage))
+    audit = _rule_audit(spark, audits, loaded, stage)
+    pass_log = pass_log.join(
+        audit.groupBy(F.col("loop").alias("pass_index")).agg(F.count(F.lit(1)).alias("_ar")), "pass_index", "left"
+    ).withColumn("audit_rows", F.coalesce(F.col("_ar"), F.lit(0)).cast("long")).drop("_ar")
+    ev_schema = (
+        "execution_stage string, rule_file_identifier string, column_source string, column_target string, "
+        "loop int, candidate_count long, unique_candidate_count long, selected_value string, "
+        "candidate_values string, affected_rows long"
+    )
+    if events:
+        ev = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), events)
+        ev = ev.withColumnRenamed("_n", "affected_rows")
+    else:
+        ev = spark.createDataFrame([], ev_schema)
+    return StageResult(layer, pass_log.orderBy("pass_index"), audit, ev, stop_reason or "max_passes_reached",
+                       p, origin, state_cols)
+
+
+def _rule_audit(spark, audits: list[DataFrame], loaded: DataFrame, stage: str) -> DataFrame:
+    """Matched rows per rule and pass, with the rule's texts."""
+    schema = "rule_id long, affected_rows long, loop int"
+    per_rule = reduce(lambda a, b: a.unionByName(b), audits) if audits else spark.createDataFrame([], schema)
+    per_rule = per_rule.groupBy("rule_id", "loop").agg(F.sum("affected_rows").alias("affected_rows"))
+    return per_rule.join(loaded, "rule_id").select(
+        F.lit(stage).alias("execution_stage"),
+        F.col("rule_file").alias("rule_file_identifier"),
+        "rule_id",
+        "column_source",
+        "value_source_raw",
+        F.when(F.col("has_value_source"), W.blank_to_null(F.col("value_source"))).alias("value_source_result"),
+        "column_target",
+        "value_target_raw",
+        W.blank_to_null(F.col("value_target")).alias("value_target_result"),
+        F.col("affected_rows").cast("long"),
+        F.col("loop").cast("int"),
+    )
+
+
+def unmatched_rules(catalog: DataFrame, audit: DataFrame) -> DataFrame:
+    """Catalog rules that never appear in the stage's audit, compared by file
+    and four-part key, NULL-safely; affected_rows 0 and loop NULL."""
+    keys = ["column_source", "value_source_raw", "column_target", "value_target_raw"]
+    used = audit.select(F.col("rule_file_identifier").alias("_f"), *[F.col(k).alias(f"_a_{k}") for k in keys]).distinct()
+    cond = F.col("rule_file").eqNullSafe(F.col("_f"))
+    for k in keys:
+        cond = cond & W.blank_to_null(F.col(k)).eqNullSafe(W.blank_to_null(F.col(f"_a_{k}")))
+    return catalog.join(used, cond, "left_anti").select(
+        "stage", "rule_file", *W.RULE_TEXT,
+        F.lit(0).cast("long").alias("affected_rows"), F.lit(None).cast("int").alias("loop"),
+    )

@@ -171,6 +171,28 @@ def _null_text() -> Column:
     return F.lit(None).cast("string")
 
 
+def group_candidates(df: DataFrame, rules: DataFrame, group: Group, pass_index: int, name: str,
+                     cfg: Config = DEFAULT) -> DataFrame:
+    """Add ``name``: the group's rules that match each row, in group order.
+
+    The row's source key is joined to the group's rules (a broadcast of the
+    size-checked rule table, NULL equal to NULL), and each candidate's target
+    condition is tested on the row's current target value.
+    """
+    s, t = group.source, group.target
+    lookup = bounded_broadcast(group_lookup(rules, group, pass_index, cfg), MAX_RULES)
+    src_key = _key(F.col(s), s, pass_index, cfg)
+    joined = df.join(lookup, src_key.eqNullSafe(F.col("_src_key")), "left").drop("_src_key")
+    token_target = t in cfg.token_columns
+    cur_t = F.col(t)
+    cands = F.filter(
+        F.coalesce(F.col("_cands"), F.array().cast(joined.schema["_cands"].dataType)),
+        lambda r: condition_holds(cur_t, r["cond"], r["cond_key"], token_target,
+                                  lambda c: _key(c, t, pass_index, cfg), cfg),
+    )
+    return joined.withColumn(name, cands).drop("_cands")
+
+
 def rewrite_group(df: DataFrame, rules: DataFrame, group: Group, pass_index: int, tag: str,
                   cfg: Config = DEFAULT) -> DataFrame:
     """Apply one rule group to every row.
@@ -187,17 +209,8 @@ def rewrite_group(df: DataFrame, rules: DataFrame, group: Group, pass_index: int
     ids) and ``<tag>_ev`` (competing distinct candidates, or NULL).
     """
     s, t = group.source, group.target
-    lookup = bounded_broadcast(group_lookup(rules, group, pass_index, cfg), MAX_RULES)
-    src_key = _key(F.col(s), s, pass_index, cfg)
-    joined = df.join(lookup, src_key.eqNullSafe(F.col("_src_key")), "left").drop("_src_key")
-    token_target = t in cfg.token_columns
+    out = group_candidates(df, rules, group, pass_index, "_c", cfg)
     cur_t = F.col(t)
-    cands = F.filter(
-        F.coalesce(F.col("_cands"), F.array().cast(joined.schema["_cands"].dataType)),
-        lambda r: condition_holds(cur_t, r["cond"], r["cond_key"], token_target,
-                                  lambda c: _key(c, t, pass_index, cfg), cfg),
-    )
-    out = joined.withColumn("_c", cands).drop("_cands")
     matched = F.size(F.col("_c")) > 0
     last = F.try_element_at(F.col("_c"), F.lit(-1))
     new_s = F.when(matched, last["vs"]).otherwise(F.col(s)) if group.has_value_source else F.col(s)

@@ -20,7 +20,7 @@ import warnings
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statharmony.config import DEFAULT, Config
@@ -75,6 +75,7 @@ class StageResult:
     passes: int
     origin_layer: DataFrame  # layer rows with their values on stage entry (``_entry_<col>``)
     state_columns: list[str]
+    fingerprints: list  # table fingerprint after each pass; index 0 is the input
 
 
 def _orig(c: str) -> str:
@@ -205,7 +206,7 @@ def run_stage(df: DataFrame, loaded: DataFrame, stage: str, cfg: Config = DEFAUL
     else:
         ev = spark.createDataFrame([], ev_schema)
     return StageResult(layer, pass_log.orderBy("pass_index"), audit, ev, stop_reason or "max_passes_reached",
-                       p, origin, state_cols)
+                       p, origin, state_cols, fps)
 
 
 def _rule_audit(spark, audits: list[DataFrame], loaded: DataFrame, stage: str) -> DataFrame:
@@ -240,3 +241,18 @@ def unmatched_rules(catalog: DataFrame, audit: DataFrame) -> DataFrame:
         "stage", "rule_file", *W.RULE_TEXT,
         F.lit(0).cast("long").alias("affected_rows"), F.lit(None).cast("int").alias("loop"),
     )
+
+
+def state_history(stage: str, fingerprints: list, spark) -> DataFrame:
+    """The per-pass fingerprints of a stage as a table (pass 0 is the input)."""
+    rows = [(stage, i, str(fp)) for i, fp in enumerate(fingerprints)]
+    return spark.createDataFrame(rows, "stage string, pass_index int, fingerprint string")
+
+
+def detect_cycles(history: DataFrame) -> DataFrame:
+    """For each pass, the earliest earlier pass of the same stage whose whole
+    table had the same fingerprint (NULL when there is none)."""
+    earlier = Window.partitionBy("stage", "fingerprint").orderBy("pass_index").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    return history.withColumn("repeated_state_pass", F.min("pass_index").over(earlier))

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from statharmony.config import DEFAULT, Config
 from statharmony.functions.numbers import to_number
 from statharmony.functions.text import blank_to_null, is_blank
-from statharmony.functions.tokens import condition_holds, match_key, split_tokens
-from statharmony.operators.rewrite import RULE_TEXT
+from statharmony.functions.tokens import match_key, split_tokens
 
 STAGES = ("clean", "harmonize")
 
@@ -154,10 +153,3 @@ def condition_matches(loaded: DataFrame, layer: DataFrame, cfg: Config = DEFAULT
     ).select("column", "condition", "current")
     return plain.unionByName(plain_nulls).unionByName(wild).distinct().withColumn("matched", F.lit(True))
 
-
-def rule_text_columns() -> tuple[str, ...]:
-    return RULE_TEXT
-
-
-def unused(_=None):
-    return condition_holds

@@ -92,6 +92,7 @@ def run_stage(df: DataFrame, loaded: DataFrame, stage: str, cfg: Config = DEFAUL
     cycle_policy = cfg.cycle_policy if cycle_policy is None else cycle_policy
     plan = W.rule_plan(loaded, cfg)
     refs = W.referenced_columns(loaded)
+    small_rules = W.rules_fit_broadcast(loaded)
     fn_present_on_entry = cfg.footnote_column in df.columns
     data = W.ensure_columns(df, refs + [c for c in cfg.token_columns])
     state_cols = [c for c in data.columns if c in set(refs) | set(cfg.token_columns)]
@@ -108,7 +109,7 @@ def run_stage(df: DataFrame, loaded: DataFrame, stage: str, cfg: Config = DEFAUL
     for p in range(1, max_passes + 1):
         cur, steps = state, []
         for fi, rf in enumerate(plan):
-            cur, tags = W.apply_rule_file(cur, loaded, rf, p, "_sid", cfg, prefix=f"_f{fi}")
+            cur, tags = W.apply_rule_file(cur, loaded, rf, p, "_sid", cfg, prefix=f"_f{fi}", broadcast=small_rules)
             steps += tags
         cur = cut_lineage(cur)
         aggs = [fingerprint(ident + state_cols).alias("fp")]
@@ -204,7 +205,8 @@ def run_stage(df: DataFrame, loaded: DataFrame, stage: str, cfg: Config = DEFAUL
         ev = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), events)
         ev = ev.withColumnRenamed("_n", "affected_rows")
     else:
-        ev = spark.createDataFrame([], ev_schema)
+        empty = spark.createDataFrame([], ev_schema)
+        ev = empty.crossJoin(state.select(*ident).limit(0)) if ident else empty
     return StageResult(layer, pass_log.orderBy("pass_index"), audit, ev, stop_reason or "max_passes_reached",
                        p, origin, state_cols, fps)
 

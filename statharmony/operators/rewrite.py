@@ -171,8 +171,20 @@ def _null_text() -> Column:
     return F.lit(None).cast("string")
 
 
+def rules_fit_broadcast(rules: DataFrame) -> bool:
+    """Whether a rule table holds at most MAX_RULES rows, so every lookup built
+    from it may be broadcast. Checked once per stage instead of per lookup."""
+    return rules.limit(MAX_RULES + 1).count() <= MAX_RULES
+
+
+def _lookup_side(lookup: DataFrame, broadcast: bool | None) -> DataFrame:
+    if broadcast is None:
+        return bounded_broadcast(lookup, MAX_RULES)
+    return F.broadcast(lookup) if broadcast else lookup
+
+
 def group_candidates(df: DataFrame, rules: DataFrame, group: Group, pass_index: int, name: str,
-                     cfg: Config = DEFAULT) -> DataFrame:
+                     cfg: Config = DEFAULT, broadcast: bool | None = None) -> DataFrame:
     """Add ``name``: the group's rules that match each row, in group order.
 
     The row's source key is joined to the group's rules (a broadcast of the
@@ -180,7 +192,7 @@ def group_candidates(df: DataFrame, rules: DataFrame, group: Group, pass_index:
     condition is tested on the row's current target value.
     """
     s, t = group.source, group.target
-    lookup = bounded_broadcast(group_lookup(rules, group, pass_index, cfg), MAX_RULES)
+    lookup = _lookup_side(group_lookup(rules, group, pass_index, cfg), broadcast)
     src_key = _key(F.col(s), s, pass_index, cfg)
     joined = df.join(lookup, src_key.eqNullSafe(F.col("_src_key")), "left").drop("_src_key")
     token_target = t in cfg.token_columns
@@ -194,7 +206,7 @@ def group_candidates(df: DataFrame, rules: DataFrame, group: Group, pass_index:
 
 
 def rewrite_group(df: DataFrame, rules: DataFrame, group: Group, pass_index: int, tag: str,
-                  cfg: Config = DEFAULT) -> DataFrame:
+                  cfg: Config = DEFAULT, broadcast: bool | None = None) -> DataFrame:
     """Apply one rule group to every row.
 
     A rule matches when the row's source key equals the rule's (NULL equal to
@@ -209,7 +221,7 @@ def rewrite_group(df: DataFrame, rules: DataFrame, group: Group, pass_index: int
     ids) and ``<tag>_ev`` (competing distinct candidates, or NULL).
     """
     s, t = group.source, group.target
-    out = group_candidates(df, rules, group, pass_index, "_c", cfg)
+    out = group_candidates(df, rules, group, pass_index, "_c", cfg, broadcast)
     cur_t = F.col(t)
     matched = F.size(F.col("_c")) > 0
     last = F.try_element_at(F.col("_c"), F.lit(-1))
@@ -266,7 +278,7 @@ def token_lookup(rules: DataFrame, rule_file: str, pass_index: int, cfg: Config
 
 
 def rewrite_tokens(df: DataFrame, rules: DataFrame, rule_file: RuleFile, pass_index: int, tag: str,
-                   id_column: str = "_sid", cfg: Config = DEFAULT) -> DataFrame:
+                   id_column: str = "_sid", cfg: Config = DEFAULT, broadcast: bool | None = None) -> DataFrame:
     """Footnote-token rules of one file, then the updates they drive.
 
     Each footnote cell is split into trimmed tokens. A token matches a rule on
@@ -286,7 +298,7 @@ def rewrite_tokens(df: DataFrame, rules: DataFrame, rule_file: RuleFile, pass_in
     ``id_column``, so untouched rows are not regrouped.
     """
     fn = cfg.footnote_column
-    lookup = bounded_broadcast(token_lookup(rules, rule_file.name, pass_index, cfg), MAX_RULES)
+    lookup = _lookup_side(token_lookup(rules, rule_file.name, pass_index, cfg), broadcast)
     targets = list(rule_file.token_targets)
     tokens = df.select(
         id_column, "_n", *[F.col(t) for t in targets if t != fn],
@@ -370,7 +382,7 @@ def rewrite_tokens(df: DataFrame, rules: DataFrame, rule_file: RuleFile, pass_in
 def apply_rule_file(df: DataFrame, rules: DataFrame, rule_file: RuleFile, pass_index: int,
                     id_column: str = "_sid", cfg: Config = DEFAULT,
                     trigger_columns: tuple[str, ...] | None = None,
-                    prefix: str = "_f") -> tuple[DataFrame, list[tuple]]:
+                    prefix: str = "_f", broadcast: bool | None = None) -> tuple[DataFrame, list[tuple]]:
     """Footnote-token rules first, then each group in target-then-source
     order. ``trigger_columns`` limits the groups to those whose source column
     is listed. Returns the data and, per step, ``(tag, file, source, target)``
@@ -379,12 +391,12 @@ def apply_rule_file(df: DataFrame, rules: DataFrame, rule_file: RuleFile, pass_i
     out = df
     if rule_file.has_token_rules and (trigger_columns is None or cfg.footnote_column in trigger_columns):
         tag = f"{prefix}_tok"
-        out = rewrite_tokens(out, rules, rule_file, pass_index, tag, id_column, cfg)
+        out = rewrite_tokens(out, rules, rule_file, pass_index, tag, id_column, cfg, broadcast)
         tags.append((tag, rule_file.name, cfg.footnote_column, None))
     for i, g in enumerate(rule_file.groups):
         if trigger_columns is not None and g.source not in trigger_columns:
             continue
         tag = f"{prefix}_g{i}"
-        out = rewrite_group(out, rules, g, pass_index, tag, cfg)
+        out = rewrite_group(out, rules, g, pass_index, tag, cfg, broadcast)
         tags.append((tag, rule_file.name, g.source, g.target))
     return out, tags

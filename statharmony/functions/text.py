@@ -11,6 +11,7 @@ Everything stays inside Catalyst expressions; no Python runs per row.
 from __future__ import annotations
 
 import functools
+import json
 import unicodedata
 
 from pyspark.sql import Column, SparkSession
@@ -121,7 +122,8 @@ def latin_ascii_lower(c) -> Column:
     dst = "".join(single[k] for k in single)
     folded = F.translate(F.regexp_replace(c, r"(?<=\p{IsLatin})\p{M}+", ""), src, dst)
     if multi:
-        expand = F.create_map(*[F.lit(x) for kv in multi.items() for x in kv])
+        # One map literal (constant-folded), not hundreds of create_map children.
+        expand = F.from_json(F.lit(json.dumps(multi, ensure_ascii=False)), "map<string,string>")
         multi_class = "[" + "".join("\\x{%04X}" % ord(ch) for ch in multi) + "]"
         folded = F.when(
             folded.rlike(multi_class),

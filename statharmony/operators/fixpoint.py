@@ -90,6 +90,8 @@ def run_stage(df: DataFrame, loaded: DataFrame, stage: str, cfg: Config = DEFAUL
     max_passes = cfg.max_passes if max_passes is None else max_passes
     multi_pass = cfg.multi_pass if multi_pass is None else multi_pass
     cycle_policy = cfg.cycle_policy if cycle_policy is None else cycle_policy
+    # The rule table is small and read by every lookup of every pass: materialize it once.
+    loaded = cut_lineage(loaded)
     plan = W.rule_plan(loaded, cfg)
     refs = W.referenced_columns(loaded)
     small_rules = W.rules_fit_broadcast(loaded)

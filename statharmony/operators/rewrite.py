@@ -197,12 +197,28 @@ def group_candidates(df: DataFrame, rules: DataFrame, group: Group, pass_index:
     joined = df.join(lookup, src_key.eqNullSafe(F.col("_src_key")), "left").drop("_src_key")
     token_target = t in cfg.token_columns
     cur_t = F.col(t)
-    cands = F.filter(
-        F.coalesce(F.col("_cands"), F.array().cast(joined.schema["_cands"].dataType)),
-        lambda r: condition_holds(cur_t, r["cond"], r["cond_key"], token_target,
-                                  lambda c: _key(c, t, pass_index, cfg), cfg),
-    )
-    return joined.withColumn(name, cands).drop("_cands")
+    # The target's key (and its tokens' keys) once per row, not once per candidate.
+    joined = joined.withColumn("_cur_key", F.when(F.col("_cands").isNotNull(), _key(cur_t, t, pass_index, cfg)))
+    if token_target:
+        joined = joined.withColumn("_tok_keys", F.when(
+            F.col("_cands").isNotNull(),
+            F.transform(split_tokens(cur_t, cfg), lambda x: _key(x, t, pass_index, cfg)),
+        ))
+
+    def holds(r):
+        if not token_target:
+            return F.col("_cur_key").eqNullSafe(r["cond_key"])
+        return (
+            F.when(r["cond"].isNull(), cur_t.isNull())
+            .when(r["cond"] == F.lit(cfg.wildcard), F.lit(True))
+            .otherwise(F.coalesce(
+                (F.col("_cur_key") == r["cond_key"]) | F.array_contains(F.col("_tok_keys"), r["cond_key"]),
+                F.lit(False),
+            ))
+        )
+
+    cands = F.filter(F.coalesce(F.col("_cands"), F.array().cast(joined.schema["_cands"].dataType)), holds)
+    return joined.withColumn(name, cands).drop("_cands", "_cur_key", "_tok_keys")
 
 
 def rewrite_group(df: DataFrame, rules: DataFrame, group: Group, pass_index: int, tag: str,

@@ -138,12 +138,14 @@ def run_import(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     """Run the import and write ``raw``, ``findings`` and ``read_errors`` under
     ``out_dir`` (a new run folder by default); returns the written tables."""
     out_dir = out_dir or run_folder(spark, "import")
-    res = build_import(*corpus(spark, tables_dir), cfg=cfg)
-    res.raw.write.mode("overwrite").parquet(f"{out_dir}/raw")
-    res.findings.write.mode("overwrite").parquet(f"{out_dir}/findings")
-    res.read_errors.write.mode("overwrite").parquet(f"{out_dir}/read_errors")
+    files, sheets, rows = corpus(spark, tables_dir)
+    raw_layer(files, sheets, rows, cfg).write.mode("overwrite").parquet(f"{out_dir}/raw")
+    raw = spark.read.parquet(f"{out_dir}/raw")
+    # Findings read the written raw layer instead of recomputing it from the corpus.
+    Q.validate_long(raw, cfg).write.mode("overwrite").parquet(f"{out_dir}/findings")
+    read_errors(files, sheets, cfg).write.mode("overwrite").parquet(f"{out_dir}/read_errors")
     return ImportResult(
-        raw=spark.read.parquet(f"{out_dir}/raw"),
+        raw=raw,
         findings=spark.read.parquet(f"{out_dir}/findings"),
         read_errors=spark.read.parquet(f"{out_dir}/read_errors"),
     )

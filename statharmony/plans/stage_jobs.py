@@ -88,9 +88,12 @@ def export_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the matched and unmatched rule reports of the three stages and
     the overwritten rows partitioned by stage; returns rows per table and stage."""
     layers = P.layers_from_tables(spark, tables_dir)
-    paths = sinks.export_audit(P.audit_tables(layers), f"{layers.out_dir}/export/audit")
+    tables = P.audit_tables(layers)
+    paths = sinks.export_audit(tables, f"{layers.out_dir}/export/audit")
+    # Read back with the known schema: an empty table writes no partition files.
     parts = [
-        spark.read.parquet(p).groupBy("stage").count().select(F.lit(name).alias("table"), "stage", "count")
+        spark.read.schema(tables[name].schema).parquet(p).groupBy("stage").count()
+        .select(F.lit(name).alias("table"), "stage", "count")
         for name, p in paths.items()
     ]
     out = parts[0]

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from statharmony.config import DEFAULT, Config
 from statharmony.functions.text import clean_footnote, is_blank, normalize_text
 from statharmony.operators.headers import SHEET_ID_ROLES, with_layout
+from statharmony.operators.joins import bounded_broadcast
+from statharmony.session import cut_lineage
 
 SHEET_KEY = ("file_path", "sheet_name")
 ROW_KEY = ("file_path", "sheet_name", "sheet_row")
@@ -51,6 +53,24 @@ def sheet_layouts(readable: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     return with_layout(readable, cfg)
 
 
+# Sheet layouts broadcast to every task at most this many (about 100 MB of headers);
+# a larger corpus joins rows to layouts with a shuffle on the sheet key instead.
+MAX_BROADCAST_SHEETS = 200_000
+
+
+def join_layouts(rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Sheet rows joined to their sheet's layout on ``(file_path, sheet_name)``.
+
+    The layout table has one row per sheet. It is materialized once and
+    broadcast when its row count is within MAX_BROADCAST_SHEETS, so the rows
+    stream through every task without a shuffle; the rows themselves are
+    never the broadcast side, however small their files look. Above the
+    bound the planner's shuffle join is used (each sheet is a small key).
+    """
+    side = bounded_broadcast(cut_lineage(layouts), MAX_BROADCAST_SHEETS)
+    return rows.join(side, list(SHEET_KEY), "inner")
+
+
 def cell_at(pos: Column) -> Column:
     """The cell at a 1-based position; NULL when the position is 0 (absent
     column) or past the stored cells (trailing empty cells are not stored)."""
@@ -76,8 +96,7 @@ def kept_rows(rows: DataFrame, layouts: DataFrame, cfg: Config = DEFAULT,
         f"pos_{r}" for r in SHEET_ID_ROLES
     ]
     laid = (
-        rows.select(*ROW_KEY, "cells")
-        .join(layouts.select(*keep), list(SHEET_KEY), "inner")
+        join_layouts(rows.select(*ROW_KEY, "cells"), layouts.select(*keep))
         .filter(~F.col("header_collision"))
         .filter(nonblank_row(cfg))
     )

@@ -87,9 +87,8 @@ def read_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept sheet rows as (position, repaired header, verbatim cell) triples."""
     layouts = _discovered_layouts(spark, tables_dir).filter(~F.col("header_collision"))
     laid = (
-        _rows(spark, tables_dir).select(*R.ROW_KEY, "cells")
-        .join(layouts.select(*R.SHEET_KEY, "canonical", *[f"pos_{r}" for r in H.SHEET_ID_ROLES]),
-              list(R.SHEET_KEY))
+        R.join_layouts(_rows(spark, tables_dir).select(*R.ROW_KEY, "cells"),
+                       layouts.select(*R.SHEET_KEY, "canonical", *[f"pos_{r}" for r in H.SHEET_ID_ROLES]))
         .filter(R.nonblank_row())
         .dropDuplicates(list(R.ROW_KEY))
     )
@@ -114,8 +113,8 @@ def drop_blank_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys of sheet rows where at least one required id cell has text."""
     layouts = _discovered_layouts(spark, tables_dir)
     laid = (
-        _rows(spark, tables_dir).select(*R.ROW_KEY, "cells")
-        .join(layouts.select(*R.SHEET_KEY, *[f"pos_{r}" for r in H.SHEET_ID_ROLES]), list(R.SHEET_KEY))
+        R.join_layouts(_rows(spark, tables_dir).select(*R.ROW_KEY, "cells"),
+                       layouts.select(*R.SHEET_KEY, *[f"pos_{r}" for r in H.SHEET_ID_ROLES]))
         .filter(R.nonblank_row())
     )
     return laid.select(*R.ROW_KEY).distinct()
@@ -169,9 +168,7 @@ def _distinct_cells(spark, d) -> DataFrame:
 
 def _cells_under(spark, d, role: str) -> DataFrame:
     layouts = R.sheet_layouts(_readable(spark, d)).filter(F.col(f"pos_{role}") > 0)
-    rows = _rows(spark, d).select(*R.SHEET_KEY, "cells").join(
-        layouts.select(*R.SHEET_KEY, f"pos_{role}"), list(R.SHEET_KEY)
-    )
+    rows = R.join_layouts(_rows(spark, d).select(*R.SHEET_KEY, "cells"), layouts.select(*R.SHEET_KEY, f"pos_{role}"))
     cells = rows.select(R.cell_at(F.col(f"pos_{role}")).alias("text"))
     return cells.filter(F.col("text").isNotNull()).distinct()
 
@@ -195,9 +192,8 @@ def canonical_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def slugify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slug of every distinct sheet name, plus NULL and ''."""
-    spark_ = spark
-    names = _sheets(spark_, tables_dir).select(F.col("sheet_name").alias("name")).distinct()
-    extra = spark_.createDataFrame([(None,), ("",)], "name string")
+    names = _sheets(spark, tables_dir).select(F.col("sheet_name").alias("name")).distinct()
+    extra = spark.createDataFrame([(None,), ("",)], "name string")
     names = names.unionByName(extra).distinct()
     return names.select("name", T.slugify(F.col("name")).alias("slug"))
 
@@ -205,9 +201,8 @@ def slugify(spark: SparkSession, tables_dir: str) -> DataFrame:
 def to_number(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed number of every distinct cell text under a year header."""
     layouts = R.sheet_layouts(_readable(spark, tables_dir))
-    rows = _rows(spark, tables_dir).select(*R.SHEET_KEY, "cells").join(
-        layouts.select(*R.SHEET_KEY, "year_cols"), list(R.SHEET_KEY)
-    )
+    rows = R.join_layouts(_rows(spark, tables_dir).select(*R.SHEET_KEY, "cells"),
+                          layouts.select(*R.SHEET_KEY, "year_cols"))
     cells = rows.select(
         F.explode(F.transform("year_cols", lambda s: F.try_element_at(F.col("cells"), s["pos"]))).alias("text")
     ).filter(F.col("text").isNotNull()).distinct()
@@ -227,8 +222,8 @@ def merge_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         "pos_remarks", F.array_position(F.col("canonical"), "remarks").cast("int")
     ).filter((F.col("pos_footnotes") > 0) & (F.col("pos_remarks") > 0))
     rows = (
-        _rows(spark, tables_dir).select(*R.ROW_KEY, "cells")
-        .join(layouts.select(*R.SHEET_KEY, "pos_footnotes", "pos_remarks"), list(R.SHEET_KEY))
+        R.join_layouts(_rows(spark, tables_dir).select(*R.ROW_KEY, "cells"),
+                       layouts.select(*R.SHEET_KEY, "pos_footnotes", "pos_remarks"))
         .dropDuplicates(list(R.ROW_KEY))
     )
     merged = K.merge_tokens(R.cell_at(F.col("pos_footnotes")), R.cell_at(F.col("pos_remarks")))

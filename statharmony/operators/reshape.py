@@ -39,13 +39,21 @@ UNPIVOT_COLUMNS = (
 )
 
 
+def first_delivery(df: DataFrame, key: list[str], order: list[str] = ()) -> DataFrame:
+    """One row per ``key``: the smallest by ``order`` and then by the other
+    columns. Repeated deliveries are usually identical copies; when they are
+    not, this keeps the same row on every run (``dropDuplicates`` keeps an
+    arbitrary one). An aggregation with partial, map-side combining."""
+    others = [c for c in df.columns if c not in key]
+    ordered = [*order, *[c for c in others if c not in order]]
+    picked = df.groupBy(*key).agg(F.min(F.struct(*ordered)).alias("_first"))
+    return picked.select(*[F.col(c) if c in key else F.col(f"_first.{c}").alias(c) for c in df.columns])
+
+
 def readable_sheets(sheets: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Sheets of discovered workbooks that decoded without error, one row per sheet."""
-    return (
-        sheets.filter(F.col("read_error").isNull())
-        .join(workbooks.select("file_path"), "file_path", "left_semi")
-        .dropDuplicates(list(SHEET_KEY))
-    )
+    readable = sheets.filter(F.col("read_error").isNull()).join(workbooks.select("file_path"), "file_path", "left_semi")
+    return first_delivery(readable, list(SHEET_KEY), ["sheet_index"])
 
 
 def sheet_layouts(readable: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
@@ -91,12 +99,14 @@ def kept_rows(rows: DataFrame, layouts: DataFrame, cfg: Config = DEFAULT,
     """Non-blank rows of collision-free sheets, one per ``(file, sheet, row)``,
     projected to id cells, ``(year, value)`` pairs and ``passthrough`` layout
     columns. Repeated deliveries are dropped here, after the projection, so the
-    one shuffle of the fact table moves only the cells that are used."""
+    one shuffle of the fact table moves only the cells that are used; the
+    earliest delivery of a row is kept."""
     keep = [*SHEET_KEY, "year_cols", "header_collision", "year_collision", *passthrough] + [
         f"pos_{r}" for r in SHEET_ID_ROLES
     ]
+    arrival = ["received_at"] if "received_at" in rows.columns else []
     laid = (
-        join_layouts(rows.select(*ROW_KEY, "cells"), layouts.select(*keep))
+        join_layouts(rows.select(*ROW_KEY, *arrival, "cells"), layouts.select(*keep))
         .filter(~F.col("header_collision"))
         .filter(nonblank_row(cfg))
     )
@@ -107,12 +117,13 @@ def kept_rows(rows: DataFrame, layouts: DataFrame, cfg: Config = DEFAULT,
     )
     projected = laid.select(
         *ROW_KEY,
+        *arrival,
         *[v.alias(k) for k, v in ids.items()],
         years.alias("year_cells"),
         "year_collision",
         *passthrough,
     )
-    return projected.dropDuplicates(list(ROW_KEY))
+    return first_delivery(projected, list(ROW_KEY), arrival).drop(*arrival)
 
 
 def unpivot_years(kept: DataFrame, keep_null: bool = True) -> DataFrame:

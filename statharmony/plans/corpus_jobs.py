@@ -55,7 +55,7 @@ def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _readable(spark, d):
-    return _sheets(spark, d).filter(F.col("read_error").isNull()).dropDuplicates(["file_path", "sheet_name"])
+    return R.first_delivery(_sheets(spark, d).filter(F.col("read_error").isNull()), list(R.SHEET_KEY), ["sheet_index"])
 
 
 def header_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,11 +87,11 @@ def read_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept sheet rows as (position, repaired header, verbatim cell) triples."""
     layouts = _discovered_layouts(spark, tables_dir).filter(~F.col("header_collision"))
     laid = (
-        R.join_layouts(_rows(spark, tables_dir).select(*R.ROW_KEY, "cells"),
+        R.join_layouts(_rows(spark, tables_dir).select(*R.ROW_KEY, "received_at", "cells"),
                        layouts.select(*R.SHEET_KEY, "canonical", *[f"pos_{r}" for r in H.SHEET_ID_ROLES]))
         .filter(R.nonblank_row())
-        .dropDuplicates(list(R.ROW_KEY))
     )
+    laid = R.first_delivery(laid, list(R.ROW_KEY), ["received_at"])
     return laid.select(
         *R.ROW_KEY,
         F.posexplode("canonical").alias("pos0", "header"),
@@ -221,10 +221,10 @@ def merge_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     layouts = R.sheet_layouts(_readable(spark, tables_dir)).withColumn(
         "pos_remarks", F.array_position(F.col("canonical"), "remarks").cast("int")
     ).filter((F.col("pos_footnotes") > 0) & (F.col("pos_remarks") > 0))
-    rows = (
-        R.join_layouts(_rows(spark, tables_dir).select(*R.ROW_KEY, "cells"),
-                       layouts.select(*R.SHEET_KEY, "pos_footnotes", "pos_remarks"))
-        .dropDuplicates(list(R.ROW_KEY))
+    rows = R.first_delivery(
+        R.join_layouts(_rows(spark, tables_dir).select(*R.ROW_KEY, "received_at", "cells"),
+                       layouts.select(*R.SHEET_KEY, "pos_footnotes", "pos_remarks")),
+        list(R.ROW_KEY), ["received_at"],
     )
     merged = K.merge_tokens(R.cell_at(F.col("pos_footnotes")), R.cell_at(F.col("pos_remarks")))
     return rows.select(*R.ROW_KEY, merged.alias("merged"))

@@ -85,7 +85,7 @@ def read_errors(files: DataFrame, sheets: DataFrame, cfg: Config = DEFAULT) -> D
     absent after header repair) and ``non_ascii_sheet``. The run goes on.
     """
     workbooks = discover_workbooks(files).select("file_path", F.col("file_name").alias("document"))
-    all_sheets = sheets.join(workbooks, "file_path", "inner").dropDuplicates(["file_path", "sheet_name"])
+    all_sheets = R.first_delivery(sheets.join(workbooks, "file_path", "inner"), list(R.SHEET_KEY), ["sheet_index"])
     failed = all_sheets.filter(F.col("read_error").isNotNull()).select(
         "document",
         F.col("sheet_name").alias("sheet"),

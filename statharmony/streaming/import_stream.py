@@ -3,9 +3,10 @@
 Sheet rows are read as a file stream; the sheet and file tables are static.
 Each micro-batch, in ``foreachBatch``:
 
-1. drops repeated deliveries inside the batch and rows whose key
-   ``(file_path, sheet_name, sheet_row)`` an earlier batch already accepted
-   (an anti-join against the accepted-keys table);
+1. drops rows whose key ``(file_path, sheet_name, sheet_row)`` an earlier
+   batch already accepted (an anti-join against the accepted-keys table);
+   repeated deliveries inside the batch are reduced to the earliest by the
+   import plan itself;
 2. turns the new rows into raw-layer rows with the same plan as the batch
    import, joined to the static layouts;
 3. writes the rows and the accepted keys to folders named by the batch id,
@@ -40,7 +41,7 @@ def process_batch(batch: DataFrame, batch_id: int, workbook_files: DataFrame, wo
                   table_path: str, keys_path: str, cfg: Config = DEFAULT) -> None:
     """Append one micro-batch of sheet rows to the raw-layer table."""
     spark = batch.sparkSession
-    new_rows = batch.dropDuplicates(list(ROW_KEY))
+    new_rows = batch
     seen = _accepted_before(spark, keys_path, batch_id)
     if seen is not None:
         new_rows = new_rows.join(seen, list(ROW_KEY), "left_anti")
@@ -55,17 +56,18 @@ def process_batch(batch: DataFrame, batch_id: int, workbook_files: DataFrame, wo
 
 def start(spark: SparkSession, rows_dir: str, workbook_files: DataFrame, workbook_sheets: DataFrame,
           out_dir: str, cfg: Config = DEFAULT, file_glob: str | None = None, files_per_trigger: int = 1):
-    """Start the import stream over the sheet-row Parquet files in the folder
-    ``rows_dir`` (those matching ``file_glob``, if given), oldest first; the
+    """Start the import stream over the sheet-row Parquet files under the
+    folder ``rows_dir`` (those matching ``file_glob``, if given), oldest first; the
     raw layer accumulates under ``out_dir/raw``. Processes what is available
     and stops; run it again (same ``out_dir``) to pick up new files."""
-    reader = spark.read.option("pathGlobFilter", file_glob) if file_glob else spark.read
-    schema = reader.parquet(rows_dir).schema
+    options = {"recursiveFileLookup": "true", **({"pathGlobFilter": file_glob} if file_glob else {})}
+    schema = spark.read.options(**options).parquet(rows_dir).schema
     table_path, keys_path = f"{out_dir}/raw", f"{out_dir}/accepted_keys"
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if file_glob:
-        stream = stream.option("pathGlobFilter", file_glob)
-    stream = stream.parquet(rows_dir)
+    stream = (
+        spark.readStream.schema(schema).options(**options)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .parquet(rows_dir)
+    )
     return (
         stream.writeStream
         .foreachBatch(lambda df, bid: process_batch(df, bid, workbook_files, workbook_sheets,

@@ -32,6 +32,35 @@ def _rows(spark, d):
     return read_table(spark, d, "sheet_rows")
 
 
+# Reference SQL (DuckDB, tables as views): the workbook files the import reads.
+DISCOVER_WORKBOOKS_SQL = """
+SELECT file_path, file_name
+FROM workbook_files
+WHERE ends_with(file_name, '.xlsx')
+"""
+
+# Reference SQL (DuckDB): yearbook, commodity and ASCII flag from the file name.
+FILE_METADATA_SQL = """
+WITH t AS (
+  SELECT file_path, file_name, string_split(file_name, '_') AS parts
+  FROM workbook_files
+  WHERE ends_with(file_name, '.xlsx')
+)
+SELECT
+  file_path,
+  file_name,
+  CASE WHEN len(parts) >= 2 THEN
+    parts[2] || '_' || list_filter(parts, lambda x: regexp_full_match(x, '[0-9]{4}'))[1]
+  END AS yearbook,
+  CASE WHEN len(parts) >= 7 THEN
+    array_to_string(list_concat(parts[7:len(parts) - 1],
+                                [regexp_replace(parts[len(parts)], '[.][^.]*$', '')]), '_')
+  END AS commodity,
+  length(file_name) = strlen(file_name) AS is_ascii
+FROM t
+"""
+
+
 def discover_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Workbook files of the corpus that the import reads."""
     return C.discover_workbooks(_files(spark, tables_dir), warn_if_empty=True).select("file_path", "file_name")

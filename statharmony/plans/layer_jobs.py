@@ -161,6 +161,14 @@ def _unit_rules(spark, d, cfg: Config = DEFAULT) -> DataFrame:
     return U.load_unit_rules(read_table(spark, d, "unit_rules"), cfg)
 
 
+# Reference SQL (DuckDB): unit rules of every sheet but the unit-name list.
+LOAD_UNIT_RULES_SQL = """
+SELECT rule_id, rule_file, sheet_name, commodity_key, unit_source, unit_target, unit_factor, unit_offset
+FROM unit_rules
+WHERE sheet_name <> 'master_unit'
+"""
+
+
 def load_unit_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit conversion rules of every sheet but the unit-name list."""
     return _unit_rules(spark, tables_dir)

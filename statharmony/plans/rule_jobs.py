@@ -44,6 +44,37 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 # Rule tables on their own.
 
+# Reference SQL (DuckDB): both stages' rule tables, each numbered in run order.
+LOAD_REWRITE_RULES_SQL = """
+WITH staged AS (
+  SELECT *,
+    CASE WHEN starts_with(rule_file, 'clean_') THEN 'clean'
+         WHEN starts_with(rule_file, 'harmonize_') THEN 'harmonize' END AS stage
+  FROM rewrite_rules
+)
+SELECT
+  rule_id,
+  rule_file,
+  row_number() OVER (PARTITION BY stage ORDER BY rule_file, sheet_name, rule_row, rule_id) AS rule_order,
+  column_source, value_source_raw, value_source, column_target, value_target_raw, value_target,
+  bool_or(has_value_source) OVER (PARTITION BY rule_file) AS has_value_source
+FROM staged
+WHERE stage IS NOT NULL
+"""
+
+# Reference SQL (DuckDB): one row per stage rule file.
+CONFORM_RULES_SQL = """
+SELECT
+  rule_file,
+  CASE WHEN starts_with(rule_file, 'clean_') THEN 'clean' ELSE 'harmonize' END AS stage,
+  bool_or(has_value_source) AS has_value_source,
+  count(*) AS rows
+FROM rewrite_rules
+WHERE starts_with(rule_file, 'clean_') OR starts_with(rule_file, 'harmonize_')
+GROUP BY rule_file
+"""
+
+
 def load_rewrite_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean and the harmonize rule tables, each numbered from 1 in run order."""
     return _union([loaded_rules(spark, tables_dir, st) for st in STAGES])

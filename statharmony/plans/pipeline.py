@@ -223,13 +223,17 @@ def full_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, e
     listed = [c for c in cfg.listed_columns]
     outputs.append(("value_lists", sinks.export_value_lists(layers.as_dict(), listed, f"{out_dir}/export",
                                                             overwrite, cfg)))
-    audit = sinks.export_audit(audit_tables(layers), f"{out_dir}/export/audit", overwrite)
+    tables = audit_tables(layers)
+    audit = sinks.export_audit(tables, f"{out_dir}/export/audit", overwrite)
     outputs += [(f"audit:{k}", v) for k, v in audit.items()]
     outputs += [(f"report:{k}", v) for k, v in write_reports(layers, out_dir).items()]
     counts = []
     for name, path in outputs:
         if name.startswith("layer:"):
             n = spark.read.options(**sinks.TSV_OPTIONS).csv(path).count()
+        elif name.startswith("audit:"):
+            # An empty partitioned table writes no data files: read with its schema.
+            n = spark.read.schema(tables[name.split(":", 1)[1]].schema).parquet(path).count()
         else:
             n = spark.read.parquet(path).count()
         counts.append((name, path, n))

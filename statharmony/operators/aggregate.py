@@ -21,9 +21,21 @@ def key_columns(df: DataFrame, value_column: str, exclude: tuple[str, ...] = ())
     return [c for c in df.columns if c != value_column and c not in exclude]
 
 
+# Values below this magnitude are summed in decimal (exact, order-free); larger
+# ones, which a decimal(38,10) cannot hold, are summed as doubles.
+DECIMAL_SUM_LIMIT = 1e15
+
+
 def exact_sum(c: Column) -> Column:
-    """Sum of non-NULL values, NULL if all are NULL, computed in decimal."""
-    return F.sum(c.cast(SUM_TYPE)).cast("double")
+    """Sum of non-NULL values, NULL if all are NULL. Values are summed in
+    decimal so the result does not depend on row order; magnitudes beyond
+    DECIMAL_SUM_LIMIT are added as doubles instead of overflowing."""
+    in_range = F.abs(c) < F.lit(DECIMAL_SUM_LIMIT)
+    small = F.sum(F.when(in_range, c).cast(SUM_TYPE))
+    large = F.sum(F.when(~in_range, c))
+    return F.when(small.isNull() & large.isNull(), F.lit(None).cast("double")).otherwise(
+        F.coalesce(small.cast("double"), F.lit(0.0)) + F.coalesce(large, F.lit(0.0))
+    )
 
 
 def sum_duplicates(df: DataFrame, value_column: str = "value", exclude: tuple[str, ...] = ()) -> DataFrame:

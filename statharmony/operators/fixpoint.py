@@ -26,10 +26,15 @@ from pyspark.sql import functions as F
 from statharmony.config import DEFAULT, Config
 from statharmony.functions.tokens import canonical_tokens
 from statharmony.operators import rewrite as W
+from statharmony.operators.joins import bounded_broadcast
 from statharmony.session import cut_lineage
 
 FINGERPRINT_TYPE = "decimal(38,0)"
 
+# Changed tuples broadcast back to the fact rows at most this many; beyond it the
+# join back shuffles (adaptive execution splits a hot tuple's partition).
+MAX_BROADCAST_TUPLES = 2_000_000
+
 
 def _all_null(df: DataFrame, column: str):
     if column not in df.columns:
@@ -171,6 +176,9 @@ def run_stage(df: DataFrame, loaded: DataFrame, stage: str, cfg: Config = DEFAUL
         *ident, *[F.col(c).alias(f"_v_{c}") for c in state_cols], F.lit(True).alias("_hit")
     )
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(_orig(c))) for c in state_cols])
+    # The mapping has one row per changed distinct tuple, not per fact row: when
+    # it is small enough it is broadcast and the fact table is not shuffled.
+    mapping = bounded_broadcast(cut_lineage(mapping), MAX_BROADCAST_TUPLES)
     joined = data.join(mapping, cond, "left").withColumn("_hit", F.coalesce(F.col("_hit"), F.lit(False)))
     origin = joined.select(
         *[

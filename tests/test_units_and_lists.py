@@ -136,3 +136,8 @@ def test_exact_sum_keeps_order_free_totals(spark):
     df = spark.range(1000).select(F.lit("k").alias("k"), (F.col("id") * 0.1).alias("value"))
     total = A.sum_duplicates(df).first().value
     assert total == pytest.approx(49950.0)
+
+
+def test_sum_of_huge_values_does_not_overflow(spark):
+    df = spark.createDataFrame([("k", 1e40), ("k", 2.5), ("k", None)], "key string, value double")
+    assert A.sum_duplicates(df).first().value == pytest.approx(1e40)

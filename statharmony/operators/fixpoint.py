@@ -118,7 +118,9 @@ def run_stage(df: DataFrame, loaded: DataFrame, stage: str, cfg: Config = DEFAUL
         for fi, rf in enumerate(plan):
             cur, tags = W.apply_rule_file(cur, loaded, rf, p, "_sid", cfg, prefix=f"_f{fi}", broadcast=small_rules)
             steps += tags
-        cur = cut_lineage(cur)
+            # Cut lineage after every file: the tuple table is small, while a plan
+            # that grows with every group makes each further step slower to plan.
+            cur = cut_lineage(cur)
         aggs = [fingerprint(ident + state_cols).alias("fp")]
         for tag, _, _, _ in steps:
             aggs.append(F.coalesce(F.sum(F.col("_n") * F.col(f"{tag}_chg")), F.lit(0)).alias(f"{tag}_chg"))

@@ -194,16 +194,24 @@ def group_candidates(df: DataFrame, rules: DataFrame, group: Group, pass_index:
     s, t = group.source, group.target
     lookup = _lookup_side(group_lookup(rules, group, pass_index, cfg), broadcast)
     src_key = _key(F.col(s), s, pass_index, cfg)
-    joined = df.join(lookup, src_key.eqNullSafe(F.col("_src_key")), "left").drop("_src_key")
+    joined = df.join(lookup, src_key.eqNullSafe(F.col("_src_key")), "left")
+    cands_type = lookup.schema["_cands"].dataType
+    return _filter_candidates(joined, list(df.columns), t, pass_index, name, cands_type, cfg)
+
+
+def _filter_candidates(joined: DataFrame, columns: list[str], t: str, pass_index: int, name: str,
+                       cands_type, cfg: Config) -> DataFrame:
+    """Keep the candidates in ``_cands`` whose target condition holds on the
+    row's current target value; the result replaces ``_cands`` as ``name``."""
     token_target = t in cfg.token_columns
     cur_t = F.col(t)
+    has = F.col("_cands").isNotNull()
     # The target's key (and its tokens' keys) once per row, not once per candidate.
-    joined = joined.withColumn("_cur_key", F.when(F.col("_cands").isNotNull(), _key(cur_t, t, pass_index, cfg)))
+    keys = [F.when(has, _key(cur_t, t, pass_index, cfg)).alias("_cur_key")]
     if token_target:
-        joined = joined.withColumn("_tok_keys", F.when(
-            F.col("_cands").isNotNull(),
-            F.transform(split_tokens(cur_t, cfg), lambda x: _key(x, t, pass_index, cfg)),
-        ))
+        keys.append(F.when(has, F.transform(split_tokens(cur_t, cfg), lambda x: _key(x, t, pass_index, cfg)))
+                    .alias("_tok_keys"))
+    keyed = joined.select(*columns, "_cands", *keys)
 
     def holds(r):
         if not token_target:
@@ -217,8 +225,8 @@ def group_candidates(df: DataFrame, rules: DataFrame, group: Group, pass_index:
             ))
         )
 
-    cands = F.filter(F.coalesce(F.col("_cands"), F.array().cast(joined.schema["_cands"].dataType)), holds)
-    return joined.withColumn(name, cands).drop("_cands", "_cur_key", "_tok_keys")
+    cands = F.filter(F.coalesce(F.col("_cands"), F.array().cast(cands_type)), holds)
+    return keyed.select(*columns, cands.alias(name))
 
 
 def rewrite_group(df: DataFrame, rules: DataFrame, group: Group, pass_index: int, tag: str,
@@ -237,36 +245,38 @@ def rewrite_group(df: DataFrame, rules: DataFrame, group: Group, pass_index: int
     ids) and ``<tag>_ev`` (competing distinct candidates, or NULL).
     """
     s, t = group.source, group.target
+    columns = list(df.columns)
     out = group_candidates(df, rules, group, pass_index, "_c", cfg, broadcast)
     cur_t = F.col(t)
-    matched = F.size(F.col("_c")) > 0
-    last = F.try_element_at(F.col("_c"), F.lit(-1))
+    c = F.col("_c")
+    matched = F.size(c) > 0
+    last = F.try_element_at(c, F.lit(-1))
     new_s = F.when(matched, last["vs"]).otherwise(F.col(s)) if group.has_value_source else F.col(s)
     if t in cfg.concatenate_columns:
-        incoming = F.filter(F.transform(F.col("_c"), lambda r: r["vt"]), lambda v: ~is_blank(v))
+        incoming = F.filter(F.transform(c, lambda r: r["vt"]), lambda v: ~is_blank(v))
         base_t = new_s if s == t else cur_t
         new_t = F.when(F.size(incoming) > 0, merge_tokens(F.array_join(incoming, cfg.token_joiner), base_t, cfg)).otherwise(base_t)
     else:
         new_t = F.when(matched, last["vt"]).otherwise(new_s if s == t else cur_t)
-    distinct_vals = F.array_distinct(F.transform(F.col("_c"), lambda r: r["vt"]))
+    distinct_vals = F.array_distinct(F.transform(c, lambda r: r["vt"]))
     event = F.when(
         (F.size(distinct_vals) > 1) & F.lit(t not in cfg.concatenate_columns),
         F.struct(
-            F.size(F.col("_c")).cast("long").alias("candidate_count"),
+            F.size(c).cast("long").alias("candidate_count"),
             F.size(distinct_vals).cast("long").alias("unique_candidate_count"),
             last["vt"].alias("selected_value"),
-            F.array_join(F.transform(F.col("_c"), lambda r: r["vt"]), cfg.token_joiner, "NA").alias("candidate_values"),
+            F.array_join(F.transform(c, lambda r: r["vt"]), cfg.token_joiner, "NA").alias("candidate_values"),
         ),
     )
-    out = out.withColumns({"_new_s": new_s, "_new_t": new_t, f"{tag}_ev": event})
-    if s == t:
-        chg = (~F.col("_new_t").eqNullSafe(F.col(t))).cast("int")
-        out = out.withColumns({f"{tag}_chg": chg, t: F.col("_new_t")})
-    else:
-        chg = (~F.col("_new_s").eqNullSafe(F.col(s))).cast("int") + (~F.col("_new_t").eqNullSafe(F.col(t))).cast("int")
-        out = out.withColumns({f"{tag}_chg": chg, s: F.col("_new_s"), t: F.col("_new_t")})
-    out = out.withColumn(f"{tag}_m", F.transform(F.col("_c"), lambda r: r["rule_id"]))
-    return out.drop("_c", "_new_s", "_new_t")
+    step = out.select(*columns, new_s.alias("_new_s"), new_t.alias("_new_t"), event.alias(f"{tag}_ev"),
+                      F.transform(c, lambda r: r["rule_id"]).alias(f"{tag}_m"))
+    changed_t = (~F.col("_new_t").eqNullSafe(F.col(t))).cast("int")
+    changed_s = F.lit(0) if s == t else (~F.col("_new_s").eqNullSafe(F.col(s))).cast("int")
+    written = {t: F.col("_new_t")} if s == t else {s: F.col("_new_s"), t: F.col("_new_t")}
+    return step.select(
+        *[written[x].alias(x) if x in written else F.col(x) for x in columns],
+        (changed_s + changed_t).alias(f"{tag}_chg"), f"{tag}_m", f"{tag}_ev",
+    )
 
 
 def token_array(c: Column, cfg: Config = DEFAULT) -> Column:

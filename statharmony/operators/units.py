@@ -302,11 +302,14 @@ class StandardizeResult:
 
 
 def standardize(df: DataFrame, loaded_rules: DataFrame, cfg: Config = DEFAULT, aggregate: bool = True,
-                exclude: tuple[str, ...] = (), layer_name: str = "normalize") -> StandardizeResult:
+                exclude: tuple[str, ...] = (), layer_name: str = "normalize",
+                materialize=None) -> StandardizeResult:
     """Convert units, then merge rows equal apart from value by summing.
 
     ``exclude`` names row-identity columns (such as ``sheet_row``) that are
-    dropped before merging.
+    dropped before merging. ``materialize`` (DataFrame -> DataFrame), when
+    given, stores the converted rows and the match counts once, so the layer
+    and every unit report read them instead of converting again.
     """
     from statharmony.operators.aggregate import duplicate_group_rows
 
@@ -314,10 +317,14 @@ def standardize(df: DataFrame, loaded_rules: DataFrame, cfg: Config = DEFAULT, a
     if violations.filter(F.col("violation") != "null").limit(1).count():
         warnings.warn("unit rules have violations; the first rule per key is used", stacklevel=2)
     conv = convert_units(df, usable_rules(loaded_rules, cfg), cfg)
+    if materialize is not None:
+        conv = Conversion(rows=materialize(conv.rows, "converted"), columns=conv.columns)
     converted = conv.layer
     merged_rows = duplicate_group_rows(converted, cfg.value_column, exclude)
     layer = sum_duplicates(converted, cfg.value_column, exclude) if aggregate else converted.drop(*exclude)
     counts = unit_match_counts(conv)
+    if materialize is not None:
+        counts = materialize(counts, "unit_match_counts")
     return StandardizeResult(
         layer=layer,
         conversion=conv,

@@ -73,7 +73,8 @@ def build_layers(raw: DataFrame, rewrite_rules: DataFrame, unit_rules: DataFrame
     clean_res = FP.run_stage(audited_layer(raw, cfg), clean_rules, "clean", cfg)
     clean = _materialize(clean_res.layer, f"{out_dir}/clean")
     exclude = (ROW_ID,) if ROW_ID in clean.columns else ()
-    std = U.standardize(clean, loaded_units, cfg, exclude=exclude)
+    std = U.standardize(clean, loaded_units, cfg, exclude=exclude,
+                        materialize=lambda d, name: _materialize(d, f"{out_dir}/standardize/{name}"))
     normalize = _materialize(std.layer, f"{out_dir}/normalize")
     harm_res = FP.run_stage(normalize, harmonize_rules, "harmonize", cfg)
     harmonize = _materialize(harm_res.layer, f"{out_dir}/harmonize")

@@ -18,7 +18,7 @@ from statharmony.operators import reshape as R
 from statharmony.operators.headers import SHEET_ID_ROLES
 from statharmony.plans import imports as I
 from statharmony.plans import pipeline as P
-from statharmony.session import checkpoint_root, run_folder
+from statharmony.session import checkpoint_root, cut_lineage, run_folder
 from statharmony.sources import checkpoints, sinks
 from statharmony.sources.corpus import discover_workbooks
 from statharmony.sources.tables import read_table
@@ -123,7 +123,8 @@ def export_layers(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -
 
 
 def _stand_in_layers(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    raw = I.load_raw(spark, tables_dir)
+    # Materialized once: every stand-in layer reads it.
+    raw = cut_lineage(I.load_raw(spark, tables_dir))
     later = raw.withColumn("polity", normalize_text(F.col("polity")))
     return {"raw": raw, "clean": later, "normalize": later, "harmonize": later}
 
@@ -138,7 +139,7 @@ def identical_layers(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT
 def tables_equal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multiset equality of the raw layer with itself, with polity normalized,
     and with its columns permuted."""
-    raw = I.load_raw(spark, tables_dir)
+    raw = cut_lineage(I.load_raw(spark, tables_dir))
     pairs = {
         "raw_vs_raw": raw,
         "raw_vs_polity_normalized": raw.withColumn("polity", normalize_text(F.col("polity"))),
@@ -162,7 +163,8 @@ def union_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     long = R.unpivot_years(kept)
     present = F.array(*[F.when(F.col(f"pos_{r}") > 0, F.lit(r)) for r in SHEET_ID_ROLES])
     signatures = layouts.select(F.array_compact(present).alias("_has"), *R.SHEET_KEY)
-    tagged = long.join(signatures, list(R.SHEET_KEY))
+    # Materialized once: each layout kind below reads it.
+    tagged = cut_lineage(long.join(signatures, list(R.SHEET_KEY)))
     kinds = [r["_has"] for r in tagged.select("_has").distinct().collect()]
     parts = []
     for has in kinds:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from statharmony.operators import rewrite as W
 from tests.rule_helpers import NO_SOURCE, long_df, rules_df
@@ -58,3 +59,47 @@ def test_group_matches_model(spark, rows, rules, has_value_source, same_column):
     if same_column:
         expected = [(a, t) for (a, _), (_, t) in zip(expected, rows)]
     assert got == expected
+
+
+TOKEN = st.sampled_from(["x", "y", "z", " x ", ""])
+CELL = st.one_of(st.none(), st.lists(TOKEN, min_size=0, max_size=3).map(";".join))
+TOKEN_RULE = st.tuples(st.sampled_from([None, "x", "y", "z"]), st.sampled_from([None, "", "w", "y"]))
+
+
+def token_model(cells, rules, has_value_source):
+    """Footnote-token rules on exact keys: per token, removal beats replacement and
+    the first replacement in file order wins; untouched cells stay verbatim."""
+    out = []
+    for cell in cells:
+        tokens = [None] if cell is None else [t.strip() for t in cell.split(";") if t.strip() != ""]
+        hit, kept = False, []
+        for tok in tokens:
+            matches = [r for r in rules if r[0] == tok]
+            if not matches:
+                kept.append(tok)
+                continue
+            hit = True
+            removals = [r for r in matches if not has_value_source or blank_to_null(r[1]) is None]
+            if not removals:
+                kept.append(matches[0][1])
+        if not hit:
+            out.append(cell)
+        else:
+            survivors = [t for t in kept if t is not None]
+            out.append("; ".join(survivors) if survivors else None)
+    return out
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cells=st.lists(CELL, min_size=1, max_size=5), rules=st.lists(TOKEN_RULE, min_size=1, max_size=3),
+       has_value_source=st.booleans())
+def test_token_rules_match_model(spark, cells, rules, has_value_source):
+    file_rules = [("footnotes", vsr, vs if has_value_source else NO_SOURCE, "footnotes", None, None)
+                  for vsr, vs in rules]
+    loaded = rules_df(spark, {"clean_tokens.csv": file_rules})
+    rule_file = W.rule_plan(loaded)[0]
+    data = [{"footnotes": c, "_pos": str(i)} for i, c in enumerate(cells)]
+    df = long_df(spark, data, ["_pos", "footnotes"]).withColumns({"_n": F.lit(1), "_sid": F.col("_pos")})
+    out = W.rewrite_tokens(df, loaded, rule_file, 2, "_t", "_sid", broadcast=True)
+    got = [r["footnotes"] for r in out.orderBy("_pos").collect()]
+    assert got == token_model(cells, rules, has_value_source)

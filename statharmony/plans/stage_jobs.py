@@ -20,6 +20,7 @@ from statharmony.plans import imports as I
 from statharmony.plans import pipeline as P
 from statharmony.session import checkpoint_root, cut_lineage, run_folder
 from statharmony.sources import checkpoints, sinks
+from statharmony.sources import files as fs
 from statharmony.sources.corpus import discover_workbooks
 from statharmony.sources.tables import read_table
 from statharmony.streaming import import_stream
@@ -207,6 +208,11 @@ def stream_import(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     out_dir = out_dir or run_folder(spark, "stream-import")
     files = read_table(spark, tables_dir, "workbook_files")
     sheets = read_table(spark, tables_dir, "workbook_sheets")
-    query = import_stream.start(spark, tables_dir, files, sheets, out_dir, cfg, file_glob="sheet_rows*.parquet")
+    rows_path = f"{tables_dir.rstrip('/')}/sheet_rows.parquet"
+    if fs.is_dir(spark, rows_path):
+        query = import_stream.start(spark, rows_path, files, sheets, out_dir, cfg)
+    else:
+        # A single file: stream the tables folder, keeping only that file.
+        query = import_stream.start(spark, tables_dir, files, sheets, out_dir, cfg, file_glob="sheet_rows*.parquet")
     query.awaitTermination()
     return import_stream.raw_table(spark, out_dir)

@@ -59,7 +59,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     later plans start there, and a lost executor costs no earlier work."""
     spark = df.sparkSession
     path = run_folder(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from statharmony.llm.batches import slices
 
 #: Remembered words of a task; more are encoded again when met.
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 400_000
 LONGEST_CACHED = 64
 #: White space other than a plain space or line break.
 RARE_SPACE = re.compile(r"[^\S \n]")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +36,19 @@ def slices(texts: list[str | None], max_chars: int = SLICE_CHARS) -> Iterator[tu
         yield start, len(texts)
 
 
+def small_parts(parts: Iterator[pa.RecordBatch], max_bytes: int = 4 * SLICE_CHARS) -> Iterator[pa.RecordBatch]:
+    """``parts`` cut so that the texts of their first column have about
+    ``max_bytes`` each; what a task makes of them stays small, too."""
+    for part in parts:
+        if pa.types.is_string(part.column(0).type) or pa.types.is_large_string(part.column(0).type):
+            sizes = pc.fill_null(pc.binary_length(part.column(0)), 0).to_numpy().cumsum(dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(sizes // max_bytes)) + 1
+            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), part.num_rows]):
+                yield part.slice(start, end - start)
+        else:
+            yield part
+
+
 def add_columns(df: DataFrame, column: str, fields: list[T.StructField],
                 compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
     """``df`` with one result column for each of ``fields``, computed from
@@ -46,7 +61,7 @@ def add_columns(df: DataFrame, column: str, fields: list[T.StructField],
     schema = T.StructType([*[f for f in rows.schema.fields if f.name != source], *fields])
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in small_parts(parts):
             if part.num_rows:
                 made = compute(part.column(0))
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], *made], names=schema.names)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statharmony.llm.batches import written
+from statharmony.llm.batches import small_parts, written
 from statharmony.llm.bin_completion import Packing, pack
 from statharmony.llm.numbering import number_rows
 from statharmony.llm.token_ids import encoder
@@ -28,19 +28,18 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     long document takes what is left over. A NULL text has the end id alone."""
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
-        for part in parts:
-            rows = []
-            for doc_id, ids in zip(part.column(0).to_pylist(), encoder(tokenizer_file).encode(part.column(1).to_pylist())):
-                ids += end
-                n = len(ids) // 4
+        for part in small_parts(parts):
+            ids, ends = encoder(tokenizer_file).encode(part.column(0), end_id)
+            data, rows = ids.tobytes(), []
+            for doc_id, first, behind in zip(part.column(1).to_pylist(), ends.tolist(), ends[1:].tolist()):
+                n = behind - first
                 starts = [0, *range(n % capacity or capacity, n, capacity)]
-                rows += [(doc_id, k, a, b - a, ids[4 * a:4 * b]) for k, (a, b) in enumerate(zip(starts, [*starts[1:], n]))]
+                rows += [(doc_id, k, a, b - a, data[4 * (first + a):4 * (first + b)]) for k, (a, b) in enumerate(zip(starts, [*starts[1:], n]))]
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds],
                                              names=["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col(text)).mapInArrow(cut, PIECES)
+    return docs.select(F.col(text), F.col("doc_id").cast("long")).mapInArrow(cut, PIECES)
 
 
 def places(packing: Packing) -> list[tuple[int, int, int, int, int]]:

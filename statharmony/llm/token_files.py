@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statharmony.llm.batches import small_parts
 from statharmony.llm.token_ids import encoder
 
 SCHEMA = "doc_id long, part int, part_start long, ids array<int>"
@@ -34,19 +35,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     Files follow each other in name order. ``part_start`` is the number of ids
     of earlier documents in the same file. A NULL text has the end id alone.
     """
-    rows = (docs.select(F.col("doc_id").cast("long"), F.col("text"))
+    rows = (docs.select("text", F.col("doc_id").cast("long"))
             .repartitionByRange(F.col("doc_id").asc())
             .sortWithinPartitions("doc_id", "text")
             .withColumn("part", F.spark_partition_id()))
 
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        end = np.array([end_id], "<u4").tobytes()
-        for part in parts:
-            ids = [x + end for x in encoder(tokenizer_file).encode(part.column("text").to_pylist())]
-            ends = np.cumsum([0, *[len(x) // 4 for x in ids]])
-            values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+        for part in small_parts(parts):
+            ids, ends = encoder(tokenizer_file).encode(part.column("text"), end_id)
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view("<i4")))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("part"), pa.array(written + ends[:-1], pa.int64()), lists],
                 names=["doc_id", "part", "part_start", "ids"])

@@ -11,79 +11,109 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain
 
 import numpy as np
-from tokenizers import Tokenizer
-
-from statharmony.llm.batches import slices
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: Remembered words of a task; more are encoded again when met.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 700_000
 LONGEST_CACHED = 64
-#: White space other than a plain space or line break.
-RARE_SPACE = re.compile(r"[^\S \n]")
-#: White space that may not stand side by side for words to be independent.
-SPACE_RUNS = ("  ", "\n\n", " \n", "\n ")
-
-
-class Words(dict):
-    """Ids by word; words that are not kept are looked up in ``others``."""
-
-    others: dict[str, bytes] = {}
-
-    def __missing__(self, word: str) -> bytes:
-        return self.others[word]
+#: A mark behind a word made of letters is a token of its own.
+MARKS = ",.;:!?"
+#: White space other than plain spaces and line breaks.
+RARE_SPACE = "[\t\x0b\x0c\r\x1c-\x1f\x85\xa0  -     　]"
+#: Where spaces count: white space at the start, or side by side.
+SPACE_RUNS = "^[ \n]|[ \n][ \n]"
+#: Letters that every step of the library treats one by one.
+PLAIN_LETTERS = [chr(c) for c in range(0x100) if chr(c).isalpha()]
 
 
 class TextEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids, without added tokens."""
+    """Encodes texts as unsigned 32-bit ids, without added tokens."""
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         with open(tokenizer_file, encoding="utf-8") as f:
             rules = json.load(f)
-        self.special = [t["content"][:2] for t in rules["added_tokens"]]
         #: Whether the ids of a word depend on the space before it.
         self.spaced = rules["model"].get("end_of_word_suffix") is None
-        self.known = Words()
+        special = [re.escape(t["content"]) for t in rules["added_tokens"]]
+        self.whole = "|".join([RARE_SPACE, *special, *([SPACE_RUNS] if self.spaced else [])])
+        self.known: dict[str, bytes] = {} if self.spaced else {"": b""}
+        self.marks = dict(zip(MARKS, self.library(list(MARKS))))
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = str.maketrans({c: as_bytes.pre_tokenize_str(c)[0][0] for c in PLAIN_LETTERS})
+        self.space = as_bytes.pre_tokenize_str(" ")[0][0] if self.spaced else ""
 
     def library(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
-    def words(self, text: str) -> list[str] | None:
-        """Independent words of ``text``; None if it has to be encoded whole.
-        Where spaces count, a word stands for itself behind a space, and one
-        that begins with a line break for just that."""
-        if any(s in text for s in self.special) or RARE_SPACE.search(text):
-            return None
-        if not self.spaced:
-            return text.split()
-        text = "\n" + text  # so the first word, too, follows something
-        if any(run in text for run in SPACE_RUNS):
-            return None
-        return text.replace("\n", " \n").split(" ")[1:]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text; none for NULL and empty texts."""
-        made: list[bytes] = []
-        for start, end in slices(texts):
-            made += self._encode([t or "" for t in texts[start:end]])
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words. Where spaces count, a word stands for itself behind a
+        space, and one that begins with a line break for just that. Words of
+        plain letters go straight to the library's byte-pair model."""
+        known, marks, tokenize = self.known, self.marks, self.tokenizer.model.tokenize
+        made: list[bytes | None] = []
+        others: dict[str, int] = {}
+        for word in words:
+            mark = marks.get(word[-1:])
+            stem = word[:-1] if mark else word
+            if not stem.isalpha() or max(stem) > "\xff":
+                made.append(known.get(word))
+                if made[-1] is None:
+                    others[word] = len(made) - 1
+                continue
+            stem = stem if self.spaced else stem.lower()
+            ids = known.get(stem)
+            if ids is None:
+                ids = np.array([t.id for t in tokenize(self.space + stem.translate(self.letters))], "<u4").tobytes()
+                if len(known) < CACHE_ENTRIES and len(stem) <= LONGEST_CACHED:
+                    known[stem] = ids
+            made.append(ids + mark if mark else ids)
+        spaced = [w if w[:1] == "\n" else " " + w for w in others] if self.spaced else list(others)
+        for (word, place), ids in zip(others.items(), self.library(spaced)):
+            made[place] = ids
+            if len(known) < CACHE_ENTRIES and len(word) <= LONGEST_CACHED:
+                known[word] = ids
         return made
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        split = [self.words(t) for t in texts]
-        new = list(set(chain.from_iterable(w for w in split if w)).difference(self.known))
-        spaced = [w if w[:1] == "\n" else " " + w for w in new] if self.spaced else new
-        fresh = dict(zip(new, self.library(spaced)))
-        if len(self.known) < CACHE_ENTRIES:
-            self.known.update((w, ids) for w, ids in fresh.items() if len(w) <= LONGEST_CACHED)
-        self.known.others = fresh
-        whole = iter(self.library([t for t, w in zip(texts, split) if w is None]))
-        ids_of = self.known.__getitem__
-        skip = 4 if self.spaced else 0  # the id of the line break put before the text
-        return [next(whole) if w is None else b"".join(map(ids_of, w))[skip:] for w in split]
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, ``end_id`` behind each text, and where each text
+        starts (one more entry for the end). NULL texts count as empty."""
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring_regex(texts, self.whole).to_numpy(zero_copy_only=False)
+        if whole.any():
+            ids, starts = self._encode(texts.filter(pa.array(~whole)), end_id)
+            end = np.array([end_id], "<u4").tobytes()
+            apart = iter([ids[a:b].tobytes() for a, b in zip(starts, starts[1:])])
+            other = iter(self.library(texts.filter(pa.array(whole)).to_pylist()))
+            parts = [next(other) + end if w else next(apart) for w in whole]
+            return np.frombuffer(b"".join(parts), "<u4"), np.cumsum([0, *[len(p) // 4 for p in parts]])
+        return self._encode(texts, end_id)
+
+    def _encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        if not len(texts):
+            return np.zeros(0, "<u4"), np.zeros(1, np.int64)
+        if self.spaced:  # a line break goes before each text, so the first word, too, follows something
+            lists = pc.split_pattern(pc.binary_join_element_wise("\n", pc.replace_substring(texts, "\n", " \n"), ""), " ")
+        else:
+            lists = pc.ascii_split_whitespace(texts)
+        words = lists.flatten().dictionary_encode()
+        encoded = self.encode_words(words.dictionary.to_pylist())
+        of_word = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *[len(x) // 4 for x in encoded]]), pa.int32()),
+                                           pa.array(np.frombuffer(b"".join(encoded), "<u4")))
+        taken = of_word.take(words.indices)
+        ids = taken.flatten().to_numpy()
+        word_starts = taken.offsets.to_numpy().astype(np.int64) - taken.offsets[0].as_py()
+        list_starts = lists.offsets.to_numpy()
+        starts = word_starts[list_starts - list_starts[0]]
+        if self.spaced:  # take the line breaks out again
+            ids = np.delete(ids, starts[:-1])
+            starts = starts - np.arange(len(starts))
+        return np.insert(ids, starts[1:], end_id), starts + np.arange(len(starts))
 
 
 ENCODERS: dict[str, TextEncoder] = {}

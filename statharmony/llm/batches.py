@@ -36,7 +36,7 @@ def slices(texts: list[str | None], max_chars: int = SLICE_CHARS) -> Iterator[tu
         yield start, len(texts)
 
 
-def small_parts(parts: Iterator[pa.RecordBatch], max_bytes: int = 4 * SLICE_CHARS) -> Iterator[pa.RecordBatch]:
+def small_parts(parts: Iterator[pa.RecordBatch], max_bytes: int = 2 * SLICE_CHARS) -> Iterator[pa.RecordBatch]:
     """``parts`` cut so that the texts of their first column have about
     ``max_bytes`` each; what a task makes of them stays small, too."""
     for part in parts:

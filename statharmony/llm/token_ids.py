@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Remembered words of a task; more are encoded again when met.
-CACHE_ENTRIES = 700_000
+CACHE_ENTRIES = 350_000
 LONGEST_CACHED = 64
 #: A mark behind a word made of letters is a token of its own.
 MARKS = ",.;:!?"

@@ -48,7 +48,7 @@ class WordNumbers(dict):
 
     def __missing__(self, word: bytes) -> int:
         number = xxhash.xxh64_intdigest(word)
-        if len(self) < 500_000:
+        if len(self) < 150_000:
             self[word] = number
         return number
 

@@ -15,7 +15,7 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 UNIT_PREFIX_PATTERN = r"^(\s*[0-9][0-9.,]*(?:[eE][+-]?[0-9]+)?)[ _-]+(.+)$"
 
 # The strict form the audit accepts: digits, optionally '.' and digits.
-PLAIN_DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def finite_or_null(c) -> Column:

@@ -114,13 +114,13 @@ def latin_ascii_lower(c) -> Column:
     """Fold Latin letters to ASCII and lower-case, as ICU ``Latin-ASCII; Lower``.
 
     ASCII text takes the fast path (``lower`` only). Combining marks after a Latin
-    letter are dropped, as ICU does for decomposed accents.
+    letter or a digit are dropped, as ICU does for decomposed accents.
     """
     c = _col(c)
     single, multi = transliteration_table()
     src = "".join(single)
     dst = "".join(single[k] for k in single)
-    folded = F.translate(F.regexp_replace(c, r"(?<=\p{IsLatin})\p{M}+", ""), src, dst)
+    folded = F.translate(F.regexp_replace(c, r"(?<=[\p{IsLatin}0-9])\p{M}+", ""), src, dst)
     if multi:
         # One map literal (constant-folded), not hundreds of create_map children.
         expand = F.from_json(F.lit(json.dumps(multi, ensure_ascii=False)), "map<string,string>")

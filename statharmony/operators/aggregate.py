@@ -1,8 +1,7 @@
 """Merging duplicate observations and comparing table versions.
 
 All groupings here are hash aggregations with partial (map-side) aggregation,
-so a hot key is pre-aggregated in every task before the shuffle. Sums run in
-decimal so the result does not depend on the order rows arrive in.
+so a hot key is pre-aggregated in every task before the shuffle.
 """
 
 from __future__ import annotations
@@ -14,36 +13,16 @@ from pyspark.sql import functions as F
 
 from statharmony.config import DEFAULT, Config
 
-SUM_TYPE = "decimal(38,10)"
-
-
 def key_columns(df: DataFrame, value_column: str, exclude: tuple[str, ...] = ()) -> list[str]:
     return [c for c in df.columns if c != value_column and c not in exclude]
 
 
-# Values below this magnitude are summed in decimal (exact, order-free); larger
-# ones, which a decimal(38,10) cannot hold, are summed as doubles.
-DECIMAL_SUM_LIMIT = 1e15
-
-
-def exact_sum(c: Column) -> Column:
-    """Sum of non-NULL values, NULL if all are NULL. Values are summed in
-    decimal so the result does not depend on row order; magnitudes beyond
-    DECIMAL_SUM_LIMIT are added as doubles instead of overflowing."""
-    in_range = F.abs(c) < F.lit(DECIMAL_SUM_LIMIT)
-    small = F.sum(F.when(in_range, c).cast(SUM_TYPE))
-    large = F.sum(F.when(~in_range, c))
-    return F.when(small.isNull() & large.isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(small.cast("double"), F.lit(0.0)) + F.coalesce(large, F.lit(0.0))
-    )
-
-
 def sum_duplicates(df: DataFrame, value_column: str = "value", exclude: tuple[str, ...] = ()) -> DataFrame:
     """Merge rows equal in every column but ``value`` (NULL equal to NULL),
     summing their values; column order is kept. ``exclude`` names columns that
     are dropped before grouping (such as a row number)."""
     keys = key_columns(df, value_column, exclude)
-    out = df.groupBy(*keys).agg(exact_sum(F.col(value_column)).alias(value_column))
+    out = df.groupBy(*keys).agg(F.sum(value_column).alias(value_column))
     return out.select(*[c for c in df.columns if c not in exclude])
 
 

@@ -25,7 +25,7 @@ def clean_year_header(c) -> Column:
     """``YYYY.0`` to ``YYYY``; ``YYYY-YY`` to ``YYYY``; ``YYYY-YY/ZZZZ-YY`` to
     ``YYYY-ZZZZ``; other text (``YYYY-YYYY`` included) unchanged, after trimming."""
     t = trim_ws(c)
-    t = F.regexp_replace(t, r"\.0$", "")
+    t = F.regexp_replace(t, r"^([0-9]{4})\.0$", "$1")
     t = F.regexp_replace(t, r"^([0-9]{4})-[0-9]{2}$", "$1")
     return F.regexp_replace(t, r"^([0-9]{4})-[0-9]{2}/([0-9]{4})-[0-9]{2}$", "$1-$2")
 
@@ -86,12 +86,12 @@ def with_layout(sheets: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
 
 
 def header_positions(sheets: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """One row per sheet and header position: raw, normalized, canonical and
+    """One row per sheet and header position: trimmed, normalized, canonical and
     cleaned-year text, with the sheet's collision flags."""
     laid = with_layout(sheets, cfg)
     cleaned = F.transform(F.col("headers"), clean_year_header)
     zipped = F.arrays_zip(
-        F.col("headers").alias("header"),
+        F.transform(F.col("headers"), trim_ws).alias("header"),
         F.col("normalized").alias("normalized"),
         F.col("canonical").alias("canonical"),
         cleaned.alias("cleaned"),

@@ -124,8 +124,8 @@ def non_empty_flags(df: DataFrame, columns) -> dict[str, Column]:
     return {c: is_blank(_col_or_null(df, c)) for c in columns}
 
 
-def numeric_flag(df: DataFrame, cfg: Config = DEFAULT) -> Column:
-    v = _col_or_null(df, cfg.value_column)
+def numeric_flag(df: DataFrame, column: str) -> Column:
+    v = _col_or_null(df, column)
     return F.coalesce(v.isNotNull() & ~v.rlike(PLAIN_DECIMAL_PATTERN), F.lit(False))
 
 
@@ -137,7 +137,7 @@ def audit_non_empty(df: DataFrame, cfg: Config = DEFAULT, columns=None) -> DataF
 def audit_numeric(df: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Non-NULL value texts that are not digits, optionally '.' and digits,
     over the whole untrimmed text."""
-    return df.filter(numeric_flag(df, cfg)).select(*_identity(df), F.col(cfg.value_column).alias("value"))
+    return df.filter(numeric_flag(df, cfg.value_column)).select(*_identity(df), F.col(cfg.value_column).alias("value"))
 
 
 def _audit_flags(df: DataFrame, mapping: dict[str, tuple[str, ...]], cfg: Config) -> list[tuple[str, str, Column]]:
@@ -150,8 +150,7 @@ def _audit_flags(df: DataFrame, mapping: dict[str, tuple[str, ...]], cfg: Config
             if check == "non_empty":
                 out.append((check, c, is_blank(_col_or_null(df, c))))
             else:
-                v = _col_or_null(df, c)
-                out.append((check, c, F.coalesce(v.isNotNull() & ~v.rlike(PLAIN_DECIMAL_PATTERN), F.lit(False))))
+                out.append((check, c, numeric_flag(df, c)))
     return out
 
 

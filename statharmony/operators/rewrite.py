@@ -313,12 +313,11 @@ def rewrite_tokens(df: DataFrame, rules: DataFrame, rule_file: RuleFile, pass_in
     value_source, or removes it when that is blank or the file has no
     value_source column; removal beats replacement, and among replacements the
     first in file order wins. Survivors are joined with '; ' in their order
-    (none left gives NULL); cells without a matching token are unchanged.
-    Rules targeting another column with a non-blank value_target update it:
+    (none left gives NULL), in cells without a matching token, too.
+    Rules targeting another column update it:
     candidates run unconditional first, then conditional, each by token
     position and file order; plain targets take the last, concatenated targets
-    merge the candidates. A rule with a blank value_target only conditions the
-    token's removal or replacement.
+    merge the candidates. A blank value_target makes a plain target NULL.
 
     Only tokens that match a rule are aggregated and joined back by
     ``id_column``, so untouched rows are not regrouped.
@@ -356,7 +355,7 @@ def rewrite_tokens(df: DataFrame, rules: DataFrame, rule_file: RuleFile, pass_in
         removed, F.transform(F.filter(F.col("_tc"), removes), lambda r: r["rule_id"])
     ).when(changed_text, F.array(F.try_element_at(F.filter(F.col("_tc"), lambda r: ~removes(r)), F.lit(1))["rule_id"]))
     updates = F.transform(
-        F.filter(F.col("_tc"), lambda r: (r["target"] != F.lit(fn)) & r["vt"].isNotNull()),
+        F.filter(F.col("_tc"), lambda r: r["target"] != F.lit(fn)),
         lambda r: F.struct(
             (~r["uncond"]).alias("u"), F.col("_pos").alias("p"), r["o"].alias("o"),
             r["target"].alias("target"), r["cond"].alias("cond"), r["vt"].alias("vt"), r["rule_id"].alias("rule_id"),
@@ -374,10 +373,8 @@ def rewrite_tokens(df: DataFrame, rules: DataFrame, rule_file: RuleFile, pass_in
         a = F.try_element_at(F.filter(F.col("_acts"), lambda a: a["pos"] == x["pos"]), F.lit(1))
         return F.when(a.isNull(), x["tok"]).when(a["removed"], _null_text()).otherwise(a["replacement"])
 
-    survivors = F.filter(F.transform(toks, rebuilt_token), lambda v: v.isNotNull())
-    new_fn = F.when(F.col("_acts").isNull(), F.col(fn)).otherwise(
-        F.when(F.size(survivors) > 0, F.array_join(survivors, cfg.token_joiner))
-    )
+    survivors = F.filter(F.transform(toks, rebuilt_token), lambda v: ~is_blank(v))
+    new_fn = F.when(F.size(survivors) > 0, F.array_join(survivors, cfg.token_joiner))
     out = out.withColumn("_new_fn", new_fn)
     counted = cfg.count_token_rewrites
     chg = (~F.col("_new_fn").eqNullSafe(F.col(fn))).cast("int") if counted else F.lit(0)

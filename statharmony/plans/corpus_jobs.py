@@ -138,9 +138,28 @@ def read_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.read_errors(_files(spark, tables_dir), _sheets(spark, tables_dir))
 
 
+def rejected_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbooks and sheets that the import leaves out although they could be
+    read, with the reason and the sheet rows lost."""
+    return I.rejected_input(_files(spark, tables_dir), _sheets(spark, tables_dir), _rows(spark, tables_dir))
+
+
+def late_deliveries(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Workbooks with sheet rows that arrived more than ``days`` days after the
+    first row of the workbook. A row delivered repeatedly counts once, by its
+    first delivery."""
+    rows = _rows(spark, tables_dir).groupBy(*R.ROW_KEY).agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+    books = rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows"), F.min("first").alias("first_received_at"),
+                                          F.max("last").alias("last_received_at"))
+    after = F.col("first_received_at") + F.expr(f"INTERVAL {int(days) * 24} HOURS")
+    late = (rows.join(books.select("file_path", "first_received_at"), "file_path").filter(F.col("first") > after)
+            .groupBy("file_path").agg(F.count(F.lit(1)).alias("late_rows")))
+    return books.join(late, "file_path").select("file_path", "rows", "late_rows", "first_received_at", "last_received_at")
+
+
 def drop_blank_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys of sheet rows where at least one required id cell has text."""
-    layouts = _discovered_layouts(spark, tables_dir)
+    layouts = R.sheet_layouts(_readable(spark, tables_dir))
     laid = (
         R.join_layouts(_rows(spark, tables_dir).select(*R.ROW_KEY, "cells"),
                        layouts.select(*R.SHEET_KEY, *[f"pos_{r}" for r in H.SHEET_ID_ROLES]))

@@ -123,6 +123,30 @@ def read_errors(files: DataFrame, sheets: DataFrame, cfg: Config = DEFAULT) -> D
     return failed.unionByName(collisions).unionByName(missing).unionByName(non_ascii)
 
 
+def rejected_input(files: DataFrame, sheets: DataFrame, rows: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Workbooks and sheets that the import leaves out without a read error.
+
+    ``no_yearbook`` and ``no_sheets`` concern a whole file (``sheet_name`` is
+    NULL), ``no_year_column`` and ``year_collision`` a sheet. ``rows_lost`` counts
+    each sheet row once, however often it was delivered. Sheets with a decoder
+    error or colliding headers are in :func:`read_errors`.
+    """
+    books = file_metadata(discover_workbooks(files)).select("file_path", "yearbook").distinct()
+    listed = R.first_delivery(sheets.join(books.select("file_path"), "file_path", "left_semi"), list(R.SHEET_KEY), ["sheet_index"])
+    of_file = lambda df, reason: df.select("file_path", F.lit(None).cast("string").alias("sheet_name"), F.lit(reason).alias("reason"))
+    laid = H.with_layout(listed.filter(F.col("read_error").isNull()), cfg).filter(~F.coalesce("header_collision", F.lit(False)))
+    n_years = F.coalesce(F.size("year_cols"), F.lit(0))
+    reason = F.when(n_years <= 0, "no_year_column").when(F.col("year_collision"), "year_collision")
+    found = (of_file(books.filter(F.col("yearbook").isNull()), "no_yearbook")
+             .unionByName(of_file(books.join(listed, "file_path", "left_anti"), "no_sheets"))
+             .unionByName(laid.select("file_path", "sheet_name", reason.alias("reason")).filter(F.col("reason").isNotNull())))
+    by_sheet = rows.select(*R.ROW_KEY).distinct().groupBy("file_path", "sheet_name").agg(F.count(F.lit(1)).alias("n"))
+    counts = by_sheet.unionByName(by_sheet.groupBy("file_path").agg(F.sum("n").alias("n")).withColumn("sheet_name", F.lit(None).cast("string")))
+    joined = found.alias("f").join(counts.alias("c"), (F.col("f.file_path") == F.col("c.file_path"))
+                                   & F.col("f.sheet_name").eqNullSafe(F.col("c.sheet_name")), "left")
+    return joined.select("f.file_path", "f.sheet_name", "reason", F.coalesce("n", F.lit(0).cast("long")).alias("rows_lost"))
+
+
 def build_import(files: DataFrame, sheets: DataFrame, rows: DataFrame, cfg: Config = DEFAULT) -> ImportResult:
     """The import job as lazy DataFrames."""
     raw = raw_layer(files, sheets, rows, cfg)

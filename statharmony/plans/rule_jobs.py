@@ -23,6 +23,7 @@ from statharmony.operators import rewrite as W
 from statharmony.operators import rule_checks as RC
 from statharmony.operators.joins import bounded_broadcast
 from statharmony.plans import imports as I
+from statharmony.session import cut_lineage
 from statharmony.sources.tables import read_table
 
 STAGES = ("clean", "harmonize")
@@ -264,11 +265,22 @@ def _token_file(spark, tables_dir, rule_file, cfg, want):
     return raw, rf, out
 
 
-def rewrite_tokens(spark: SparkSession, tables_dir: str, rule_file: str | None = None,
-                   cfg: Config = DEFAULT) -> DataFrame:
-    """Footnotes of every raw row after one file's footnote-token rules."""
-    _, _, out = _token_file(spark, tables_dir, rule_file, cfg, lambda f: f.has_token_rules)
-    return out.select(*IDENTITY, cfg.footnote_column)
+def rewrite_tokens(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Footnotes of every raw row after the footnote-token rules of all stage
+    files, in name order. Conditions on other columns see the raw layer's values."""
+    steps = [(loaded, rf) for loaded in (loaded_rules(spark, tables_dir, stage) for stage in STAGES)
+             for rf in W.rule_plan(loaded, cfg) if rf.has_token_rules]
+    targets = sorted({t for _, rf in steps for t in rf.token_targets} - {cfg.footnote_column})
+    raw = W.ensure_columns(I.load_raw(spark, tables_dir, cfg), [*targets, cfg.footnote_column])
+    df = cut_lineage(_rows_with_ids(raw).select("_sid", "_n", *IDENTITY, cfg.footnote_column,
+                                                *[c for c in targets if c not in IDENTITY]))
+    columns = df.columns
+    for loaded, rf in sorted(steps, key=lambda s: s[1].name):
+        before = [t for t in rf.token_targets if t != cfg.footnote_column]
+        kept = df.select(*columns, *[F.col(t).alias(f"_raw_{t}") for t in before])
+        out = W.rewrite_tokens(kept, loaded, rf, 1, "_t", "_sid", cfg)
+        df = out.select(*[F.col(f"_raw_{c}").alias(c) if c in before else F.col(c) for c in columns])
+    return df.select(*IDENTITY, cfg.footnote_column)
 
 
 def token_driven_update(spark: SparkSession, tables_dir: str, rule_file: str | None = None,

@@ -18,7 +18,7 @@ from statharmony.operators import reshape as R
 from statharmony.operators.headers import SHEET_ID_ROLES
 from statharmony.plans import imports as I
 from statharmony.plans import pipeline as P
-from statharmony.session import checkpoint_root, cut_lineage, run_folder
+from statharmony.session import cut_lineage, lasting_root, run_folder
 from statharmony.sources import checkpoints, sinks
 from statharmony.sources import files as fs
 from statharmony.sources.corpus import discover_workbooks
@@ -184,7 +184,7 @@ def union_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _resume_location(spark: SparkSession, tables_dir: str) -> str:
     tag = spark.range(1).select(F.sha2(F.lit(tables_dir.rstrip("/")), 256).alias("h")).first()["h"][:16]
-    return f"{checkpoint_root(spark).rstrip('/')}/resume-import/{tag}"
+    return f"{lasting_root(spark).rstrip('/')}/resume-import/{tag}"
 
 
 def resume_import(spark: SparkSession, tables_dir: str, location: str | None = None,

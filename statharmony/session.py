@@ -30,6 +30,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The configured checkpoint folder itself, which a later session finds
+    again; Spark keeps a new sub-folder of it for each session."""
+    return spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

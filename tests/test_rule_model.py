@@ -68,25 +68,21 @@ TOKEN_RULE = st.tuples(st.sampled_from([None, "x", "y", "z"]), st.sampled_from([
 
 def token_model(cells, rules, has_value_source):
     """Footnote-token rules on exact keys: per token, removal beats replacement and
-    the first replacement in file order wins; untouched cells stay verbatim."""
+    the first replacement in file order wins; every cell is joined again."""
     out = []
     for cell in cells:
         tokens = [None] if cell is None else [t.strip() for t in cell.split(";") if t.strip() != ""]
-        hit, kept = False, []
+        kept = []
         for tok in tokens:
             matches = [r for r in rules if r[0] == tok]
             if not matches:
                 kept.append(tok)
                 continue
-            hit = True
             removals = [r for r in matches if not has_value_source or blank_to_null(r[1]) is None]
             if not removals:
                 kept.append(matches[0][1])
-        if not hit:
-            out.append(cell)
-        else:
-            survivors = [t for t in kept if t is not None]
-            out.append("; ".join(survivors) if survivors else None)
+        survivors = [t for t in kept if t is not None]
+        out.append("; ".join(survivors) if survivors else None)
     return out
 
 

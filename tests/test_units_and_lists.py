@@ -132,7 +132,13 @@ def test_audit_numeric(spark):
     assert got == ["", " 87 ", "-5", "1.5e+03"]
 
 
-def test_exact_sum_keeps_order_free_totals(spark):
+@pytest.mark.parametrize("values", [[4.2e-11], [1.23456789e-05], [4.2e-11, 1.23456789e-05]])
+def test_small_values_are_summed_without_rounding(spark, values):
+    df = spark.createDataFrame([("k", v) for v in values], "key string, value double")
+    assert A.sum_duplicates(df).first().value == pytest.approx(sum(values), rel=1e-12, abs=0)
+
+
+def test_sum_of_many_values(spark):
     df = spark.range(1000).select(F.lit("k").alias("k"), (F.col("id") * 0.1).alias("value"))
     total = A.sum_duplicates(df).first().value
     assert total == pytest.approx(49950.0)

@@ -16,6 +16,7 @@ from statharmony.session import run_folder
 
 #: Characters of text that a task holds as word lists at one time.
 SLICE_CHARS = 1 << 20
+BATCH_ROWS, TEXTS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch", 1000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -36,6 +37,13 @@ def slices(texts: list[str | None], max_chars: int = SLICE_CHARS) -> Iterator[tu
         yield start, len(texts)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send rows to Python in batches of a bounded number of rows: a batch of
+    whole texts is large, and the JVM and Python each hold it."""
+    if int(spark.conf.get(BATCH_ROWS)) > TEXTS_PER_BATCH:
+        spark.conf.set(BATCH_ROWS, str(TEXTS_PER_BATCH))
+
+
 def small_parts(parts: Iterator[pa.RecordBatch], max_bytes: int = 2 * SLICE_CHARS) -> Iterator[pa.RecordBatch]:
     """``parts`` cut so that the texts of their first column have about
     ``max_bytes`` each; what a task makes of them stays small, too."""
@@ -54,6 +62,7 @@ def add_columns(df: DataFrame, column: str, fields: list[T.StructField],
     """``df`` with one result column for each of ``fields``, computed from
     ``column`` batch by batch. Rows keep their other columns, repeated rows
     stay apart, and a result replaces an input column of the same name."""
+    bound_batches(df.sparkSession)
     names = {f.name for f in fields}
     kept = [c for c in df.columns if c not in names]
     source = "__source"

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statharmony.llm.batches import small_parts, written
+from statharmony.llm.batches import bound_batches, small_parts, written
 from statharmony.llm.bin_completion import Packing, pack
 from statharmony.llm.numbering import number_rows
 from statharmony.llm.token_ids import encoder
@@ -39,6 +39,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds],
                                              names=["doc_id", "piece", "start", "length", "ids"])
 
+    bound_batches(docs.sparkSession)
     return docs.select(F.col(text), F.col("doc_id").cast("long")).mapInArrow(cut, PIECES)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statharmony.llm.batches import small_parts
+from statharmony.llm.batches import bound_batches, small_parts
 from statharmony.llm.token_ids import encoder
 
 SCHEMA = "doc_id long, part int, part_start long, ids array<int>"
@@ -35,6 +35,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     Files follow each other in name order. ``part_start`` is the number of ids
     of earlier documents in the same file. A NULL text has the end id alone.
     """
+    bound_batches(docs.sparkSession)
     rows = (docs.select("text", F.col("doc_id").cast("long"))
             .repartitionByRange(F.col("doc_id").asc())
             .sortWithinPartitions("doc_id", "text")

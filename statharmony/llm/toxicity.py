@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statharmony.llm.batches import add_columns, slices, written
+from statharmony.llm.batches import add_columns, bound_batches, slices, small_parts, written
 
 RESOLUTION = 200_000
 #: What each count gives to the shared ones. A word seen behind one or two others keeps nothing.
@@ -68,24 +68,26 @@ def numbered_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def count_pairs(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
-    """``before`` and ``word`` numbers with their counts in toxic (``n1``)
-    and ordinary (``n0``) texts. Tasks add up what they hold before the exchange."""
+    """``word`` numbers with each different word ``before`` them (by 16 bits of
+    its number) and the classes that have the pair: 1 toxic, 2 ordinary, 3 both.
+    Tasks merge what they hold before the exchange."""
+    bound_batches(labelled.sparkSession)
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            texts, label = part.column(0).to_pylist(), part.column(1).to_numpy()
-            for a, b in slices(texts, 4 << 20):
-                word, before, sizes = numbered_words(texts[a:b])
-                marks = np.repeat(label[a:b], sizes)
-                _, first, group = np.unique(before * MIX ^ word, return_index=True, return_inverse=True)
-                n1 = np.bincount(group, weights=marks, minlength=len(first)).astype(np.int64)
-                n = np.bincount(group, minlength=len(first))
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before[first].view(np.int64), word[first].view(np.int64), n1, n - n1)],
-                                                 names=["before", "word", "n1", "n0"])
+        for part in small_parts(parts):
+            word, before, sizes = numbered_words(part.column(0).to_pylist())
+            before = before.astype(np.uint16).astype(np.uint64)
+            label = np.repeat(np.where(part.column(1).to_numpy() > 0, 1, 2), sizes)
+            found = []
+            for class_ in (1, 2):
+                own = label == class_
+                _, first = np.unique(before[own] * MIX ^ word[own], return_index=True)
+                found.append((word[own][first].view(np.int64), before[own][first].astype(np.uint16).view(np.int16), np.full(len(first), class_, np.int8)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["word", "before", "classes"])
 
     rows = labelled.select(F.col(text), F.col(toxic).cast("long"))
-    counted = rows.mapInArrow(count, "before long, word long, n1 long, n0 long")
-    return counted.groupBy("before", "word").agg(F.sum("n1").alias("n1"), F.sum("n0").alias("n0"))
+    counted = rows.mapInArrow(count, "word long, before short, classes byte")
+    return counted.groupBy("word", "before").agg(F.bit_or("classes").alias("classes"))
 
 
 @dataclass
@@ -114,9 +116,9 @@ class Evidence:
 
 def learn(pairs: DataFrame) -> Evidence:
     """Both models from the counts of :func:`count_pairs`."""
-    seen = lambda c: F.sum((F.col(c) > 0).cast("long"))
     # a word counts once for each different word that it follows
-    words = written(pairs.groupBy("word").agg(seen("n1").alias("t1"), seen("n0").alias("t0"), F.count(F.lit(1)).alias("t")), "word-counts")
+    in_class = lambda c: F.sum((F.col("classes").bitwiseAND(c) > 0).cast("long"))
+    words = written(pairs.groupBy("word").agg(in_class(1).alias("t1"), in_class(2).alias("t0"), F.count(F.lit(1)).alias("t")), "word-counts")
     spare = lambda c: F.sum(F.least(F.col(c), F.lit(DISCOUNT)))
     totals = words.agg(F.sum("t1"), F.sum("t0"), F.sum("t"), spare("t1"), spare("t0")).first()
     t1, t0, t = [max(1, x or 0) for x in totals[:3]]
@@ -164,7 +166,7 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxi
     out). Without texts of both classes every score is the share of toxic ones."""
     rows = labelled.filter(F.col(toxic).isNotNull()).select(text, toxic)
     for_curve = F.pmod(F.xxhash64(text), F.lit(CURVE_SHARE)) == 0
-    evidence = learn(written(count_pairs(rows.filter(~for_curve), text, toxic), "pair-counts"))
+    evidence = learn(count_pairs(rows.filter(~for_curve), text, toxic))
     sample = add_evidence(rows.filter(for_curve), evidence, text).select("evidence", toxic).limit(CURVE_ROWS).toArrow()
     x = np.array(sample.column("evidence").to_pylist(), float).reshape(-1, 2)
     return ToxicityModel(evidence, fit_curve(x, sample.column(toxic).to_numpy().astype(float)))

@@ -79,6 +79,8 @@ class Config:
     cycle_policy: str = "warn"
     drop_null_values: bool = True
     count_token_rewrites: bool = False
+    # Whether a full run ends before its first write when a rule file has faulty rules.
+    stop_on_faulty_rules: bool = False
 
     @property
     def token_columns(self) -> tuple[str, ...]:

@@ -239,7 +239,7 @@ def rewrite_group(df: DataFrame, rules: DataFrame, group: Group, pass_index: int
     winning rule's value_source (blank writes NULL); then the target is
     written, so it wins when both are one column. Plain targets take the last
     candidate, NULL included; concatenated targets (notes) merge the
-    non-blank candidates into the existing tokens, incoming first.
+    non-blank candidates into the existing tokens, existing first.
 
     Adds ``<tag>_chg`` (changed cells in the row), ``<tag>_m`` (matched rule
     ids) and ``<tag>_ev`` (competing distinct candidates, or NULL).
@@ -255,7 +255,7 @@ def rewrite_group(df: DataFrame, rules: DataFrame, group: Group, pass_index: int
     if t in cfg.concatenate_columns:
         incoming = F.filter(F.transform(c, lambda r: r["vt"]), lambda v: ~is_blank(v))
         base_t = new_s if s == t else cur_t
-        new_t = F.when(F.size(incoming) > 0, merge_tokens(F.array_join(incoming, cfg.token_joiner), base_t, cfg)).otherwise(base_t)
+        new_t = F.when(F.size(incoming) > 0, merge_tokens(base_t, F.array_join(incoming, cfg.token_joiner), cfg)).otherwise(base_t)
     else:
         new_t = F.when(matched, last["vt"]).otherwise(new_s if s == t else cur_t)
     distinct_vals = F.array_distinct(F.transform(c, lambda r: r["vt"]))
@@ -280,10 +280,10 @@ def rewrite_group(df: DataFrame, rules: DataFrame, group: Group, pass_index: int
 
 
 def token_array(c: Column, cfg: Config = DEFAULT) -> Column:
-    """Tokens of a footnote cell: split on the delimiter and trimmed; blank
-    tokens dropped; a NULL cell gives one NULL token; '' gives none."""
-    return F.when(c.isNull(), F.array(_null_text())).otherwise(
-        F.filter(split_tokens(c, cfg), lambda x: x != F.lit(""))
+    """Tokens of a footnote cell: split on the delimiter and trimmed. A NULL cell
+    and a blank token give a NULL token; '' gives none."""
+    return F.when(c.isNull(), F.array(_null_text())).when(c == F.lit(""), F.array().cast("array<string>")).otherwise(
+        F.transform(split_tokens(c, cfg), lambda x: F.nullif(x, F.lit("")))
     )
 
 
@@ -391,7 +391,7 @@ def rewrite_tokens(df: DataFrame, rules: DataFrame, rule_file: RuleFile, pass_in
                 (u["cond"] == F.lit(cfg.wildcard)) & F.coalesce(F.array_contains(existing, F.btrim(u["vt"], F.lit(WHITESPACE))), F.lit(False))
             ))
             incoming = F.array_join(F.transform(keep, lambda u: u["vt"]), cfg.token_joiner)
-            new_t = F.when(F.size(keep) > 0, merge_tokens(incoming, F.col(t), cfg)).otherwise(F.col(t))
+            new_t = F.when(F.size(keep) > 0, merge_tokens(F.col(t), incoming, cfg)).otherwise(F.col(t))
         else:
             new_t = F.when(F.size(cands) > 0, F.try_element_at(cands, F.lit(-1))["vt"]).otherwise(F.col(t))
         out = out.withColumn("_nt", new_t).withColumn(

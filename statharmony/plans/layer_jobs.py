@@ -17,6 +17,7 @@ from statharmony.operators import aggregate as A
 from statharmony.operators import lists as L
 from statharmony.operators import ordering as O
 from statharmony.operators import quality as Q
+from statharmony.operators import series as S
 from statharmony.operators import units as U
 from statharmony.plans import imports as I
 from statharmony.session import run_folder
@@ -245,3 +246,20 @@ def duplicate_group_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = audited_layer(_raw(spark, tables_dir))
     out = A.duplicate_group_rows(raw, "value", exclude=("sheet_row",))
     return out.select(*IDENTITY, "value", "group_size")
+
+
+# Series across yearbooks.
+
+def reconcile_yearbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One figure per polity, commodity, variable, unit and year, from the latest edition."""
+    return S.reconcile_yearbooks(standardize_layer(spark, tables_dir))
+
+
+def fill_year_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete yearly series, with missing years interpolated and marked."""
+    return S.fill_year_gaps(reconcile_yearbooks(spark, tables_dir))
+
+
+def suspect_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely transcription errors: figures far from both neighbouring years."""
+    return S.suspect_figures(audited_layer(_raw(spark, tables_dir)))

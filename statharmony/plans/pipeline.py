@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from statharmony.config import DEFAULT, Config
 from statharmony.functions.numbers import to_number
+from statharmony.functions.tokens import canonical_tokens
 from statharmony.operators import fixpoint as FP
+from statharmony.operators import preflight as PF
 from statharmony.operators import rewrite as W
 from statharmony.operators import units as U
 from statharmony.plans import imports as I
 from statharmony.session import run_folder
-from statharmony.sources import sinks
+from statharmony.sources import files, sinks
 from statharmony.sources.tables import read_table
 
 LAYER_NAMES = ("raw", "clean", "normalize", "harmonize")
@@ -146,6 +148,21 @@ def overwritten_rows(layers: Layers, cfg: Config = DEFAULT) -> DataFrame:
     return _union(parts)
 
 
+def changes_by_document(layers: Layers, cfg: Config = DEFAULT) -> DataFrame:
+    """Per document and stage: its rows and those with a cell that a rule changed.
+    Putting tokens in order and folding in a unit prefix without a rule is no change."""
+    parts = []
+    for st, res in layers.stages().items():
+        cells = [~F.col(c).eqNullSafe(canonical_tokens(F.col(f"_entry_{c}"), cfg) if c in cfg.token_columns else F.col(f"_entry_{c}"))
+                 for c in res.state_columns if c in res.origin_layer.columns]
+        changed = reduce(lambda a, b: a | b, cells, F.lit(False))
+        parts.append(res.origin_layer.select("document", F.lit(st).alias("stage"), changed.alias("changed")))
+    rule_changed = F.col("_unit_matched") & (~F.col("unit").eqNullSafe(F.col("_unit_raw")) | (F.col("_unit_factor_effective") != 1))
+    parts.append(layers.standardize.conversion.rows.select("document", F.lit("standardize").alias("stage"), rule_changed.alias("changed")))
+    return _union(parts).groupBy("document", "stage").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("changed").alias("changed_rows"))
+
+
 def cycle_report(layers: Layers) -> DataFrame:
     """Per stage and pass, the earliest earlier pass with an equal table."""
     spark = layers.raw.sparkSession
@@ -180,6 +197,8 @@ def write_reports(layers: Layers, out_dir: str) -> dict[str, str]:
         "unit_layer_summary": layers.standardize.summary,
         "merged_rows": layers.standardize.merged_rows,
         "cycles": cycle_report(layers),
+        "unmatched_rules": unmatched_rules(layers),
+        "overwritten_rows": overwritten_rows(layers),
     }
     paths = {}
     for name, df in reports.items():
@@ -214,12 +233,19 @@ def full_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, e
              overwrite: bool = False, cfg: Config = DEFAULT) -> DataFrame:
     """Import, build all layers, then write the chosen layers as tab-separated
     text, the value lists and the audit tables. Returns one row per output
-    with its path and row count."""
+    with its path and row count. Without ``overwrite``, an ``out_dir`` that
+    exists is an error and nothing is written. With ``cfg.stop_on_faulty_rules``
+    the run also ends before its first write if a rule file has faulty rules."""
+    if out_dir and not overwrite and files.exists(spark, out_dir):
+        raise FileExistsError(f"refusing to overwrite {out_dir}; pass overwrite=True")
     out_dir = out_dir or run_folder(spark, "run")
+    if cfg.stop_on_faulty_rules:
+        tables = _inputs(spark, tables_dir)
+        PF.stop_unless_ready(PF.preflight(*tables, PF.rule_faults(*tables, cfg), cfg))
     layers = layers_from_tables(spark, tables_dir, out_dir, cfg)
     outputs: list[tuple[str, str]] = []
     written = sinks.export_layers(layers.as_dict(), list(export), f"{out_dir}/export", overwrite,
-                                  columns=EXPORT_COLUMNS, cfg=cfg)
+                                  columns=cfg.canonical_columns, cfg=cfg)
     outputs += [(f"layer:{k}", v) for k, v in written.items()]
     listed = [c for c in cfg.listed_columns]
     outputs.append(("value_lists", sinks.export_value_lists(layers.as_dict(), listed, f"{out_dir}/export",
@@ -240,6 +266,3 @@ def full_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, e
         counts.append((name, path, n))
     return spark.createDataFrame(counts, "output string, path string, rows long")
 
-
-# Columns of an exported layer: the canonical columns without the optional hemisphere.
-EXPORT_COLUMNS = tuple(c for c in DEFAULT.canonical_columns if c != "hemisphere")

@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from statharmony.config import DEFAULT, Config
 from statharmony.functions.text import normalize_text
 from statharmony.functions.tokens import split_tokens
+from statharmony.operators import preflight as PF
 from statharmony.operators import rewrite as W
+from statharmony.operators import rule_matches as M
 from statharmony.operators import rule_checks as RC
 from statharmony.operators.joins import bounded_broadcast
 from statharmony.plans import imports as I
-from statharmony.session import cut_lineage
+from statharmony.session import cut_lineage, run_folder
 from statharmony.sources.tables import read_table
 
 STAGES = ("clean", "harmonize")
@@ -203,58 +205,26 @@ def conditional_rewrite(spark: SparkSession, tables_dir: str, rule_file: str | N
     )
 
 
-def last_rule_wins(spark: SparkSession, tables_dir: str, rule_file: str | None = None,
-                   cfg: Config = DEFAULT) -> DataFrame:
-    """For each raw row and plain target column of one rule file, the value of
-    the last matching rule (NULL included), every group matched against the
-    row as it was before the file. Groups sharing a target resolve in run
-    order, so the last group with a match wins."""
-    loaded = loaded_rules(spark, tables_dir, "clean")
-    rf = _pick_file(W.rule_plan(loaded, cfg), rule_file,
-                    lambda f: any(g.target not in cfg.token_columns for g in f.groups))
-    groups = [g for g in rf.groups if g.target not in cfg.token_columns]
-    raw = W.ensure_columns(I.load_raw(spark, tables_dir, cfg), [c for g in groups for c in (g.source, g.target)])
-    df = raw
-    for i, g in enumerate(groups):
-        df = W.group_candidates(df, loaded, g, 1, f"_c{i}", cfg)
-    winners = []
-    for target in sorted({g.target for g in groups}):
-        picks = [
-            F.when(F.size(F.col(f"_c{i}")) > 0,
-                   F.struct(F.try_element_at(F.col(f"_c{i}"), F.lit(-1))["vt"].alias("v")))
-            for i, g in enumerate(groups) if g.target == target
-        ]
-        last = F.coalesce(*reversed(picks)) if len(picks) > 1 else picks[0]
-        winners.append(F.when(last.isNotNull(), F.struct(F.lit(target).alias("target_column"),
-                                                         last["v"].alias("selected_value"))))
-    chosen = F.filter(F.array(*winners), lambda w: w.isNotNull())
-    return df.select(*IDENTITY, F.inline(chosen))
-
-
-def concatenate_updates(spark: SparkSession, tables_dir: str, rule_file: str | None = None,
-                        cfg: Config = DEFAULT) -> DataFrame:
-    """Rows that rules of one file matched on a concatenated column (notes),
-    with the merged notes: non-blank incoming values first, then the
-    existing tokens, each token once. Without a named file, the first file
-    (in run order) whose notes rules match any row is used."""
-    loaded = load_rewrite_rules(spark, tables_dir)
-    plan = W.rule_plan(loaded, cfg)
-    candidates = [rf for rf in plan if (rule_file is None or rf.name == rule_file)
-                  and any(g.target in cfg.concatenate_columns for g in rf.groups)]
-    if not candidates:
-        raise ValueError(f"no rule file with rules on {cfg.concatenate_columns}")
-    raw = I.load_raw(spark, tables_dir, cfg)
-    result = None
-    for rf in candidates:
-        groups = [g for g in rf.groups if g.target in cfg.concatenate_columns]
-        df, hit = W.ensure_columns(raw, [c for g in groups for c in (g.source, g.target)]), F.lit(False)
-        for i, g in enumerate(groups):
-            df = W.rewrite_group(df, loaded, g, 1, f"_g{i}", cfg)
-            hit = hit | (F.size(F.col(f"_g{i}_m")) > 0)
-        result = df.filter(hit).select(*IDENTITY, cfg.notes_column)
-        if rule_file is not None or not result.isEmpty():
-            break
-    return result
+def last_rule_wins(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """For each raw row, rule file, source column and plain target column, the value
+    of the last matching rule, NULL included. Every pair of columns works alone on
+    the raw layer's own values."""
+    return M.last_candidates(I.load_raw(spark, tables_dir, cfg), load_rewrite_rules(spark, tables_dir), IDENTITY, cfg)
+
+
+def concatenate_updates(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """For each raw row and rule file whose notes rules match it, the merged notes:
+    the existing tokens, then the values of the matching rules."""
+    return M.merged_notes(I.load_raw(spark, tables_dir, cfg), load_rewrite_rules(spark, tables_dir), IDENTITY, cfg)
+
+
+def rule_preflight(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Per rule file of each stage, whether it may be applied. Writes the faulty
+    rules with their faults to ``rule_faults`` in a new run folder."""
+    rules, units = _rules(spark, tables_dir), read_table(spark, tables_dir, "unit_rules")
+    path = f"{run_folder(spark, 'preflight')}/rule_faults"
+    PF.rule_faults(rules, units, cfg).write.parquet(path)
+    return PF.preflight(rules, units, spark.read.parquet(path), cfg)
 
 
 def _token_file(spark, tables_dir, rule_file, cfg, want):

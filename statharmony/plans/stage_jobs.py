@@ -80,6 +80,11 @@ def overwritten_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.overwritten_rows(P.layers_from_tables(spark, tables_dir))
 
 
+def stage_changes_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document and stage, the rows with a cell that a rule changed."""
+    return P.changes_by_document(P.layers_from_tables(spark, tables_dir))
+
+
 def detect_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stage and pass, the earliest earlier pass whose table was equal."""
     return P.cycle_report(P.layers_from_tables(spark, tables_dir))
@@ -117,9 +122,9 @@ def export_layers(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -
     """Write the raw layer (standing in for harmonize) as tab-separated text
     and return its rows in the written order with positions."""
     raw = I.load_raw(spark, tables_dir, cfg)
-    layer = raw.select(*[c for c in P.EXPORT_COLUMNS if c in raw.columns])
+    layer = raw.select(*[c for c in cfg.canonical_columns if c in raw.columns])
     out_dir = run_folder(spark, "export")
-    sinks.export_layers({"harmonize": layer}, ["harmonize"], out_dir, columns=P.EXPORT_COLUMNS, cfg=cfg)
+    sinks.export_layers({"harmonize": layer}, ["harmonize"], out_dir, columns=cfg.canonical_columns, cfg=cfg)
     return O.canonical_sort(layer, cfg)
 
 

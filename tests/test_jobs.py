@@ -106,7 +106,7 @@ def test_check_duplicates_brute_force(spark, odd):
 
 def test_canonical_sort_positions(spark, small):
     out = layer_jobs.canonical_sort(spark, small).toPandas()
-    assert list(out["position"]) == sorted(out["position"]) or sorted(out["position"]) == list(range(1, len(out) + 1))
+    assert sorted(out["position"]) == list(range(1, len(out) + 1))
     ordered = out.sort_values("position")
     cols = [c for c in P.DEFAULT.canonical_columns if c in out.columns]
 
@@ -134,9 +134,9 @@ def test_approx_distinct_within_five_percent(spark, small):
 
 
 def test_export_round_trip_and_refusal(spark, small):
-    raw = imports.load_raw(spark, small).select(*[c for c in P.EXPORT_COLUMNS])
+    raw = imports.load_raw(spark, small).select(*[c for c in P.DEFAULT.canonical_columns])
     out = tempfile.mkdtemp(prefix="export-")
-    paths = sinks.export_layers({"harmonize": raw}, ["harmonize"], out, columns=P.EXPORT_COLUMNS)
+    paths = sinks.export_layers({"harmonize": raw}, ["harmonize"], out, columns=P.DEFAULT.canonical_columns)
     back = sinks.read_layer_export(spark, paths["harmonize"], raw.schema)
     assert same_multiset(back, raw)
     with pytest.raises(FileExistsError):

@@ -22,6 +22,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from statharmony.config import DEFAULT, Config
 from statharmony.functions.tokens import canonical_tokens
@@ -65,11 +66,6 @@ def fingerprint(columns: list[str]) -> Column:
     return F.sum(F.xxhash64(*_hash_cols(columns)).cast(FINGERPRINT_TYPE))
 
 
-def changed_count(before: Column, after: Column) -> Column:
-    """1 where a cell changed, NULL-safely."""
-    return (~before.eqNullSafe(after)).cast("int")
-
-
 @dataclass
 class StageResult:
     layer: DataFrame
@@ -103,6 +99,10 @@ def run_stage(df: DataFrame, loaded: DataFrame, stage: str, cfg: Config = DEFAUL
     fn_present_on_entry = cfg.footnote_column in df.columns
     data = W.ensure_columns(df, refs + [c for c in cfg.token_columns])
     state_cols = [c for c in data.columns if c in set(refs) | set(cfg.token_columns)]
+    # Rules compare and write text; numeric columns are text inside the loop.
+    numbers = {f.name: f.dataType for f in data.schema if f.name in state_cols and isinstance(f.dataType, NumericType)}
+    applied = cut_lineage(W.number_rules(loaded, tuple(numbers))) if numbers else loaded
+    data = data.withColumns({c: F.col(c).cast("double").cast("string") for c in numbers}) if numbers else data
     tuples = data.groupBy(*state_cols).agg(F.count(F.lit(1)).alias("_n"))
     state = tuples.select(
         *[F.col(c).alias(_orig(c)) for c in state_cols], *state_cols, "_n",
@@ -116,7 +116,7 @@ def run_stage(df: DataFrame, loaded: DataFrame, stage: str, cfg: Config = DEFAUL
     for p in range(1, max_passes + 1):
         cur, steps = state, []
         for fi, rf in enumerate(plan):
-            cur, tags = W.apply_rule_file(cur, loaded, rf, p, "_sid", cfg, prefix=f"_f{fi}", broadcast=small_rules)
+            cur, tags = W.apply_rule_file(cur, applied, rf, p, "_sid", cfg, prefix=f"_f{fi}", broadcast=small_rules)
             steps += tags
             # Cut lineage after every file: the tuple table is small, while a plan
             # that grows with every group makes each further step slower to plan.
@@ -182,12 +182,10 @@ def run_stage(df: DataFrame, loaded: DataFrame, stage: str, cfg: Config = DEFAUL
     # it is small enough it is broadcast and the fact table is not shuffled.
     mapping = bounded_broadcast(cut_lineage(mapping), MAX_BROADCAST_TUPLES)
     joined = data.join(mapping, cond, "left").withColumn("_hit", F.coalesce(F.col("_hit"), F.lit(False)))
+    ends = {c: F.when(F.col("_hit"), F.col(f"_v_{c}")).otherwise(final_tokens.get(c, F.col(c))) for c in state_cols}
+    ends |= {c: ends[c].cast(kind) for c, kind in numbers.items()}
     origin = joined.select(
-        *[
-            F.when(F.col("_hit"), F.col(f"_v_{c}")).otherwise(final_tokens.get(c, F.col(c))).alias(c)
-            if c in state_cols else F.col(c)
-            for c in data.columns
-        ],
+        *[ends[c].alias(c) if c in ends else F.col(c) for c in data.columns],
         *[F.col(c).alias(f"_entry_{c}") for c in state_cols],
     )
     drop_fn = False

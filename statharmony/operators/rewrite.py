@@ -21,9 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statharmony.config import DEFAULT, Config
+from statharmony.functions.numbers import to_number
 from statharmony.functions.text import WHITESPACE, blank_to_null, is_blank
 from statharmony.functions.tokens import condition_holds, match_key, merge_tokens, split_tokens
 from statharmony.operators.joins import bounded_broadcast
+from statharmony.operators.rule_checks import check_rule_types
 
 RULE_TEXT = (
     "column_source",
@@ -130,6 +132,19 @@ def ensure_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns(missing) if missing else df
 
 
+def number_rules(loaded: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Rules with their texts for numeric ``columns`` written as Spark writes a double,
+    so '12' meets 12.0. Rules whose condition is no number there are left out; a new
+    value that is no number is NULL."""
+    def number(text: str, column: str) -> Column:
+        return F.when(F.col(column).isin(*columns), to_number(F.col(text)).cast("string")).otherwise(F.col(text)).alias(text)
+
+    owner = {"value_source_raw": "column_source", "value_source": "column_source",
+             "value_target_raw": "column_target", "value_target": "column_target"}
+    return loaded.join(check_rule_types(loaded, columns), "rule_id", "left_anti").select(
+        *[number(c, owner[c]) if c in owner else F.col(c) for c in loaded.columns])
+
+
 def _key(c: Column, column: str, pass_index: int, cfg: Config) -> Column:
     return match_key(c, column, pass_index, cfg)
 
@@ -229,6 +244,17 @@ def _filter_candidates(joined: DataFrame, columns: list[str], t: str, pass_index
     return keyed.select(*columns, cands.alias(name))
 
 
+def competition(values: Column, cfg: Config = DEFAULT) -> Column:
+    """The candidates for one cell and the one that won, if they differ; else NULL."""
+    unique = F.array_distinct(values)
+    return F.when(F.size(unique) > 1, F.struct(
+        F.size(values).cast("long").alias("candidate_count"),
+        F.size(unique).cast("long").alias("unique_candidate_count"),
+        F.try_element_at(values, F.lit(-1)).alias("selected_value"),
+        F.array_join(values, cfg.token_joiner, "NA").alias("candidate_values"),
+    ))
+
+
 def rewrite_group(df: DataFrame, rules: DataFrame, group: Group, pass_index: int, tag: str,
                   cfg: Config = DEFAULT, broadcast: bool | None = None) -> DataFrame:
     """Apply one rule group to every row.
@@ -258,16 +284,7 @@ def rewrite_group(df: DataFrame, rules: DataFrame, group: Group, pass_index: int
         new_t = F.when(F.size(incoming) > 0, merge_tokens(base_t, F.array_join(incoming, cfg.token_joiner), cfg)).otherwise(base_t)
     else:
         new_t = F.when(matched, last["vt"]).otherwise(new_s if s == t else cur_t)
-    distinct_vals = F.array_distinct(F.transform(c, lambda r: r["vt"]))
-    event = F.when(
-        (F.size(distinct_vals) > 1) & F.lit(t not in cfg.concatenate_columns),
-        F.struct(
-            F.size(c).cast("long").alias("candidate_count"),
-            F.size(distinct_vals).cast("long").alias("unique_candidate_count"),
-            last["vt"].alias("selected_value"),
-            F.array_join(F.transform(c, lambda r: r["vt"]), cfg.token_joiner, "NA").alias("candidate_values"),
-        ),
-    )
+    event = F.when(F.lit(t not in cfg.concatenate_columns), competition(F.transform(c, lambda r: r["vt"]), cfg))
     step = out.select(*columns, new_s.alias("_new_s"), new_t.alias("_new_t"), event.alias(f"{tag}_ev"),
                       F.transform(c, lambda r: r["rule_id"]).alias(f"{tag}_m"))
     changed_t = (~F.col("_new_t").eqNullSafe(F.col(t))).cast("int")
@@ -320,6 +337,9 @@ def rewrite_tokens(df: DataFrame, rules: DataFrame, rule_file: RuleFile, pass_in
     merge the candidates. A rule with a blank value_target only conditions the
     token's removal or replacement.
 
+    Adds the bookkeeping columns of ``<tag>``, and those of ``<tag>_<target>`` with
+    the competing values for each plain target.
+
     Only tokens that match a rule are aggregated and joined back by
     ``id_column``, so untouched rows are not regrouped.
     """
@@ -394,6 +414,8 @@ def rewrite_tokens(df: DataFrame, rules: DataFrame, rule_file: RuleFile, pass_in
             new_t = F.when(F.size(keep) > 0, merge_tokens(F.col(t), incoming, cfg)).otherwise(F.col(t))
         else:
             new_t = F.when(F.size(cands) > 0, F.try_element_at(cands, F.lit(-1))["vt"]).otherwise(F.col(t))
+            out = out.withColumns({f"{tag}_{t}_ev": competition(F.transform(cands, lambda u: u["vt"]), cfg),
+                                   f"{tag}_{t}_chg": F.lit(0), f"{tag}_{t}_m": F.array().cast("array<long>")})
         out = out.withColumn("_nt", new_t).withColumn(
             f"{tag}_chg", F.col(f"{tag}_chg") + (~F.col("_nt").eqNullSafe(F.col(t))).cast("int")
         ).withColumn(t, F.col("_nt")).drop("_nt")
@@ -417,6 +439,8 @@ def apply_rule_file(df: DataFrame, rules: DataFrame, rule_file: RuleFile, pass_i
         tag = f"{prefix}_tok"
         out = rewrite_tokens(out, rules, rule_file, pass_index, tag, id_column, cfg, broadcast)
         tags.append((tag, rule_file.name, cfg.footnote_column, None))
+        tags += [(f"{tag}_{t}", rule_file.name, cfg.footnote_column, t) for t in rule_file.token_targets
+                 if t not in cfg.token_columns]
     for i, g in enumerate(rule_file.groups):
         if trigger_columns is not None and g.source not in trigger_columns:
             continue

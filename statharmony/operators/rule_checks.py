@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from statharmony.config import DEFAULT, Config
 from statharmony.functions.numbers import to_number
 from statharmony.functions.text import blank_to_null, is_blank
-from statharmony.functions.tokens import match_key, split_tokens
+from statharmony.functions.tokens import match_key
 
 STAGES = ("clean", "harmonize")
 
@@ -112,44 +112,3 @@ def rule_value_keys(rules: DataFrame, passes: tuple[int, ...] = (1, 2), cfg: Con
                              (F.when(exact, F.col("value")).otherwise(key) if p == 1 else F.col("value")).alias("key"))
         out = part if out is None else out.unionByName(part)
     return out
-
-
-def condition_matches(loaded: DataFrame, layer: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """Pairs of a rule target condition and a layer value of that column for
-    which the condition holds (pass-1 keys). Matching is an equi-join on the
-    key (of the whole cell or of one token), plus the wildcard and NULL cases
-    for token columns; conditions are a fixed-size table."""
-    columns = [c for c in layer.columns]
-    conds = loaded.select(F.col("column_target").alias("column"), F.col("value_target_raw").alias("condition")).filter(
-        F.col("column").isin(*columns)
-    ).distinct()
-    stacked = layer.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("current")) for c in columns
-    ]))).distinct()
-
-    def key(c, col_name):
-        return F.when(F.col(col_name).isin(*cfg.exact_key_columns), c).otherwise(match_key(c, "", 1, cfg))
-
-    token_col = F.col("column").isin(*cfg.token_columns)
-    cur_keys = stacked.select(
-        "column", "current",
-        F.explode(F.array_distinct(F.concat(
-            F.array(key(F.col("current"), "column")),
-            F.when(token_col, F.transform(split_tokens(F.col("current"), cfg), lambda t: key(t, "column")))
-            .otherwise(F.array().cast("array<string>")),
-        ))).alias("_k"),
-    ).filter(F.col("_k").isNotNull())
-    cond_keys = conds.filter(F.col("condition").isNotNull() & ~(token_col & (F.col("condition") == cfg.wildcard))).select(
-        "column", "condition", key(F.col("condition"), "column").alias("_ck")
-    )
-    plain = cur_keys.join(F.broadcast(cond_keys), ["column"]).filter(F.col("_k") == F.col("_ck")).select(
-        "column", "condition", "current"
-    )
-    plain_nulls = stacked.filter(F.col("current").isNull()).join(
-        F.broadcast(conds.filter(F.col("condition").isNull())), "column"
-    ).select("column", "condition", "current")
-    wild = stacked.filter(F.col("column").isin(*cfg.token_columns)).join(
-        F.broadcast(conds.filter(F.col("condition") == cfg.wildcard)), "column"
-    ).select("column", "condition", "current")
-    return plain.unionByName(plain_nulls).unionByName(wild).distinct().withColumn("matched", F.lit(True))
-

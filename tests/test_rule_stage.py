@@ -127,3 +127,19 @@ def test_footnote_only_change_stops_after_one_pass(spark):
                                      ("footnotes", "oil", None, "commodity", "olive: oil", None)]})
     assert out[0]["footnotes"] is None
     assert res.passes == 1
+
+
+def test_competing_tokens_give_one_event(spark):
+    res, out = run(spark, [{"footnotes": "a; b", "unit": "kg"}],
+                   {"clean_a.xlsx": [("footnotes", "a", None, "unit", None, "t"), ("footnotes", "b", None, "unit", None, "g")]})
+    events = [(r.column_target, r.candidate_values, r.selected_value) for r in res.overwrite_events.filter("loop = 1").collect()]
+    assert out[0]["unit"] == "g" and events == [("unit", "t; g", "g")]
+
+
+def test_rules_on_numbers(spark):
+    df = spark.createDataFrame([("kg", 12.0), ("kg", 0.1), ("t", None)], "unit string, value double")
+    rules = rules_df(spark, {"clean_a.xlsx": [("value", "12", "12", "unit", "kg", "dozen"), ("value", "n/a", None, "unit", "t", "bad"),
+                                              ("unit", "t", "t", "value", None, "7")]})
+    layer = run_stage(df, rules, "clean").layer
+    assert dict(layer.dtypes)["value"] == "double"
+    assert {(r.unit, r.value) for r in layer.collect()} == {("dozen", 12.0), ("kg", 0.1), ("t", 7.0)}

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from statharmony.operators import preflight as PF
 from statharmony.operators import rule_matches as M
 from statharmony.operators import series as S
+from statharmony.plans import pipeline as P
 from tests.rule_helpers import NO_SOURCE, RULE_SCHEMA, long_df, rules_df
 
 FIGURES = ("polity string, commodity string, variable string, unit string, year string, value double, "
@@ -70,3 +70,11 @@ def test_notes_merge_turn_by_turn(spark):
     got = {tuple(r) for r in M.merged_notes(layer, rules, ("id",)).select("id", "rule_file", "notes").collect()}
     assert got == {("1", "clean_a", "existing note; converted from kg"), ("2", "clean_a", "converted from kg"),
                    ("1", "clean_b", "existing note; seen; after f"), ("2", "clean_b", None)}
+
+
+def test_full_run_refuses_before_the_first_write(spark, tmp_path):
+    kept = tmp_path / "kept.txt"
+    kept.write_text("earlier run")
+    with pytest.raises(FileExistsError):
+        P.full_run(spark, "no tables are read", out_dir=str(tmp_path))
+    assert [f.name for f in tmp_path.iterdir()] == ["kept.txt"]

@@ -185,8 +185,8 @@ def audit_tables(layers: Layers) -> dict[str, DataFrame]:
     }
 
 
-def write_reports(layers: Layers, out_dir: str) -> dict[str, str]:
-    """Write the pass log, rule, unit and cycle reports under ``out_dir``."""
+def write_reports(layers: Layers, out_dir: str, leave_out: tuple[str, ...] = ()) -> dict[str, str]:
+    """Write the pass log, rule, unit and cycle reports under ``out_dir``, but for those in ``leave_out``."""
     reports = {
         "pass_log": pass_log(layers),
         "rule_audit": rule_audit(layers),
@@ -202,6 +202,8 @@ def write_reports(layers: Layers, out_dir: str) -> dict[str, str]:
     }
     paths = {}
     for name, df in reports.items():
+        if name in leave_out:
+            continue
         paths[name] = f"{out_dir}/reports/{name}"
         df.write.mode("overwrite").parquet(paths[name])
     return paths
@@ -253,7 +255,7 @@ def full_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, e
     tables = audit_tables(layers)
     audit = sinks.export_audit(tables, f"{out_dir}/export/audit", overwrite)
     outputs += [(f"audit:{k}", v) for k, v in audit.items()]
-    outputs += [(f"report:{k}", v) for k, v in write_reports(layers, out_dir).items()]
+    outputs += [(f"report:{k}", v) for k, v in write_reports(layers, out_dir, leave_out=tuple(tables)).items()]
     counts = []
     for name, path in outputs:
         if name.startswith("layer:"):

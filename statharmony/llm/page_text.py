@@ -3,12 +3,13 @@
 The element trees of a site's pages are merged by tag and class. A branch whose
 layout and text hardly change from page to page is a template, not content: its
 entropy over the pages is low next to that of the whole page, and it is removed.
-Branches that name their purpose (menus, forms, adverts, ...) go on any site.
+Branches that name their purpose (menus, forms, adverts, ...) go on any site. A
+class, id or role is a hint only: a branch with an article or most of the page's
+text in it stays, whatever its name.
 """
 
 from __future__ import annotations
 
-import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -26,7 +27,7 @@ MIN_PAGES = 8
 
 NEVER_TEXT = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "math", "canvas", "audio", "video"}
 NOT_ARTICLE = {"nav", "menu", "aside", "footer", "form", "button", "select", "textarea", "dialog", "header"}
-#: Parts of class, id and role names that tell what a branch is for.
+#: Classes, ids and roles that tell what a branch is for.
 NOT_ARTICLE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "login", "masthead", "menu", "modal", "nav",
@@ -36,6 +37,8 @@ NOT_ARTICLE_NAMES = {
 #: Headers and footers inside an article hold its title and notes.
 ARTICLE_PARTS = {"header", "footer"}
 ARTICLE = {"article", "main"}
+#: The id of a heading is the target of links to it and says nothing of its purpose.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
           "mark", "q", "ruby", "rb", "rp", "rt", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var",
@@ -45,14 +48,22 @@ SPACES = {"br", "td", "th"}
 #: A start tag ends an open element of its row, unless one of the last column lies between.
 ENDED_BY = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}),
             "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "option": ({"option"}, {"select"})}
-NAME_PARTS = re.compile(r"[^a-z0-9]+")
+
+
+class Named:
+    """A branch whose class, id or role tells a purpose other than the article."""
+
+    __slots__ = ("chars", "has_article")
+
+    def __init__(self):
+        self.chars, self.has_article = 0, False
 
 
 class Element:
-    __slots__ = ("tag", "path", "kept", "inside")
+    __slots__ = ("tag", "path", "kept", "inside", "named")
 
-    def __init__(self, tag: str, path: str, kept: bool, inside: bool):
-        self.tag, self.path, self.kept, self.inside = tag, path, kept, inside
+    def __init__(self, tag: str, path: str, kept: bool, inside: bool, named: tuple[Named, ...]):
+        self.tag, self.path, self.kept, self.inside, self.named = tag, path, kept, inside, named
 
 
 class PageReader(HTMLParser):
@@ -60,17 +71,17 @@ class PageReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [Element("", "", True, False)]
-        self.words: list[str] = []
-        self.blocks: list[tuple[str, str, bool]] = []
-        self.layout: dict[str, list[str]] = {"": []}
+        self.open = [Element("", "", True, False, ())]
+        self.chars = 0
+        self.words: list[tuple[str, tuple[Named, ...]]] = []
+        self.blocks: list[tuple[str, list[tuple[str, tuple[Named, ...]]], bool]] = []
+        self.elements: list[tuple[str, str, tuple[Named, ...]]] = []
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.words).split())
-        self.words = []
-        if text:
+        if self.words:
             top = self.open[-1]
-            self.blocks.append((top.path, text, top.inside))
+            self.blocks.append((top.path, self.words, top.inside))
+            self.words = []
 
     def close_to(self, place: int) -> None:
         if any(e.tag not in INLINE for e in self.open[place:]):
@@ -79,7 +90,7 @@ class PageReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag in SPACES and self.open[-1].kept:
-            self.words.append(" " if tag in SPACES else "")
+            self.words.append((" " if tag in SPACES else "", self.open[-1].named))
         if tag in VOID:
             if tag == "hr":
                 self.end_block()
@@ -97,20 +108,22 @@ class PageReader(HTMLParser):
                 self.end_block()
         top = self.open[-1]
         given = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")} if attrs else {}
-        names = set(NAME_PARTS.split(" ".join(given.get(k, "") for k in ("class", "id", "role")).lower())) if given else set()
+        says = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+        names = set(" ".join(given.get(k, "") for k in says).lower().split()) if given else set()
         purpose = names & NOT_ARTICLE_NAMES if tag not in ("html", "body") and not (tag in ARTICLE and "comment" not in names) else set()
-        if tag in NOT_ARTICLE:
-            purpose = purpose | {tag}
         if top.inside:
             purpose = purpose - ARTICLE_PARTS
-        kept = top.kept and not purpose and tag not in NEVER_TEXT and "hidden" not in given
+        kept = top.kept and tag not in NEVER_TEXT and "hidden" not in given and (tag not in NOT_ARTICLE or top.inside and tag in ARTICLE_PARTS)
+        if kept and tag in ARTICLE:
+            for branch in top.named:
+                branch.has_article = True
+        named = (*top.named, Named()) if kept and purpose else top.named
         path = top.path
         if kept and not inline:
             name = ".".join([tag, *given.get("class", "").split()])
-            self.layout[path].append(name)
+            self.elements.append((path, name, named))
             path = f"{path}\n{name}"
-            self.layout.setdefault(path, [])
-        self.open.append(Element(tag, path, kept, top.inside or tag in ARTICLE))
+        self.open.append(Element(tag, path, kept, top.inside or tag in ARTICLE, named))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -124,22 +137,39 @@ class PageReader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if self.open[-1].kept:
-            self.words.append(data)
+        top = self.open[-1]
+        if top.kept:
+            self.words.append((data, top.named))
+            chars = len(data.strip())
+            self.chars += chars
+            for branch in top.named:
+                branch.chars += chars
+
+    def stays(self, named: tuple[Named, ...]) -> bool:
+        """Whether all named branches around a place hold an article or most of the page's text."""
+        return all(b.has_article or 2 * b.chars > self.chars for b in named)
 
     def result(self) -> dict:
         """``blocks`` (branch numbers, text, inside an article) and ``branches``
         (number, digests of layout and text), the whole page being branch 0."""
         self.end_block()
-        content: dict[str, list[str]] = {path: [] for path in self.layout}
+        layout: dict[str, list[str]] = {"": []}
+        for path, name, named in self.elements:
+            if self.stays(named):
+                layout[path].append(name)
+                layout.setdefault(f"{path}\n{name}", [])
+        content: dict[str, list[str]] = {path: [] for path in layout}
         blocks = []
-        for path, text, inside in self.blocks:
+        for path, words, inside in self.blocks:
+            text = " ".join("".join([w for w, named in words if not named or self.stays(named)]).split())
+            if not text:
+                continue
             parts = path.split("\n")
             chain = ["\n".join(parts[:k]) for k in range(1, len(parts) + 1)]
             for branch in chain:
                 content[branch].append(text)
             blocks.append({"branches": [number(b) for b in chain], "text": text, "inside": inside})
-        branches = [{"branch": number(p), "layout": number(" ".join(self.layout[p])), "content": number("\n".join(texts))}
+        branches = [{"branch": number(p), "layout": number(" ".join(layout[p])), "content": number("\n".join(texts))}
                     for p, texts in content.items() if texts]
         return {"blocks": blocks, "branches": branches}
 

@@ -187,6 +187,16 @@ def test_page_text_keeps_the_article(spark):
     assert got[3] == "T3 & more\n\nOne3 two\n\nThree b3" and got[98] == got[99] == ""
 
 
+def test_page_text_does_not_go_by_names_alone():
+    # made-up pages
+    text = lambda html: [b["text"] for b in page_text.read_page(html)["blocks"]]
+    assert text('<div class="elementor-widget-text-editor"><p>One</p></div><div class="widget">Ad</div><p>Two</p>') == ["One", "Two"]
+    assert text('<div class="has-sidebar"><article><h2 id="related">Related work</h2><p>One</p></article></div>') == ["Related work", "One"]
+    assert text('<div class="widget"><p>Most of the text</p></div><p>Rest</p>') == ["Most of the text", "Rest"]
+    assert text('<div class="search"><article>A</article></div><p>Longer than that</p>') == ["A", "Longer than that"]
+    assert text('<p>One <span class="ad">Buy</span> two</p><div class="related"><p>More</p></div>') == ["One two"]
+
+
 def test_empty_tables(spark, docs):
     none = docs.filter("doc_id < 0")
     assert packing.pack_documents(none, tokenizer_file("byte_bpe_50k.json"), 2, 64).count() == 0

@@ -194,8 +194,11 @@ PAGE = [T.StructField("blocks", T.ArrayType(BLOCK)), T.StructField("branches", T
 
 def branch_importance(pages: DataFrame) -> DataFrame:
     """``site``, ``branch``, ``n_pages`` and ``importance``: the mean entropy of
-    layout and text over the site's pages that show the branch."""
-    shown = pages.select("site", F.explode("branches").alias("b")).select("site", "b.*")
+    layout and text over the site's pages that show the branch. Pages with the
+    same whole text are copies and count as one page."""
+    whole = F.get(F.filter("branches", lambda b: b["branch"] == 0), F.lit(0))["content"]
+    distinct = pages.groupBy("site", whole.alias("whole")).agg(F.min("branches").alias("branches"))
+    shown = distinct.select("site", F.explode("branches").alias("b")).select("site", "b.*")
     parts = shown.select("site", "branch", F.explode(F.array(
         F.struct(F.lit("layout").alias("kind"), F.col("layout").alias("value")),
         F.struct(F.lit("content").alias("kind"), F.col("content").alias("value")))).alias("p")).select("site", "branch", "p.*")
@@ -211,7 +214,9 @@ def add_main_text(pages: DataFrame, html: str = "html", url: str = "url") -> Dat
 
     A page whose article is marked as such gives only what lies in it. NULL and
     empty pages, and pages without an article, have an empty text. Pages without
-    a host have no site to compare with and lose only what names its purpose.
+    a host have no site to compare with and lose only what names its purpose. The
+    same holds for sites with fewer than ``MIN_PAGES`` different pages: menus and
+    slogans without a telling tag, class, id or role stay in their texts.
     """
     arrow = [pa.list_(pa.struct([("branches", pa.list_(pa.int64())), ("text", pa.string()), ("inside", pa.bool_())])),
              pa.list_(pa.struct([("branch", pa.int64()), ("layout", pa.int64()), ("content", pa.int64())]))]

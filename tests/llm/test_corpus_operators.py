@@ -187,6 +187,14 @@ def test_page_text_keeps_the_article(spark):
     assert got[3] == "T3 & more\n\nOne3 two\n\nThree b3" and got[98] == got[99] == ""
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    # made-up pages: one post under ten addresses, and other posts of the site
+    post = "<div class='post-{0}'><p>Post {0}</p></div>"
+    rows = [(k, f"http://h.example/a?utm={k}", post.format(123)) for k in range(10)] + [(k, f"http://h.example/{k}", post.format(k)) for k in range(10, 20)]
+    got = {r.page_id: r.text for r in page_text.add_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: f"Post {123 if k < 10 else k}" for k in range(20)}
+
+
 def test_page_text_does_not_go_by_names_alone():
     # made-up pages
     text = lambda html: [b["text"] for b in page_text.read_page(html)["blocks"]]

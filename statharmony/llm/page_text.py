@@ -24,6 +24,8 @@ from statharmony.llm.batches import add_columns, written
 LOW_IMPORTANCE = 0.2
 #: Pages that have to show a branch before its entropy says anything.
 MIN_PAGES = 8
+#: A site with more than one in so many of all pages is joined to its templates in parts of about that size.
+SITE_PARTS = 1000
 
 NEVER_TEXT = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "math", "canvas", "audio", "video"}
 NOT_ARTICLE = {"nav", "menu", "aside", "footer", "form", "button", "select", "textarea", "dialog", "header"}
@@ -208,6 +210,21 @@ def branch_importance(pages: DataFrame) -> DataFrame:
     return spread.groupBy("site", "branch").agg(F.max("n_pages").alias("n_pages"), F.avg(each).alias("importance"))
 
 
+def large_sites(pages: DataFrame) -> DataFrame:
+    """``site`` and its number of ``parts``, for fewer than ``SITE_PARTS`` sites at any size of ``pages``."""
+    share = F.col("n") * SITE_PARTS / F.lit(max(1, pages.count()))
+    return pages.groupBy("site").agg(F.count(F.lit(1)).alias("n")).filter(share > 1).select("site", F.ceil(share).alias("parts"))
+
+
+def join_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """``pages`` with the ``templates`` of their sites, and the ``part`` of the
+    site that a page was joined in: no task gets all pages of a large site."""
+    large, parts = F.broadcast(large_sites(pages)), F.coalesce("parts", F.lit(1))
+    dealt = pages.join(large, "site", "left").withColumn("part", F.monotonically_increasing_id() % parts).drop("parts")
+    repeated = templates.join(large, "site", "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("parts")
+    return dealt.join(repeated, ["site", "part"], "left")
+
+
 def add_main_text(pages: DataFrame, html: str = "html", url: str = "url") -> DataFrame:
     """``pages`` without ``html`` and with ``text``: blocks of the article in
     page order, parted by an empty line.
@@ -236,5 +253,5 @@ def add_main_text(pages: DataFrame, html: str = "html", url: str = "url") -> Dat
     content = F.filter("blocks", lambda b: F.col("templates").isNull() | ~F.arrays_overlap(b["branches"], F.col("templates")))
     article = F.filter("content", lambda b: b["inside"])
     chosen = F.when(F.size(article) > 0, article).otherwise(F.col("content"))
-    return (read.join(templates, "site", "left").withColumn("content", content)
+    return (join_templates(read, templates).withColumn("content", content)
             .select(*columns, F.array_join(F.transform(chosen, lambda b: b["text"]), "\n\n").alias("text")))

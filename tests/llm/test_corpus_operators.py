@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -195,6 +196,14 @@ def test_copies_of_a_page_are_no_template(spark):
     assert got == {k: f"Post {123 if k < 10 else k}" for k in range(20)}
 
 
+def test_large_sites_are_joined_in_parts(spark):
+    pages = spark.range(4000).select("id", F.when(F.col("id") % 2 == 0, "large").otherwise(F.col("id").cast("string")).alias("site"))
+    templates = spark.createDataFrame([("large", [5]), ("1", [6])], "site string, templates array<long>")
+    joined = page_text.join_templates(pages, templates).collect()
+    assert sorted((r.id, r.templates) for r in joined) == [(k, [5] if k % 2 == 0 else [6] if k == 1 else None) for k in range(4000)]
+    assert max(Counter((r.site, r.part) for r in joined).values()) < 40
+
+
 def test_page_text_does_not_go_by_names_alone():
     # made-up pages
     text = lambda html: [b["text"] for b in page_text.read_page(html)["blocks"]]

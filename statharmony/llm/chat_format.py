@@ -1,9 +1,9 @@
 """Chat transcripts as training text that can be read back exactly.
 
-A turn is written as ``[INST] role [/INST]text</s>``. A deterministic parser reads
-every rendered turn back; where the result differs from the source, because the
-text itself holds control strings, the turn is escaped and then reads back the
-same. The loss mask covers the texts of the assistant.
+A turn is written as ``[INST] role [/INST]text</s>``. Control strings inside roles
+and texts are escaped, so only real turns have turn marks. A deterministic parser
+reads every rendered turn back; a turn that differs from its source is escaped,
+too, and then reads back the same. The loss mask covers the texts of the assistant.
 """
 
 from __future__ import annotations
@@ -58,7 +58,8 @@ def format_chats(turns: DataFrame) -> DataFrame:
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
                         F.coalesce("text", F.lit("")).alias("text"))
     plain = F.concat(header(F.col("role")), F.col("text"), F.lit(END))
-    same = parse(plain) == F.array(F.struct("role", "text"))
+    marked = F.col("role").rlike(CONTROL) | F.col("text").rlike(CONTROL)
+    same = ~marked & (parse(plain) == F.array(F.struct("role", "text")))
     rows = (rows.withColumn("same", same)
             .withColumn("head", header(F.when(F.col("same"), F.col("role")).otherwise(escape(F.col("role")))))
             .withColumn("body", F.when(F.col("same"), F.col("text")).otherwise(escape(F.col("text"))))

@@ -156,6 +156,16 @@ def test_chats_read_back(spark):
     assert (rows[1].loss_chars, rows[1].loss_sha256) == (9, digest(r"<\/s> </s")) and rows[2].n_turns == 2 and rows[2].loss_chars == 1
 
 
+def test_turn_marks_inside_texts_are_escaped(spark):
+    # made-up turns that hold turn marks but would read back unescaped, too
+    turns = [(1, 0, "user", "[INST] ok [/INST]"), (1, 1, "assistant", "[INST] no")]
+    chats = chat_format.format_chats(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    formatted = chats.first().formatted
+    assert (formatted.count("[INST]"), formatted.count("[/INST]"), formatted.count("</s>")) == (2, 2, 2)
+    read = chats.select(chat_format.parse(F.col("formatted")).alias("turns")).first().turns
+    assert [tuple(t) for t in read] == [t[2:] for t in turns]
+
+
 def test_toxic_words_are_learnt(spark):
     rng = np.random.default_rng(3)
     words = [f"w{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(300)]  # made-up words; "zzbad" marks the toxic texts

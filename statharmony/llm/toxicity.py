@@ -68,25 +68,24 @@ def numbered_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def count_pairs(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
-    """``word`` numbers with each different word ``before`` them (by 16 bits of
-    its number) and the classes that have the pair: 1 toxic, 2 ordinary, 3 both.
+    """``word`` numbers with each different word ``before`` them and the
+    classes that have the pair: 1 toxic, 2 ordinary, 3 both.
     Tasks merge what they hold before the exchange."""
     bound_batches(labelled.sparkSession)
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_parts(parts):
             word, before, sizes = numbered_words(part.column(0).to_pylist())
-            before = before.astype(np.uint16).astype(np.uint64)
             label = np.repeat(np.where(part.column(1).to_numpy() > 0, 1, 2), sizes)
             found = []
             for class_ in (1, 2):
                 own = label == class_
                 _, first = np.unique(before[own] * MIX ^ word[own], return_index=True)
-                found.append((word[own][first].view(np.int64), before[own][first].astype(np.uint16).view(np.int16), np.full(len(first), class_, np.int8)))
+                found.append((word[own][first].view(np.int64), before[own][first].view(np.int64), np.full(len(first), class_, np.int8)))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["word", "before", "classes"])
 
     rows = labelled.select(F.col(text), F.col(toxic).cast("long"))
-    counted = rows.mapInArrow(count, "word long, before short, classes byte")
+    counted = rows.mapInArrow(count, "word long, before long, classes byte")
     return counted.groupBy("word", "before").agg(F.bit_or("classes").alias("classes"))
 
 

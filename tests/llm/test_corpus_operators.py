@@ -178,6 +178,12 @@ def test_toxic_words_are_learnt(spark):
     assert toxicity.train(frame.filter("doc_id < 0")).scores(["a b"])[0] <= 1
 
 
+def test_every_word_before_counts(spark):
+    text = " ".join(f"{chr(97 + k % 26)}{chr(97 + k // 26 % 26)}{chr(97 + k // 676)} the" for k in range(5000))  # made-up words
+    pairs = toxicity.count_pairs(spark.createDataFrame([(text, 1)], "text string, toxic int"), "text", "toxic")
+    assert pairs.groupBy("word").count().agg(F.max("count")).first()[0] == 5000
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((30, 16))

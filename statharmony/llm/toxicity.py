@@ -6,29 +6,36 @@ these counts goes to the counts of both classes together: a word that is rare in
 a class is about as likely in either. A text's evidence is the difference of the
 two log-likelihoods for each word, over the whole text and in its most telling
 passage; a logistic curve fitted on labelled texts that the models have not seen
-turns it into a score.
+turns it into a score. Then those texts are counted, too.
 
-Words rarer than one in ``RESOLUTION`` of a class keep no entry of their
-own and are scored by the shared counts. That bounds the models that the tasks
-receive, at any size of the corpus.
+A word whose count exceeds the discount in neither class has no evidence. All
+other words are in the model, which grows with the corpus: it is a sorted file
+that each executor gets once and maps into memory.
 """
 
 from __future__ import annotations
 
+import os
+import tempfile
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statharmony.llm.batches import add_columns, bound_batches, slices, small_parts, written
 
-RESOLUTION = 200_000
+#: Words of the model that pass through the driver at a time.
+WORDS_AT_A_TIME = 4_000_000
+#: Words whose pairs a task merges before it gives them on.
+MERGED_WORDS = 2_000_000
 #: What each count gives to the shared ones. A word seen behind one or two others keeps nothing.
 DISCOUNT = 2.0
 #: Words in the passage that counts besides the whole text.
@@ -41,6 +48,8 @@ TO_WORDS = bytes(b if b > 0x7F or 0x61 <= b <= 0x7A or b == 0x27 else b + 32 if
 #: Stands before the first word of a text.
 START = 1
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Folders of evidence files. New executors may ask for them as long as the driver runs; they go when it ends.
+FOLDERS: list[tempfile.TemporaryDirectory] = []
 
 
 class WordNumbers(dict):
@@ -68,41 +77,66 @@ def numbered_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def count_pairs(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
-    """``word`` numbers with each different word ``before`` them and the
-    classes that have the pair: 1 toxic, 2 ordinary, 3 both.
-    Tasks merge what they hold before the exchange."""
+    """``word`` numbers with each different word ``before`` them and the sum of
+    the ``classes`` that have the pair: 1 toxic, 2 ordinary, and 4 and 8 for the
+    same in texts that fit the curve. Tasks merge what they hold before the exchange."""
     bound_batches(labelled.sparkSession)
 
+    def merged(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        word, before, label = map(np.concatenate, zip(*held))
+        found = []
+        for class_ in (1, 2, 4, 8):
+            own = np.flatnonzero(label == class_)
+            _, first = np.unique(before[own] * MIX ^ word[own], return_index=True)
+            found.append((word[own[first]].view(np.int64), before[own[first]].view(np.int64), np.full(len(first), class_, np.int8)))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["word", "before", "classes"])
+
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for part in small_parts(parts):
             word, before, sizes = numbered_words(part.column(0).to_pylist())
-            label = np.repeat(np.where(part.column(1).to_numpy() > 0, 1, 2), sizes)
-            found = []
-            for class_ in (1, 2):
-                own = label == class_
-                _, first = np.unique(before[own] * MIX ^ word[own], return_index=True)
-                found.append((word[own][first].view(np.int64), before[own][first].view(np.int64), np.full(len(first), class_, np.int8)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["word", "before", "classes"])
-
-    rows = labelled.select(F.col(text), F.col(toxic).cast("long"))
-    counted = rows.mapInArrow(count, "word long, before long, classes byte")
+            held.append((word, before, np.repeat(part.column(1).to_numpy(), sizes)))
+            size += len(word)
+            if size >= MERGED_WORDS:
+                yield merged(held)
+                held, size = [], 0
+        if held:
+            yield merged(held)
+
+    class_ = F.when(F.col(toxic) > 0, 1).otherwise(2) * F.when(fits_curve(text), 4).otherwise(1)
+    counted = labelled.select(F.col(text), class_.cast("byte")).mapInArrow(count, "word long, before long, classes byte")
     return counted.groupBy("word", "before").agg(F.bit_or("classes").alias("classes"))
 
 
-@dataclass
+def fits_curve(text: str) -> Column:
+    return F.pmod(F.xxhash64(text), F.lit(CURVE_SHARE)) == 0
+
+
 class Evidence:
-    """Log-likelihood ratios (toxic to ordinary) of words, by sorted 64-bit numbers."""
+    """Log-likelihood ratios (toxic to ordinary) of words, in two files sorted by
+    the words' 64-bit numbers. Spark copies them to every executor."""
 
-    words: np.ndarray
-    ratios: np.ndarray
+    def __init__(self, name: str):
+        self.name, self.mapped = name, None
+
+    def __getstate__(self) -> dict:
+        return {"name": self.name, "mapped": None}
+
+    def tables(self) -> tuple[np.ndarray, np.ndarray]:
+        if self.mapped is None:
+            paths = [(SparkFiles.get(f"{self.name}.{part}"), kind) for part, kind in (("words", np.int64), ("ratios", np.float32))]
+            self.mapped = tuple(np.memmap(p, kind, "r").view(np.ndarray) if os.path.getsize(p) else np.zeros(0, kind) for p, kind in paths)
+        return self.mapped
 
     def of(self, texts: list[str | None]) -> np.ndarray:
         """Evidence for each word in the whole text and in its most telling passage."""
         word, _, sizes = numbered_words(texts)
         ratio = np.zeros(len(word))
-        if len(self.words):
-            place = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
-            ratio = np.where(self.words[place] == word, self.ratios[place], 0.0)
+        words, ratios = self.tables()
+        if len(words):
+            word = word.view(np.int64)
+            place = np.minimum(np.searchsorted(words, word), len(words) - 1)
+            ratio = np.where(words[place] == word, ratios[place], 0.0).astype(float)
         sums = np.concatenate(([0.0], np.cumsum(ratio)))
         out = np.zeros((len(texts), 2))
         for k, (end, n) in enumerate(zip(np.cumsum(sizes).tolist(), sizes.tolist())):
@@ -113,26 +147,49 @@ class Evidence:
         return out
 
 
-def learn(pairs: DataFrame) -> Evidence:
-    """Both models from the counts of :func:`count_pairs`."""
-    # a word counts once for each different word that it follows
-    in_class = lambda c: F.sum((F.col("classes").bitwiseAND(c) > 0).cast("long"))
-    words = written(pairs.groupBy("word").agg(in_class(1).alias("t1"), in_class(2).alias("t0"), F.count(F.lit(1)).alias("t")), "word-counts")
+def count_words(pairs: DataFrame) -> DataFrame:
+    """For each word, the different words that it follows: in toxic texts, in
+    ordinary ones and in both together; ``t1``, ``t0`` and ``t`` without the
+    texts that fit the curve, ``all1``, ``all0`` and ``all`` with them."""
+    within = lambda classes: F.sum((F.col("classes").bitwiseAND(classes) > 0).cast("long"))
+    counts = {"t1": 1, "t0": 2, "t": 3, "all1": 5, "all0": 10, "all": 15}
+    return written(pairs.groupBy("word").agg(*[within(c).alias(name) for name, c in counts.items()]), "word-counts")
+
+
+def learn(words: DataFrame, toxic: str, ordinary: str, both: str) -> Evidence:
+    """Both models from three counts of :func:`count_words`."""
     spare = lambda c: F.sum(F.least(F.col(c), F.lit(DISCOUNT)))
-    totals = words.agg(F.sum("t1"), F.sum("t0"), F.sum("t"), spare("t1"), spare("t0")).first()
+    known = (F.col(toxic) > DISCOUNT) | (F.col(ordinary) > DISCOUNT)
+    totals = words.agg(F.sum(toxic), F.sum(ordinary), F.sum(both), spare(toxic), spare(ordinary), F.count_if(known)).first()
     t1, t0, t = [max(1, x or 0) for x in totals[:3]]
-    shared = F.col("t") / t
+    shared = F.col(both) / t
 
     def likelihood(count: str, size: int, spared: float | None):
         """The discounted share of a count, and the shared one for what is left."""
         return F.greatest(F.col(count) - DISCOUNT, F.lit(0.0)) / size + (spared or size) / size * shared
 
-    # at most RESOLUTION words of each class pass, so the table is bounded
-    got = (words.filter((F.col("t1") * RESOLUTION >= t1) | (F.col("t0") * RESOLUTION >= t0))
-           .select("word", F.log(likelihood("t1", t1, totals[3]) / likelihood("t0", t0, totals[4])).alias("ratio")).toArrow())
-    word = got.column("word").to_numpy().astype(np.int64).view(np.uint64)
-    order = np.argsort(word)
-    return Evidence(word[order], got.column("ratio").to_numpy().astype(float)[order])
+    ratios = words.filter(known).select("word", F.log(likelihood(toxic, t1, totals[3]) / likelihood(ordinary, t0, totals[4])).cast("float").alias("ratio"))
+    return save_evidence(ratios, totals[5])
+
+
+def save_evidence(ratios: DataFrame, n_words: int) -> Evidence:
+    """The files of ``ratios`` (word, ratio). The numbers of words are spread
+    evenly, so equal ranges of them hold about equally many words."""
+    name, n_parts = f"evidence-{uuid4().hex}", n_words // WORDS_AT_A_TIME + 1
+    folder = tempfile.TemporaryDirectory(prefix="evidence-")
+    FOLDERS.append(folder)
+    paths = [os.path.join(folder.name, f"{name}.{part}") for part in ("words", "ratios")]
+    edges = [-(1 << 63) + (k << 64) // n_parts for k in range(n_parts)] + [(1 << 63) - 1]
+    with open(paths[0], "wb") as words, open(paths[1], "wb") as values:
+        for low, high in zip(edges, edges[1:]):
+            got = ratios.filter(F.col("word").between(low, high - (high != edges[-1]))).toArrow()
+            word = got.column("word").to_numpy()
+            order = np.argsort(word)
+            words.write(word[order].astype(np.int64).tobytes())
+            values.write(got.column("ratio").to_numpy()[order].astype(np.float32).tobytes())
+    for path in paths:
+        ratios.sparkSession.sparkContext.addFile(path)
+    return Evidence(name)
 
 
 def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -164,11 +221,11 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxi
     """Models and curve from ``labelled`` texts (1 toxic, 0 ordinary, NULL left
     out). Without texts of both classes every score is the share of toxic ones."""
     rows = labelled.filter(F.col(toxic).isNotNull()).select(text, toxic)
-    for_curve = F.pmod(F.xxhash64(text), F.lit(CURVE_SHARE)) == 0
-    evidence = learn(count_pairs(rows.filter(~for_curve), text, toxic))
-    sample = add_evidence(rows.filter(for_curve), evidence, text).select("evidence", toxic).limit(CURVE_ROWS).toArrow()
+    words = count_words(count_pairs(rows, text, toxic))
+    unseen = learn(words, "t1", "t0", "t")
+    sample = add_evidence(rows.filter(fits_curve(text)), unseen, text).select("evidence", toxic).limit(CURVE_ROWS).toArrow()
     x = np.array(sample.column("evidence").to_pylist(), float).reshape(-1, 2)
-    return ToxicityModel(evidence, fit_curve(x, sample.column(toxic).to_numpy().astype(float)))
+    return ToxicityModel(learn(words, "all1", "all0", "all"), fit_curve(x, sample.column(toxic).to_numpy().astype(float)))
 
 
 def add_evidence(docs: DataFrame, evidence: Evidence, text: str) -> DataFrame:

@@ -184,6 +184,17 @@ def test_every_word_before_counts(spark):
     assert pairs.groupBy("word").count().agg(F.max("count")).first()[0] == 5000
 
 
+def test_rare_words_and_all_training_texts_are_in_the_model(spark, monkeypatch):
+    # made-up counts: in 50 million toxic pairs, word 7 was seen behind 200 different words, word 8 only behind two
+    monkeypatch.setattr(toxicity, "WORDS_AT_A_TIME", 1)
+    counts = spark.createDataFrame([(-5, 50_000_000, 50_000_000, 90_000_000), (7, 200, 0, 200), (8, 2, 0, 2)], "word long, t1 long, t0 long, t long")
+    words, ratios = toxicity.learn(counts, "t1", "t0", "t").tables()
+    assert words.tolist() == [-5, 7] and ratios[1] > 3
+    texts = spark.createDataFrame([(f"{chr(97 + k)}x bad", 1) for k in range(26)], "text string, toxic int")  # made-up texts
+    seen = toxicity.count_words(toxicity.count_pairs(texts, "text", "toxic")).agg(F.max("t1"), F.max("all1")).first()
+    assert seen[0] < 26 and seen[1] == 26
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((30, 16))

@@ -6,7 +6,8 @@ these counts goes to the counts of both classes together: a word that is rare in
 a class is about as likely in either. A text's evidence is the difference of the
 two log-likelihoods for each word, over the whole text and in its most telling
 passage; a logistic curve fitted on labelled texts that the models have not seen
-turns it into a score. Then those texts are counted, too.
+turns it into a score. Then those texts are counted, too. Words are scored one by
+one: a toxic expression made of ordinary words is not recognized.
 
 A word whose count exceeds the discount in neither class has no evidence. All
 other words are in the model, which grows with the corpus: it is a sorted file

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statharmony.llm import (balanced_shards, contamination, packing, page_text, prefix_counts, simhash_links, token_files, toxicity,
+from statharmony.llm import (balanced_shards, contamination, language_id, packing, page_text, prefix_counts, simhash_links, token_files, toxicity,
                              vector_links)
 from statharmony.llm.batches import table, tokenizer_file, written
 from statharmony.session import run_folder
@@ -97,3 +97,10 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (found.withColumn("n_hit", n_hit)
             .select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                     F.sha2(F.encode(F.array_join("item_ids", ","), "UTF-8"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated")))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones that are not held out."""
+    docs = table(spark, tables_dir, "documents")
+    model = language_id.train(docs.filter(~held_out()).select("text", "lang"))
+    return language_id.add_language(docs.select("doc_id", held_out().alias("held_out"), "text"), model)

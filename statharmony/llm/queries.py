@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statharmony.llm import (balanced_shards, contamination, language_id, packing, page_text, prefix_counts, simhash_links, token_files, toxicity,
+from statharmony.llm import (balanced_shards, contamination, language_id, lexical_search, packing, page_text, prefix_counts, simhash_links, token_files, toxicity,
                              vector_links)
 from statharmony.llm.batches import table, tokenizer_file, written
 from statharmony.session import run_folder
@@ -21,6 +21,7 @@ TOXIC_FROM = 0.3
 SHINGLE_WORDS, MAX_BITS = 3, 2
 PHRASE_WORDS = 10
 MIN_COSINE = 0.93
+BEST_DOCUMENTS = 10
 
 
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,3 +105,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     model = language_id.train(docs.filter(~held_out()).select("text", "lang"))
     return language_id.add_language(docs.select("doc_id", held_out().alias("held_out"), "text"), model)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), BEST_DOCUMENTS)

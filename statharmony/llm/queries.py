@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from statharmony.llm import (balanced_shards, contamination, language_id, lexical_search, packing, page_text, prefix_counts, simhash_links, token_files, toxicity,
                              vector_links)
 from statharmony.llm.batches import table, tokenizer_file, written
+from statharmony.operators.joins import bounded_broadcast
 from statharmony.session import run_folder
 
 TOKEN_LIMIT = 4096
 SEQUENCE_LENGTH = 1024
 SHARDS = 16
 TOXIC_FROM = 0.3
+#: Labels that may be sent to every task; more meet the texts in a shuffle.
+MAX_LABELS = 1_000_000
 SHINGLE_WORDS, MAX_BITS = 3, 2
 PHRASE_WORDS = 10
 MIN_COSINE = 0.93
@@ -48,7 +51,7 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every piece of a document in training sequences."""
     packed = packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), 2, SEQUENCE_LENGTH)
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +84,7 @@ def toxicity_model(docs: DataFrame, tables_dir: str) -> toxicity.ToxicityModel:
     """A model learnt from the labelled ones of ``docs`` that are not held out."""
     labels = table(docs.sparkSession, tables_dir, "labels").filter(~held_out() & F.col("toxic").isNotNull())
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train(docs.select("doc_id", "text").join(bounded_broadcast(labels, MAX_LABELS), "doc_id"))
 
 
 def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

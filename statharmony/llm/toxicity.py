@@ -36,7 +36,7 @@ from statharmony.llm.batches import add_columns, bound_batches, slices, small_pa
 #: Words of the model that pass through the driver at a time.
 WORDS_AT_A_TIME = 4_000_000
 #: Words whose pairs a task merges before it gives them on.
-MERGED_WORDS = 2_000_000
+MERGED_WORDS = 500_000
 #: What each count gives to the shared ones. A word seen behind one or two others keeps nothing.
 DISCOUNT = 2.0
 #: Words in the passage that counts besides the whole text.
@@ -99,8 +99,10 @@ def count_pairs(labelled: DataFrame, text: str, toxic: str) -> DataFrame:
             held.append((word, before, np.repeat(part.column(1).to_numpy(), sizes)))
             size += len(word)
             if size >= MERGED_WORDS:
-                yield merged(held)
-                held, size = [], 0
+                made, held, size = merged(held), [], 0
+                yield made
+                del made
+                pa.default_memory_pool().release_unused()
         if held:
             yield merged(held)
 

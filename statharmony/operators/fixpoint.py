@@ -4,7 +4,10 @@ The loop does not iterate over the fact table. It runs on the distinct tuples
 of the columns the rules read or write (plus the token columns), each with its
 row count ``_n`` and its original values; every pass is checkpointed to the
 shared checkpoint folder, and one aggregate per pass returns the change counts
-and a fingerprint of the whole state to the driver. At the end the changed
+and a fingerprint of the whole state to the driver. From the second pass on, all
+passes apply the same rules to exact keys, so a tuple that a pass leaves as it was
+stays so for good: later passes read only the tuples that still change, and
+count for the settled ones what their last pass counted. At the end the changed
 tuples are joined back to the fact table once, NULL-safely.
 
 Stop conditions after pass p, first match wins: multi-pass off
@@ -83,6 +86,94 @@ def _orig(c: str) -> str:
     return f"_o_{c}"
 
 
+@dataclass
+class Pass:
+    """Tuples that a pass read, as it left them. ``_still`` marks those that it did not change for good."""
+
+    index: int
+    state: DataFrame
+    counted: int
+    matched: int
+    event_rows: int
+    repeated: int | None
+    changing: list[int]  # steps that changed a cell of any tuple, settled ones included
+
+
+def run_passes(state: DataFrame, rules: DataFrame, plan: list[W.RuleFile], state_cols: list[str], max_passes: int, multi_pass: bool,
+               small_rules: bool, cfg: Config) -> tuple[list[Pass], list[tuple], list[int], str]:
+    """All passes over ``state``, their steps, the table's fingerprints and why the last pass was the last."""
+    ident = [_orig(c) for c in state_cols]
+    now = F.xxhash64(*_hash_cols(state_cols))
+    fps = [int(state.agg(fingerprint(ident + state_cols)).first()[0] or 0)]
+    settled: dict[str, int] = {}  # what each further pass counts for the settled tuples
+    passes: list[Pass] = []
+    for p in range(1, max_passes + 1):
+        cur, steps = state.withColumn("_before", now), []
+        for fi, rf in enumerate(plan):
+            cur, tags = W.apply_rule_file(cur, rules, rf, p, "_sid", cfg, prefix=f"_f{fi}", broadcast=small_rules)
+            steps += tags
+            # Cut lineage after every file: the tuple table is small, while a plan
+            # that grows with every group makes each further step slower to plan.
+            cur = cut_lineage(cur)
+        cur = cur.withColumn("_still", (F.col("_before") == now) if p > 1 else F.lit(False))
+        sums = {"fp": fingerprint(ident + state_cols)}
+        for tag, *_ in steps:
+            sums[f"{tag}_chg"] = F.sum(F.col("_n") * F.col(f"{tag}_chg"))
+            sums[f"{tag}_mc"] = F.sum(F.col("_n") * F.size(f"{tag}_m"))
+            sums[f"{tag}_ec"] = F.sum(F.when(F.col(f"{tag}_ev").isNotNull(), F.col("_n")))
+        found = {r["_still"]: r for r in cur.groupBy("_still").agg(*[v.alias(k) for k, v in sums.items()]).collect()}
+        settled = {k: settled.get(k, 0) + (int(found[True][k] or 0) if True in found else 0) for k in sums}
+        stats = {k: settled[k] + (int(found[False][k] or 0) if False in found else 0) for k in sums}
+        counted, matched, event_rows = (sum(stats[f"{tag}_{kind}"] for tag, *_ in steps) for kind in ("chg", "mc", "ec"))
+        repeated = next((i for i, fp in enumerate(fps) if fp == stats["fp"]), None)
+        fps.append(stats["fp"])
+        passes.append(Pass(p, cur, counted, matched, event_rows, repeated,
+                           [k for k, (tag, _, _, target) in enumerate(steps) if target is None or stats[f"{tag}_chg"] > 0]))
+        if not multi_pass:
+            return passes, steps, fps, "single_pass_completed"
+        if counted == 0 or repeated == p - 1:
+            return passes, steps, fps, "converged_zero_change"
+        if repeated is not None:
+            return passes, steps, fps, "cycle_detected"
+        state = cur.filter(~F.col("_still")).select(*ident, *state_cols, "_n", "_sid")
+    return passes, steps, fps, "max_passes_reached"
+
+
+def in_later_passes(rows: DataFrame, of: Pass, last: int) -> DataFrame:
+    """``rows`` of a pass with the ``loop`` they count in: settled tuples count in every later pass, too."""
+    return rows.withColumn("loop", F.explode(F.sequence(F.lit(of.index), F.when(F.col("_still"), last).otherwise(of.index))))
+
+
+def matched_rules(passes: list[Pass], steps: list[tuple]) -> DataFrame:
+    """Rows that each rule matched in each pass, in steps that changed a cell there."""
+    def numbered(step: int, rule_ids: str) -> Column:
+        return F.transform(rule_ids, lambda r: F.struct(F.lit(step).alias("step"), r.alias("rule_id")))
+
+    last = passes[-1].index
+    parts = []
+    for done in passes:
+        rules = [numbered(k, f"{tag}_m") for k, (tag, *_) in enumerate(steps)]
+        rows = done.state.select("_still", "_n", F.inline(F.flatten(F.array(*rules))))
+        rows = rows.groupBy("_still", "step", "rule_id").agg(F.sum("_n").alias("affected_rows"))
+        parts.append(in_later_passes(rows, done, last))
+    changing = parts[0].sparkSession.createDataFrame([(done.index, k) for done in passes for k in done.changing], "loop int, step int")
+    matched = reduce(lambda a, b: a.unionByName(b), parts).join(F.broadcast(changing), ["loop", "step"], "left_semi")
+    return matched.groupBy("rule_id", "loop").agg(F.sum("affected_rows").alias("affected_rows"))
+
+
+def competing_rules(passes: list[Pass], steps: list[tuple], stage: str, ident: list[str]) -> DataFrame:
+    """One row for each tuple, pass and cell for which several rules competed."""
+    parts = []
+    for done in passes:
+        cells = F.array(*[F.struct(F.lit(rule_file).alias("rule_file_identifier"), F.lit(source).alias("column_source"),
+                                   F.lit(target).alias("column_target"), F.col(f"{tag}_ev").alias("ev"))
+                          for tag, rule_file, source, target in steps if target is not None])
+        rows = done.state.select("_still", *ident, F.col("_n").alias("affected_rows"), F.inline(F.filter(cells, lambda c: c["ev"].isNotNull())))
+        parts.append(in_later_passes(rows, done, passes[-1].index))
+    return reduce(lambda a, b: a.unionByName(b), parts).select(
+        F.lit(stage).alias("execution_stage"), "rule_file_identifier", "column_source", "column_target", "loop", *ident, "affected_rows", "ev.*")
+
+
 def run_stage(df: DataFrame, loaded: DataFrame, stage: str, cfg: Config = DEFAULT,
               max_passes: int | None = None, multi_pass: bool | None = None,
               cycle_policy: str | None = None) -> StageResult:
@@ -95,7 +186,6 @@ def run_stage(df: DataFrame, loaded: DataFrame, stage: str, cfg: Config = DEFAUL
     loaded = cut_lineage(loaded)
     plan = W.rule_plan(loaded, cfg)
     refs = W.referenced_columns(loaded)
-    small_rules = W.rules_fit_broadcast(loaded)
     fn_present_on_entry = cfg.footnote_column in df.columns
     data = W.ensure_columns(df, refs + [c for c in cfg.token_columns])
     state_cols = [c for c in data.columns if c in set(refs) | set(cfg.token_columns)]
@@ -107,70 +197,18 @@ def run_stage(df: DataFrame, loaded: DataFrame, stage: str, cfg: Config = DEFAUL
     state = tuples.select(
         *[F.col(c).alias(_orig(c)) for c in state_cols], *state_cols, "_n",
     ).withColumn("_sid", F.monotonically_increasing_id())
-    state = cut_lineage(state)
     ident = [_orig(c) for c in state_cols]
-    fp0 = state.agg(fingerprint(ident + state_cols).alias("fp")).collect()[0]["fp"]
-    fps = [fp0]
-    log_rows, audits, events = [], [], []
-    stop_reason, p = None, 0
-    for p in range(1, max_passes + 1):
-        cur, steps = state, []
-        for fi, rf in enumerate(plan):
-            cur, tags = W.apply_rule_file(cur, applied, rf, p, "_sid", cfg, prefix=f"_f{fi}", broadcast=small_rules)
-            steps += tags
-            # Cut lineage after every file: the tuple table is small, while a plan
-            # that grows with every group makes each further step slower to plan.
-            cur = cut_lineage(cur)
-        aggs = [fingerprint(ident + state_cols).alias("fp")]
-        for tag, _, _, _ in steps:
-            aggs.append(F.coalesce(F.sum(F.col("_n") * F.col(f"{tag}_chg")), F.lit(0)).alias(f"{tag}_chg"))
-            aggs.append(F.coalesce(F.sum(F.col("_n") * F.size(f"{tag}_m")), F.lit(0)).alias(f"{tag}_mc"))
-            aggs.append(F.coalesce(F.sum(F.when(F.col(f"{tag}_ev").isNotNull(), F.col("_n"))), F.lit(0)).alias(f"{tag}_ec"))
-        stats = cur.agg(*aggs).collect()[0]
-        counted = sum(int(stats[f"{t}_chg"]) for t, *_ in steps)
-        matched = sum(int(stats[f"{t}_mc"]) for t, *_ in steps)
-        event_rows = sum(int(stats[f"{t}_ec"]) for t, *_ in steps)
-        for tag, rule_file, source, target in steps:
-            gate = target is None or int(stats[f"{tag}_chg"]) > 0
-            if gate and int(stats[f"{tag}_mc"]) > 0:
-                audits.append(
-                    cur.select("_n", F.explode(f"{tag}_m").alias("rule_id"))
-                    .groupBy("rule_id").agg(F.sum("_n").alias("affected_rows"))
-                    .withColumn("loop", F.lit(p))
-                )
-            if target is not None and int(stats[f"{tag}_ec"]) > 0:
-                events.append(
-                    cur.filter(F.col(f"{tag}_ev").isNotNull()).select(
-                        F.lit(stage).alias("execution_stage"),
-                        F.lit(rule_file).alias("rule_file_identifier"),
-                        F.lit(source).alias("column_source"),
-                        F.lit(target).alias("column_target"),
-                        F.lit(p).alias("loop"),
-                        *ident, "_n", F.col(f"{tag}_ev.*"),
-                    )
-                )
-        state = cur.select(*ident, *state_cols, "_n", "_sid")
-        fp = stats["fp"]
-        repeated = next((i for i, f in enumerate(fps) if f == fp), None)
-        fps.append(fp)
-        audit_rows = 0
-        if not multi_pass:
-            stop_reason = "single_pass_completed"
-        elif counted == 0 or repeated == p - 1:
-            stop_reason = "converged_zero_change"
-        elif repeated is not None:
-            stop_reason = "cycle_detected"
-        elif p == max_passes:
-            stop_reason = "max_passes_reached"
-        log_rows.append((p, counted, matched, audit_rows, event_rows, repeated, stop_reason))
-        if stop_reason == "cycle_detected":
-            if cycle_policy == "abort":
-                raise RuntimeError(f"{stage}: the table after pass {p} repeats the state after pass {repeated}")
-            warnings.warn(f"{stage}: cycle detected after pass {p}; keeping this state", stacklevel=2)
-        if stop_reason == "max_passes_reached":
-            warnings.warn(f"{stage}: stopped at the pass cap of {max_passes}", stacklevel=2)
-        if stop_reason:
-            break
+    passes, steps, fps, stop_reason = run_passes(cut_lineage(state), applied, plan, state_cols, max_passes, multi_pass,
+                                                 W.rules_fit_broadcast(loaded), cfg)
+    last = passes[-1]
+    if stop_reason == "cycle_detected":
+        if cycle_policy == "abort":
+            raise RuntimeError(f"{stage}: the table after pass {last.index} repeats the state after pass {last.repeated}")
+        warnings.warn(f"{stage}: cycle detected after pass {last.index}; keeping this state", stacklevel=2)
+    if stop_reason == "max_passes_reached":
+        warnings.warn(f"{stage}: stopped at the pass cap of {max_passes}", stacklevel=2)
+    ended = [done.state.filter("_still") for done in passes[:-1] if done.index > 1] + [last.state]
+    state = reduce(lambda a, b: a.unionByName(b), [d.select(*ident, *state_cols) for d in ended])
     final_tokens = {c: canonical_tokens(F.col(c), cfg) for c in cfg.token_columns if c in state_cols}
     state = state.withColumns(final_tokens)
     changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(_orig(c))) for c in state_cols])
@@ -198,34 +236,31 @@ def run_stage(df: DataFrame, loaded: DataFrame, stage: str, cfg: Config = DEFAUL
     out_cols = [c for c in data.columns if not (drop_fn and c == cfg.footnote_column)]
     layer = origin.select(*out_cols)
     pass_log = spark.createDataFrame(
-        log_rows,
+        [(d.index, d.counted, d.matched, 0, d.event_rows, d.repeated, stop_reason if d is last else None) for d in passes],
         "pass_index int, changed_value_count long, matched_count long, audit_rows long, "
         "overwrite_event_rows long, repeated_state_pass int, stop_reason string",
     ).withColumn("stage", F.lit(stage))
-    audit = _rule_audit(spark, audits, loaded, stage)
+    audit = _rule_audit(spark, matched_rules(passes, steps) if steps else None, loaded, stage)
     pass_log = pass_log.join(
         audit.groupBy(F.col("loop").alias("pass_index")).agg(F.count(F.lit(1)).alias("_ar")), "pass_index", "left"
     ).withColumn("audit_rows", F.coalesce(F.col("_ar"), F.lit(0)).cast("long")).drop("_ar")
-    ev_schema = (
-        "execution_stage string, rule_file_identifier string, column_source string, column_target string, "
-        "loop int, candidate_count long, unique_candidate_count long, selected_value string, "
-        "candidate_values string, affected_rows long"
-    )
-    if events:
-        ev = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), events)
-        ev = ev.withColumnRenamed("_n", "affected_rows")
+    if any(target is not None for *_, target in steps):
+        ev = competing_rules(passes, steps, stage, ident)
     else:
+        ev_schema = (
+            "execution_stage string, rule_file_identifier string, column_source string, column_target string, "
+            "loop int, affected_rows long, candidate_count long, unique_candidate_count long, selected_value string, "
+            "candidate_values string"
+        )
         empty = spark.createDataFrame([], ev_schema)
         ev = empty.crossJoin(state.select(*ident).limit(0)) if ident else empty
-    return StageResult(layer, pass_log.orderBy("pass_index"), audit, ev, stop_reason or "max_passes_reached",
-                       p, origin, state_cols, fps)
+    return StageResult(layer, pass_log.orderBy("pass_index"), audit, ev, stop_reason, last.index, origin, state_cols, fps)
 
 
-def _rule_audit(spark, audits: list[DataFrame], loaded: DataFrame, stage: str) -> DataFrame:
+def _rule_audit(spark, per_rule: DataFrame | None, loaded: DataFrame, stage: str) -> DataFrame:
     """Matched rows per rule and pass, with the rule's texts."""
-    schema = "rule_id long, affected_rows long, loop int"
-    per_rule = reduce(lambda a, b: a.unionByName(b), audits) if audits else spark.createDataFrame([], schema)
-    per_rule = per_rule.groupBy("rule_id", "loop").agg(F.sum("affected_rows").alias("affected_rows"))
+    if per_rule is None:
+        per_rule = spark.createDataFrame([], "rule_id long, affected_rows long, loop int")
     return per_rule.join(loaded, "rule_id").select(
         F.lit(stage).alias("execution_stage"),
         F.col("rule_file").alias("rule_file_identifier"),

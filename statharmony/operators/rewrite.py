@@ -331,11 +331,10 @@ def rewrite_tokens(df: DataFrame, rules: DataFrame, rule_file: RuleFile, pass_in
     value_source column; removal beats replacement, and among replacements the
     first in file order wins. Survivors are joined with '; ' in their order
     (none left gives NULL), in cells without a matching token, too.
-    Rules targeting another column with a non-blank value_target update it:
-    candidates run unconditional first, then conditional, each by token
-    position and file order; plain targets take the last, concatenated targets
-    merge the candidates. A rule with a blank value_target only conditions the
-    token's removal or replacement.
+    Rules targeting another column update it: candidates run unconditional
+    first, then conditional, each by token position and file order; plain
+    targets take the last, a blank value_target writing NULL, and concatenated
+    targets merge the candidates that are not blank.
 
     Adds the bookkeeping columns of ``<tag>``, and those of ``<tag>_<target>`` with
     the competing values for each plain target.
@@ -376,7 +375,7 @@ def rewrite_tokens(df: DataFrame, rules: DataFrame, rule_file: RuleFile, pass_in
         removed, F.transform(F.filter(F.col("_tc"), removes), lambda r: r["rule_id"])
     ).when(changed_text, F.array(F.try_element_at(F.filter(F.col("_tc"), lambda r: ~removes(r)), F.lit(1))["rule_id"]))
     updates = F.transform(
-        F.filter(F.col("_tc"), lambda r: (r["target"] != F.lit(fn)) & r["vt"].isNotNull()),
+        F.filter(F.col("_tc"), lambda r: r["target"] != F.lit(fn)),
         lambda r: F.struct(
             (~r["uncond"]).alias("u"), F.col("_pos").alias("p"), r["o"].alias("o"),
             r["target"].alias("target"), r["cond"].alias("cond"), r["vt"].alias("vt"), r["rule_id"].alias("rule_id"),

@@ -68,10 +68,10 @@ TOKEN_RULE = st.tuples(st.sampled_from([None, "x", "y", "z"]), st.sampled_from([
 
 def token_model(cells, rules, has_value_source):
     """Footnote-token rules on exact keys: per token, removal beats replacement and
-    the first replacement in file order wins; every cell is joined again."""
+    the first replacement in file order wins; a blank token is a NULL one; every cell is joined again."""
     out = []
     for cell in cells:
-        tokens = [None] if cell is None else [t.strip() for t in cell.split(";") if t.strip() != ""]
+        tokens = [None] if cell is None else [] if cell == "" else [t.strip() or None for t in cell.split(";")]
         kept = []
         for tok in tokens:
             matches = [r for r in rules if r[0] == tok]

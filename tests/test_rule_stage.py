@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from statharmony.operators import fixpoint
 from statharmony.operators.fixpoint import run_stage
 from tests.rule_helpers import NO_SOURCE, long_df, rules_df
 
@@ -66,6 +67,12 @@ def test_token_driven_update(spark):
     assert out[0]["unit"] == "tonnes" and out[0]["footnotes"] == "conditional fn"
 
 
+def test_token_rule_with_a_blank_result_writes_null(spark):
+    _, out = run(spark, [{"footnotes": "no unit; kept", "unit": "kg", "notes": "n"}],
+                 {"clean_a.xlsx": [("footnotes", "no unit", None, "unit", "kg", " "), ("footnotes", "kept", "kept", "notes", "__ANY__", None)]})
+    assert (out[0]["unit"], out[0]["footnotes"], out[0]["notes"]) == (None, "kept", "n")
+
+
 def test_token_updates_concatenate_notes(spark):
     _, out = run(spark, [{"footnotes": "fn_note_01; fn_note_02", "notes": "existing note", "unit": "x"}],
                  {"clean_a.xlsx": [("footnotes", "fn_note_01", None, "notes", "__ANY__", "note_01"),
@@ -123,9 +130,9 @@ def test_pass_cap(spark):
 
 def test_footnote_only_change_stops_after_one_pass(spark):
     res, out = run(spark, [{"footnotes": "oil", "commodity": "olive: oil", "unit": "x"}],
-                   {"clean_a.xlsx": [("footnotes", "oil", "oil", "commodity", "olive", None),
-                                     ("footnotes", "oil", None, "commodity", "olive: oil", None)]})
-    assert out[0]["footnotes"] is None
+                   {"clean_a.xlsx": [("footnotes", "oil", "oil", "commodity", "olive", "olive"),
+                                     ("footnotes", "oil", None, "commodity", "olive: oil", "olive: oil")]})
+    assert out[0]["footnotes"] is None and out[0]["commodity"] == "olive: oil"
     assert res.passes == 1
 
 
@@ -143,3 +150,40 @@ def test_rules_on_numbers(spark):
     layer = run_stage(df, rules, "clean").layer
     assert dict(layer.dtypes)["value"] == "double"
     assert {(r.unit, r.value) for r in layer.collect()} == {("dozen", 12.0), ("kg", 0.1), ("t", 7.0)}
+
+
+def test_later_passes_read_only_what_still_changes(spark, monkeypatch):
+    steps = {"a": "b", "b": "c", "c": "d", "x": "x"}  # one step a pass; x is matched in each pass and never changes
+    units = ["a"] * 3 + ["b", "c", "d", "x", "x", "none"]
+    read = {}
+    apply = fixpoint.W.apply_rule_file
+
+    def counting(df, rules, rule_file, p, *args, **kw):
+        read[p] = sorted(r.unit for r in df.select("unit").collect())
+        return apply(df, rules, rule_file, p, *args, **kw)
+
+    monkeypatch.setattr(fixpoint.W, "apply_rule_file", counting)
+    res, out = run(spark, [{"unit": u} for u in units], {"clean_a.xlsx": [("polity", "none", NO_SOURCE, "continent", None, "other"), *[("unit", a, NO_SOURCE, "unit", a, b) for a, b in steps.items()]]})
+    assert sorted(r["unit"] for r in out) == ["d"] * 6 + ["none", "x", "x"]
+    assert read == {1: ["a", "b", "c", "d", "none", "x"], 2: ["b", "c", "d", "d", "none", "x"], 3: ["c", "d"], 4: ["d"]}
+
+    matched, changed = {}, []
+    for p in range(1, 5):
+        now = [steps.get(u, u) for u in units]
+        changed.append(sum(a != b for a, b in zip(units, now)))
+        if changed[-1]:
+            matched |= {(p, u): units.count(u) for u in set(units) & set(steps)}
+        units = now
+    assert {(r.loop, r.value_source_raw): r.affected_rows for r in res.audit.collect()} == matched
+    assert [r.changed_value_count for r in res.pass_log.collect()] == changed
+
+
+def test_settled_rows_compete_in_every_pass(spark):
+    rules = [("unit", "k", NO_SOURCE, "polity", "p", "q"), ("unit", "k", NO_SOURCE, "polity", "p", "p"),
+             *[("commodity", a, NO_SOURCE, "commodity", a, b) for a, b in ("ab", "bc")]]
+    res, out = run(spark, [{"unit": "k", "polity": "p"}, {"commodity": "a"}], {"clean_a.xlsx": rules})
+    assert res.passes == 3 and {r["polity"] for r in out} == {"q", None}
+    again, _ = run(spark, [{"unit": "k", "polity": "p"}] * 2 + [{"commodity": "a"}],
+                   {"clean_a.xlsx": [("unit", "k", NO_SOURCE, "polity", "p", "a"), ("unit", "k", NO_SOURCE, "polity", "p", "p"), *rules[2:]]})
+    events = {(r.loop, r.candidate_values, r.affected_rows) for r in again.overwrite_events.collect()}
+    assert events == {(p, "a; p", 2) for p in (1, 2, 3)}

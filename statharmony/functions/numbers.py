@@ -56,3 +56,21 @@ def split_unit_prefix(c) -> Column:
         F.when(use, number).otherwise(F.lit(1.0)).alias("prefix"),
         F.when(use, F.regexp_extract(c, UNIT_PREFIX_PATTERN, 2)).otherwise(c).alias("base_unit"),
     )
+
+
+#: Fractions are added up as whole numbers of this part of one.
+SMALLEST_PART = 2.0 ** 90
+#: Larger numbers, and those that are not finite, are added up as they come.
+LARGEST_EXACT = 1e27
+
+
+def exact_sum(column: str) -> Column:
+    """The sum of a double column, the same to the last bit in whatever order
+    and parts the rows are added. Whole numbers and fractions are added up as
+    decimals, which lose nothing; NULL is skipped, and no value gives NULL."""
+    value = F.col(column)
+    whole = F.rint(value)
+    wholes = F.try_sum(whole.try_cast("decimal(38,0)"))
+    parts = F.try_sum(((value - whole) * SMALLEST_PART).try_cast("decimal(38,0)"))
+    exact = F.when(F.max(F.abs(value)) < LARGEST_EXACT, wholes.cast("double") + parts.cast("double") / SMALLEST_PART)
+    return F.when(F.count(value) == 1, F.max(value)).otherwise(F.coalesce(exact, F.sum(value)))

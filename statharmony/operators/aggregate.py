@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statharmony.config import DEFAULT, Config
+from statharmony.functions.numbers import exact_sum
+
 
 def key_columns(df: DataFrame, value_column: str, exclude: tuple[str, ...] = ()) -> list[str]:
     return [c for c in df.columns if c != value_column and c not in exclude]
@@ -19,10 +20,10 @@ def key_columns(df: DataFrame, value_column: str, exclude: tuple[str, ...] = ())
 
 def sum_duplicates(df: DataFrame, value_column: str = "value", exclude: tuple[str, ...] = ()) -> DataFrame:
     """Merge rows equal in every column but ``value`` (NULL equal to NULL),
-    summing their values; column order is kept. ``exclude`` names columns that
+    summing their values exactly (see ``numbers.exact_sum``); column order is kept. ``exclude`` names columns that
     are dropped before grouping (such as a row number)."""
     keys = key_columns(df, value_column, exclude)
-    out = df.groupBy(*keys).agg(F.sum(value_column).alias(value_column))
+    out = df.groupBy(*keys).agg(exact_sum(value_column).alias(value_column))
     return out.select(*[c for c in df.columns if c not in exclude])
 
 

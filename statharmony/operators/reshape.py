@@ -1,8 +1,8 @@
 """From decoded sheet rows to the long table of observations.
 
-The fact table ``sheet_rows`` is touched by one shuffle only: repeated
-deliveries of a row are dropped on ``(file_path, sheet_name, sheet_row)``, after
-the blank-row filter and a projection to the id and year cells. The per-sheet
+The cells of the fact table ``sheet_rows`` are not shuffled: repeated deliveries
+of a row are found by its key ``(file_path, sheet_name, sheet_row)`` alone, and the
+few that go are then left out of the scan (see :func:`without_repeats`). The per-sheet
 layout is joined by sheet; Catalyst broadcasts it when its estimated size is
 under the broadcast threshold and falls back to a sort-merge join otherwise.
 Id cells are normalized once per sheet row, before the year columns are
@@ -11,14 +11,15 @@ exploded, so normalization cost does not grow with the number of years.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statharmony.config import DEFAULT, Config
 from statharmony.functions.text import clean_footnote, is_blank, normalize_text
 from statharmony.operators.headers import SHEET_ID_ROLES, with_layout
 from statharmony.operators.joins import bounded_broadcast
-from statharmony.session import cut_lineage
+from statharmony.session import cut_lineage, use_all_cores
+from statharmony.sources.tables import PLACE
 
 SHEET_KEY = ("file_path", "sheet_name")
 ROW_KEY = ("file_path", "sheet_name", "sheet_row")
@@ -50,6 +51,28 @@ def first_delivery(df: DataFrame, key: list[str], order: list[str] = ()) -> Data
     return picked.select(*[F.col(c) if c in key else F.col(f"_first.{c}").alias(c) for c in df.columns])
 
 
+# Repeated row keys, and deliveries to leave out, that are sent to every task at most
+# (about 100 MB); more of them meet the rows in a shuffle.
+MAX_BROADCAST_REPEATS = 2_000_000
+
+
+def without_repeats(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
+    """One of the ``rows`` for each ``key``, the first by ``order``, in the two steps
+    that a table with few repeats needs: row keys are counted as 64-bit
+    numbers, then only deliveries of repeated keys are put in order. Both steps
+    read the key columns alone. ``rows`` must have the column ``row_place`` of
+    ``sources.tables.with_places``, which is dropped; without it,
+    :func:`first_delivery` aggregates whole rows."""
+    if PLACE not in rows.columns:
+        return first_delivery(rows, key, order)
+    number = F.xxhash64(*key).alias("_key")
+    repeated = rows.select(number).groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_key")
+    delivered = rows.select(number, *key, *order, PLACE).join(bounded_broadcast(cut_lineage(repeated), MAX_BROADCAST_REPEATS), "_key")
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order, PLACE))
+    gone = cut_lineage(delivered.withColumn("_rank", rank).filter("_rank > 1").select(PLACE))
+    return use_all_cores(rows).join(bounded_broadcast(gone, MAX_BROADCAST_REPEATS), PLACE, "left_anti").drop(PLACE)
+
+
 def readable_sheets(sheets: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Sheets of discovered workbooks that decoded without error, one row per sheet."""
     readable = sheets.filter(F.col("read_error").isNull()).join(workbooks.select("file_path"), "file_path", "left_semi")
@@ -95,18 +118,19 @@ def nonblank_row(cfg: Config = DEFAULT) -> Column:
 
 
 def kept_rows(rows: DataFrame, layouts: DataFrame, cfg: Config = DEFAULT,
-              passthrough: tuple[str, ...] = ()) -> DataFrame:
+              passthrough: tuple[str, ...] = (), repeated: bool = True) -> DataFrame:
     """Non-blank rows of collision-free sheets, one per ``(file, sheet, row)``,
     projected to id cells, ``(year, value)`` pairs and ``passthrough`` layout
-    columns. Repeated deliveries are dropped here, after the projection, so the
-    one shuffle of the fact table moves only the cells that are used; the
-    earliest delivery of a row is kept."""
+    columns. If rows may be ``repeated``, the earliest delivery is kept."""
     keep = [*SHEET_KEY, "year_cols", "header_collision", "year_collision", *passthrough] + [
         f"pos_{r}" for r in SHEET_ID_ROLES
     ]
     arrival = ["received_at"] if "received_at" in rows.columns else []
+    place = [PLACE] if PLACE in rows.columns else []
+    if repeated:
+        rows = without_repeats(rows.select(*ROW_KEY, *arrival, "cells", *place), list(ROW_KEY), arrival)
     laid = (
-        join_layouts(rows.select(*ROW_KEY, *arrival, "cells"), layouts.select(*keep))
+        join_layouts(rows.select(*ROW_KEY, "cells"), layouts.select(*keep))
         .filter(~F.col("header_collision"))
         .filter(nonblank_row(cfg))
     )
@@ -115,15 +139,13 @@ def kept_rows(rows: DataFrame, layouts: DataFrame, cfg: Config = DEFAULT,
         F.col("year_cols"),
         lambda s: F.struct(s["year"].alias("year"), F.try_element_at(F.col("cells"), s["pos"]).alias("value")),
     )
-    projected = laid.select(
+    return laid.select(
         *ROW_KEY,
-        *arrival,
         *[v.alias(k) for k, v in ids.items()],
         years.alias("year_cells"),
         "year_collision",
         *passthrough,
     )
-    return first_delivery(projected, list(ROW_KEY), arrival).drop(*arrival)
 
 
 def unpivot_years(kept: DataFrame, keep_null: bool = True) -> DataFrame:

@@ -17,7 +17,7 @@ from statharmony.operators import headers as H
 from statharmony.operators import reshape as R
 from statharmony.plans import imports as I
 from statharmony.sources import corpus as C
-from statharmony.sources.tables import read_table
+from statharmony.sources.tables import PLACE, read_sheet_rows, read_table
 
 
 def _files(spark, d):
@@ -29,7 +29,11 @@ def _sheets(spark, d):
 
 
 def _rows(spark, d):
-    return read_table(spark, d, "sheet_rows")
+    return read_sheet_rows(spark, d)
+
+
+def _delivered_once(spark, d):
+    return R.without_repeats(_rows(spark, d).select(*R.ROW_KEY, "received_at", "cells", PLACE), list(R.ROW_KEY), ["received_at"]).drop("received_at")
 
 
 # Reference SQL (DuckDB, tables as views): the workbook files the import reads.
@@ -116,11 +120,9 @@ def read_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept sheet rows as (position, repaired header, verbatim cell) triples."""
     layouts = _discovered_layouts(spark, tables_dir).filter(~F.col("header_collision"))
     laid = (
-        R.join_layouts(_rows(spark, tables_dir).select(*R.ROW_KEY, "received_at", "cells"),
-                       layouts.select(*R.SHEET_KEY, "canonical", *[f"pos_{r}" for r in H.SHEET_ID_ROLES]))
+        R.join_layouts(_delivered_once(spark, tables_dir), layouts.select(*R.SHEET_KEY, "canonical", *[f"pos_{r}" for r in H.SHEET_ID_ROLES]))
         .filter(R.nonblank_row())
     )
-    laid = R.first_delivery(laid, list(R.ROW_KEY), ["received_at"])
     return laid.select(
         *R.ROW_KEY,
         F.posexplode("canonical").alias("pos0", "header"),
@@ -269,10 +271,6 @@ def merge_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     layouts = R.sheet_layouts(_readable(spark, tables_dir)).withColumn(
         "pos_remarks", F.array_position(F.col("canonical"), "remarks").cast("int")
     ).filter((F.col("pos_footnotes") > 0) & (F.col("pos_remarks") > 0))
-    rows = R.first_delivery(
-        R.join_layouts(_rows(spark, tables_dir).select(*R.ROW_KEY, "received_at", "cells"),
-                       layouts.select(*R.SHEET_KEY, "pos_footnotes", "pos_remarks")),
-        list(R.ROW_KEY), ["received_at"],
-    )
+    rows = R.join_layouts(_delivered_once(spark, tables_dir), layouts.select(*R.SHEET_KEY, "pos_footnotes", "pos_remarks"))
     merged = K.merge_tokens(R.cell_at(F.col("pos_footnotes")), R.cell_at(F.col("pos_remarks")))
     return rows.select(*R.ROW_KEY, merged.alias("merged"))

@@ -20,7 +20,7 @@ from statharmony.operators import quality as Q
 from statharmony.operators import reshape as R
 from statharmony.session import run_folder
 from statharmony.sources.corpus import discover_workbooks, file_metadata, provenance
-from statharmony.sources.tables import read_table
+from statharmony.sources.tables import read_sheet_rows, read_table
 
 RAW_COLUMNS = (*DEFAULT.canonical_columns, "sheet_row")
 
@@ -48,15 +48,18 @@ def usable_layouts(files: DataFrame, sheets: DataFrame, cfg: Config = DEFAULT) -
 
 
 def raw_layer(files: DataFrame, sheets: DataFrame, rows: DataFrame, cfg: Config = DEFAULT,
-              keep_verbatim: tuple[str, ...] = ()) -> DataFrame:
+              keep_verbatim: tuple[str, ...] = (), keep: tuple[str, ...] = (),
+              repeated: bool = True) -> DataFrame:
     """The raw long table: one row per kept sheet row and year cell that is not NULL.
 
     Id cells are normalized (footnotes cleaned) once per sheet row; unit, value
     and the cleaned year header are kept as text. ``keep_verbatim`` names id
-    columns whose cell text before normalization is kept as ``_verbatim_<name>``.
+    columns whose cell text before normalization is kept as ``_verbatim_<name>``,
+    ``keep`` columns of the sheet row itself, such as ``file_path``. ``repeated``
+    tells whether ``rows`` may hold a row twice.
     """
     passthrough = ("document", "yearbook", "file_commodity", "variable")
-    kept = R.kept_rows(rows, usable_layouts(files, sheets, cfg), cfg, passthrough)
+    kept = R.kept_rows(rows, usable_layouts(files, sheets, cfg), cfg, passthrough, repeated)
     normalized = kept.filter(~F.col("year_collision")).select(
         normalize_text(F.col("hemisphere")).alias("hemisphere"),
         normalize_text(F.col("continent")).alias("continent"),
@@ -71,10 +74,11 @@ def raw_layer(files: DataFrame, sheets: DataFrame, rows: DataFrame, cfg: Config
         "sheet_row",
         "year_cells",
         *[F.col(c).alias(f"_verbatim_{c}") for c in keep_verbatim],
+        *keep,
     )
     long = normalized.select("*", F.inline("year_cells")).drop("year_cells")
     long = R.drop_null_values(long, cfg.value_column, cfg.drop_null_values)
-    return long.select(*RAW_COLUMNS, *[f"_verbatim_{c}" for c in keep_verbatim])
+    return long.select(*RAW_COLUMNS, *[f"_verbatim_{c}" for c in keep_verbatim], *keep)
 
 
 def read_errors(files: DataFrame, sheets: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
@@ -154,7 +158,7 @@ def build_import(files: DataFrame, sheets: DataFrame, rows: DataFrame, cfg: Conf
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return tuple(read_table(spark, tables_dir, t) for t in ("workbook_files", "workbook_sheets", "sheet_rows"))
+    return read_table(spark, tables_dir, "workbook_files"), read_table(spark, tables_dir, "workbook_sheets"), read_sheet_rows(spark, tables_dir)
 
 
 def run_import(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -6,6 +6,9 @@ run folder under the session's checkpoint folder, and returns a DataFrame.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from statharmony.operators import aggregate as A
 from statharmony.operators import lists as L
 from statharmony.operators import ordering as O
 from statharmony.operators import reshape as R
+from statharmony.operators import units as U
+from statharmony.operators.fixpoint import fingerprint
 from statharmony.operators.headers import SHEET_ID_ROLES
 from statharmony.plans import imports as I
 from statharmony.plans import pipeline as P
@@ -22,7 +27,7 @@ from statharmony.session import cut_lineage, lasting_root, run_folder
 from statharmony.sources import checkpoints, sinks
 from statharmony.sources import files as fs
 from statharmony.sources.corpus import discover_workbooks
-from statharmony.sources.tables import read_table
+from statharmony.sources.tables import read_sheet_rows, read_table
 from statharmony.streaming import import_stream
 
 
@@ -163,7 +168,7 @@ def union_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns its sheets have, unioned back by column name."""
     files = read_table(spark, tables_dir, "workbook_files")
     sheets = read_table(spark, tables_dir, "workbook_sheets")
-    rows = read_table(spark, tables_dir, "sheet_rows")
+    rows = read_sheet_rows(spark, tables_dir)
     layouts = R.sheet_layouts(R.readable_sheets(sheets, discover_workbooks(files)))
     kept = R.kept_rows(rows, layouts)
     long = R.unpivot_years(kept)
@@ -187,30 +192,75 @@ def union_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Restarts and streaming.
 
-def _resume_location(spark: SparkSession, tables_dir: str) -> str:
+def _lasting_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """The folder in which a later run of ``job`` over the same tables finds its state."""
     tag = spark.range(1).select(F.sha2(F.lit(tables_dir.rstrip("/")), 256).alias("h")).first()["h"][:16]
-    return f"{lasting_root(spark).rstrip('/')}/resume-import/{tag}"
+    return f"{lasting_root(spark).rstrip('/')}/{job}/{tag}"
+
+
+def saved_import(spark: SparkSession, tables: tuple[DataFrame, DataFrame, DataFrame], location: str, current: DataFrame,
+                 cfg: Config = DEFAULT) -> tuple[str, DataFrame]:
+    """The raw layer of the corpus ``tables`` with its ``file_path``, and its saved
+    version. Only workbooks whose stamp in ``current`` is new are imported."""
+    def import_rows(paths: DataFrame) -> DataFrame:
+        return I.raw_layer(*[checkpoints.of_workbooks(t, paths) for t in tables], cfg=cfg, keep=("file_path",))
+
+    return checkpoints.update(spark, location, current, import_rows)
 
 
 def resume_import(spark: SparkSession, tables_dir: str, location: str | None = None,
                   cfg: Config = DEFAULT) -> DataFrame:
     """The raw layer, reused from the last committed save when the workbook
-    listing is unchanged, otherwise imported again and saved."""
-    location = location or _resume_location(spark, tables_dir)
-    files = read_table(spark, tables_dir, "workbook_files")
-    current = checkpoints.listing(files)
-    saved = checkpoints.load(spark, location, current)
-    if saved is not None:
-        return saved
-    raw = I.build_import(*I.corpus(spark, tables_dir), cfg=cfg).raw
-    return checkpoints.save(raw, current, location)
+    listing is unchanged; otherwise the changed workbooks are imported again and
+    replace their old rows."""
+    files, sheets, rows = I.corpus(spark, tables_dir)
+    current = checkpoints.stamps(discover_workbooks(files))
+    _, raw = saved_import(spark, (files, sheets, rows), location or _lasting_folder(spark, tables_dir, "resume-import"), current, cfg)
+    return raw.drop("file_path")
+
+
+AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
+
+
+def refresh(spark: SparkSession, tables: tuple[DataFrame, DataFrame, DataFrame], unit_rules: DataFrame, location: str,
+            cfg: Config = DEFAULT) -> DataFrame:
+    """The normalize layer of the corpus ``tables``, kept up to date under
+    ``location``. Workbooks without new deliveries are not read again; what they
+    contributed is saved, and unit rules are applied to it anew when they have
+    changed. Without any change the saved layer is returned as it is."""
+    files, sheets, rows = tables
+    listed = discover_workbooks(files).join(
+        rows.groupBy("file_path").agg(F.count(F.lit(1)).alias("delivered"), F.max("received_at").alias("latest")), "file_path", "left")
+    current = checkpoints.stamps(listed, (*checkpoints.LISTING_COLUMNS, "delivered", "latest"))
+    version, raw = saved_import(spark, tables, location, current, cfg)
+    rules = U.load_unit_rules(unit_rules, cfg)
+    note = f"{version} {rules.agg(fingerprint(rules.columns)).first()[0]}"
+    for text, folder in checkpoints.committed_folders(spark, location, "layer-")[:1]:
+        if text.split(" ", 1)[1] == note:
+            return spark.read.parquet(f"{folder}/rows")
+    layer = U.standardize(P.audited_layer(raw.drop("file_path"), cfg), rules, cfg, exclude=("sheet_row",)).layer
+    folder = f"{location.rstrip('/')}/layer-{uuid4().hex}"
+    layer.write.parquet(f"{folder}/rows")
+    checkpoints.commit(spark, folder, note)
+    return spark.read.parquet(f"{folder}/rows")
+
+
+def refresh_layer(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF, location: str | None = None) -> DataFrame:
+    """The normalize layer after two runs: one over what had been delivered before
+    ``as_of``, and one that reads again only the workbooks with later deliveries."""
+    files, sheets, rows = I.corpus(spark, tables_dir)
+    unit_rules = read_table(spark, tables_dir, "unit_rules")
+    location = location or run_folder(spark, "refresh-layer")
+    refresh(spark, (files, sheets, rows.filter(F.col("received_at") < F.lit(as_of))), unit_rules, location)
+    return refresh(spark, (files, sheets, rows), unit_rules, location)
 
 
 def stream_import(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                   cfg: Config = DEFAULT) -> DataFrame:
     """Run the import stream over the sheet rows until all available rows are
-    processed, and return the accumulated raw layer."""
-    out_dir = out_dir or run_folder(spark, "stream-import")
+    processed, and return the accumulated raw layer. A later run over the same
+    tables goes on where this one ended."""
+    out_dir = out_dir or _lasting_folder(spark, tables_dir, "stream-import")
     files = read_table(spark, tables_dir, "workbook_files")
     sheets = read_table(spark, tables_dir, "workbook_sheets")
     rows_path = f"{tables_dir.rstrip('/')}/sheet_rows.parquet"

@@ -46,3 +46,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     from it; survives the loss of an executor, unlike a local checkpoint."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def use_all_cores(df: DataFrame) -> DataFrame:
+    """``df`` dealt out to as many tasks as run at a time, if a scan of a few
+    small files gives it fewer. Larger tables are read in more parts and stay as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -1,57 +1,36 @@
 """Importing sheet rows as they arrive, with Structured Streaming.
 
-Sheet rows are read as a file stream; the sheet and file tables are static.
-Each micro-batch, in ``foreachBatch``:
+Sheet rows are read as a file stream; the sheet and file tables are static. The
+keys ``(file_path, sheet_name, sheet_row)`` of all rows so far are the stream's
+state, kept on disk and looked up by key, so a repeated delivery counts once and a
+batch costs no more than its own rows, however many came before. Late rows need no
+watermark, since no key is ever dropped.
 
-1. drops rows whose key ``(file_path, sheet_name, sheet_row)`` an earlier
-   batch already accepted (an anti-join against the accepted-keys table);
-   repeated deliveries inside the batch are reduced to the earliest by the
-   import plan itself;
-2. turns the new rows into raw-layer rows with the same plan as the batch
-   import, joined to the static layouts;
-3. writes the rows and the accepted keys to folders named by the batch id,
-   replacing them if the batch runs again.
-
-Step 3 makes every batch idempotent: after a stop, Spark re-runs the last
-uncommitted batch from its checkpoint with the same input, which rewrites the
-same folders, so no row is lost or doubled. Late rows need no watermark, since
-the accepted-keys table keeps every key ever seen.
+Each micro-batch becomes raw-layer rows by the plan of the batch import and goes
+to a folder named by the batch id, replacing it if the batch runs again: after a
+stop, Spark repeats the last unfinished batch with the same input and the state
+from before it, so no row is lost or doubled. The rows of a workbook may come in any
+order; the layer is the same.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from statharmony.config import DEFAULT, Config
 from statharmony.operators.reshape import ROW_KEY
 from statharmony.plans import imports as I
-from statharmony.sources import files
 
 BATCH = "batch_id"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _accepted_before(spark: SparkSession, keys_path: str, batch_id: int) -> DataFrame | None:
-    if not files.exists(spark, keys_path):
-        return None
-    return spark.read.parquet(keys_path).filter(F.col(BATCH) < batch_id).select(*ROW_KEY)
-
-
-def process_batch(batch: DataFrame, batch_id: int, workbook_files: DataFrame, workbook_sheets: DataFrame,
-                  table_path: str, keys_path: str, cfg: Config = DEFAULT) -> None:
-    """Append one micro-batch of sheet rows to the raw-layer table."""
-    spark = batch.sparkSession
-    new_rows = batch
-    seen = _accepted_before(spark, keys_path, batch_id)
-    if seen is not None:
-        new_rows = new_rows.join(seen, list(ROW_KEY), "left_anti")
-    new_rows = new_rows.persist()
-    try:
-        raw = I.raw_layer(workbook_files, workbook_sheets, new_rows, cfg)
-        raw.write.mode("overwrite").parquet(f"{table_path}/{BATCH}={batch_id}")
-        new_rows.select(*ROW_KEY).write.mode("overwrite").parquet(f"{keys_path}/{BATCH}={batch_id}")
-    finally:
-        new_rows.unpersist()
+def process_batch(new_rows: DataFrame, batch_id: int, workbook_files: DataFrame, workbook_sheets: DataFrame,
+                  table_path: str, cfg: Config = DEFAULT) -> None:
+    """Append one micro-batch of sheet rows, none of them repeated, to the raw-layer table."""
+    raw = I.raw_layer(workbook_files, workbook_sheets, new_rows, cfg, repeated=False)
+    raw.write.mode("overwrite").parquet(f"{table_path}/{BATCH}={batch_id}")
 
 
 def start(spark: SparkSession, rows_dir: str, workbook_files: DataFrame, workbook_sheets: DataFrame,
@@ -62,20 +41,24 @@ def start(spark: SparkSession, rows_dir: str, workbook_files: DataFrame, workboo
     and stops; run it again (same ``out_dir``) to pick up new files."""
     options = {"recursiveFileLookup": "true", **({"pathGlobFilter": file_glob} if file_glob else {})}
     schema = spark.read.options(**options).parquet(rows_dir).schema
-    table_path, keys_path = f"{out_dir}/raw", f"{out_dir}/accepted_keys"
     stream = (
         spark.readStream.schema(schema).options(**options)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(rows_dir)
+        .dropDuplicates(list(ROW_KEY))
     )
-    return (
-        stream.writeStream
-        .foreachBatch(lambda df, bid: process_batch(df, bid, workbook_files, workbook_sheets,
-                                                    table_path, keys_path, cfg))
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        return (
+            stream.writeStream
+            .foreachBatch(lambda df, bid: process_batch(df, bid, workbook_files, workbook_sheets, f"{out_dir}/raw", cfg))
+            .option("checkpointLocation", f"{out_dir}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def raw_table(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from statharmony.operators import quality as Q
 from statharmony.operators import series as S
 from statharmony.operators import units as U
 from statharmony.plans import imports as I
-from statharmony.session import run_folder
+from statharmony.session import run_folder, saved_table
 from statharmony.sources.tables import read_table
 
 IDENTITY = ["document", "variable", "sheet_row", "year"]
@@ -30,6 +30,11 @@ def _raw(spark, d, cfg: Config = DEFAULT) -> DataFrame:
     return I.load_raw(spark, d, cfg)
 
 
+def _saved_raw(spark, d) -> DataFrame:
+    """The raw layer written once, for jobs that read it several times."""
+    return saved_table(_raw(spark, d), "raw")
+
+
 def audited_layer(raw: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """The raw layer with value parsed to a double, as the stages read it."""
     return raw.withColumn(cfg.value_column, to_number(F.col(cfg.value_column)))
@@ -59,7 +64,7 @@ def check_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mandatory, year and duplicate findings per document."""
-    return Q.validate_long(_raw(spark, tables_dir))
+    return Q.validate_long(_saved_raw(spark, tables_dir))
 
 
 def audit_non_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,13 +79,13 @@ def audit_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All audit findings of the default check mapping, labelled by check."""
-    return Q.audit_table(_raw(spark, tables_dir))
+    return Q.audit_table(_saved_raw(spark, tables_dir))
 
 
 def invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows with audit findings; writes the report and the audited layer
     (value parsed) to a new run folder and returns the report."""
-    raw = _raw(spark, tables_dir)
+    raw = _saved_raw(spark, tables_dir)
     report = Q.invalid_rows(raw).select(*IDENTITY, "invalid_columns")
     out = run_folder(spark, "audit")
     report.write.mode("overwrite").parquet(f"{out}/invalid_rows")
@@ -90,7 +95,7 @@ def invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def findings_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document and check: finding rows and distinct raw rows involved."""
-    raw = _raw(spark, tables_dir)
+    raw = _saved_raw(spark, tables_dir)
     per_row = Q.check_mandatory(raw).select("document", F.lit("mandatory").alias("check"), *IDENTITY[1:]).unionByName(
         Q.audit_table(raw).select("document", "check", *IDENTITY[1:])
     )
@@ -125,7 +130,7 @@ def polity_year_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def canonical_sort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw layer in canonical order with positions from 1."""
-    raw = _raw(spark, tables_dir).drop("sheet_row")
+    raw = _saved_raw(spark, tables_dir).drop("sheet_row")
     return O.canonical_sort(raw)
 
 
@@ -243,7 +248,7 @@ def sum_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_group_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw rows that sum_duplicates merges, with their group sizes."""
-    raw = audited_layer(_raw(spark, tables_dir))
+    raw = audited_layer(_saved_raw(spark, tables_dir))
     out = A.duplicate_group_rows(raw, "value", exclude=("sheet_row",))
     return out.select(*IDENTITY, "value", "group_size")
 

@@ -23,7 +23,7 @@ from statharmony.operators.fixpoint import fingerprint
 from statharmony.operators.headers import SHEET_ID_ROLES
 from statharmony.plans import imports as I
 from statharmony.plans import pipeline as P
-from statharmony.session import cut_lineage, lasting_root, run_folder
+from statharmony.session import lasting_root, run_folder, saved_table
 from statharmony.sources import checkpoints, sinks
 from statharmony.sources import files as fs
 from statharmony.sources.corpus import discover_workbooks
@@ -126,7 +126,7 @@ def export_value_lists(spark: SparkSession, tables_dir: str, cfg: Config = DEFAU
 def export_layers(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Write the raw layer (standing in for harmonize) as tab-separated text
     and return its rows in the written order with positions."""
-    raw = I.load_raw(spark, tables_dir, cfg)
+    raw = saved_table(I.load_raw(spark, tables_dir, cfg), "raw")
     layer = raw.select(*[c for c in cfg.canonical_columns if c in raw.columns])
     out_dir = run_folder(spark, "export")
     sinks.export_layers({"harmonize": layer}, ["harmonize"], out_dir, columns=cfg.canonical_columns, cfg=cfg)
@@ -134,8 +134,7 @@ def export_layers(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -
 
 
 def _stand_in_layers(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    # Materialized once: every stand-in layer reads it.
-    raw = cut_lineage(I.load_raw(spark, tables_dir))
+    raw = saved_table(I.load_raw(spark, tables_dir), "raw")
     later = raw.withColumn("polity", normalize_text(F.col("polity")))
     return {"raw": raw, "clean": later, "normalize": later, "harmonize": later}
 
@@ -149,12 +148,12 @@ def identical_layers(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT
 
 def tables_equal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Multiset equality of the raw layer with itself, with polity normalized,
-    and with its columns permuted."""
-    raw = cut_lineage(I.load_raw(spark, tables_dir))
+    and with its rows and columns in another order."""
+    raw = saved_table(I.load_raw(spark, tables_dir), "raw")
     pairs = {
         "raw_vs_raw": raw,
         "raw_vs_polity_normalized": raw.withColumn("polity", normalize_text(F.col("polity"))),
-        "raw_vs_reordered": raw.select(*reversed(raw.columns)),
+        "raw_vs_reordered": raw.select(*reversed(raw.columns)).repartition(7, "year", "value"),
     }
     parts = [A.tables_equal(raw, other).select(F.lit(name).alias("pair"), "equal") for name, other in pairs.items()]
     out = parts[0]
@@ -172,16 +171,14 @@ def union_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     layouts = R.sheet_layouts(R.readable_sheets(sheets, discover_workbooks(files)))
     kept = R.kept_rows(rows, layouts)
     long = R.unpivot_years(kept)
-    present = F.array(*[F.when(F.col(f"pos_{r}") > 0, F.lit(r)) for r in SHEET_ID_ROLES])
-    signatures = layouts.select(F.array_compact(present).alias("_has"), *R.SHEET_KEY)
-    # Materialized once: each layout kind below reads it.
-    tagged = cut_lineage(long.join(signatures, list(R.SHEET_KEY)))
-    kinds = [r["_has"] for r in tagged.select("_has").distinct().collect()]
+    layout = F.concat_ws("-", *[F.when(F.col(f"pos_{r}") > 0, F.lit(r)) for r in SHEET_ID_ROLES], F.lit("sheet"))
+    tagged = R.join_layouts(long, layouts.select(*R.SHEET_KEY, layout.alias("layout")))
+    # One folder for each layout: a part reads its own rows only.
+    tagged = saved_table(tagged, "by-layout", partitioned_by="layout")
     parts = []
-    for has in kinds:
-        cols = ["file_path", "sheet_name", "sheet_row", *has, "year", "value"]
-        parts.append(tagged.filter(F.col("_has") == F.array(*[F.lit(h) for h in has]).cast("array<string>"))
-                     .select(*cols))
+    for row in tagged.select("layout").distinct().collect():
+        has = row["layout"].split("-")[:-1]
+        parts.append(tagged.filter(F.col("layout") == row["layout"]).select("file_path", "sheet_name", "sheet_row", *has, "year", "value"))
     if not parts:
         return long
     out = R.union_by_name(parts)

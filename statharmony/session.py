@@ -48,6 +48,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved_table(df: DataFrame, name: str, partitioned_by: str | None = None) -> DataFrame:
+    """``df`` written once as Parquet in a new run folder, for plans that read it several times."""
+    path = run_folder(df.sparkSession, name)
+    writer = df.write.partitionBy(partitioned_by) if partitioned_by else df.write
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def use_all_cores(df: DataFrame) -> DataFrame:
     """``df`` dealt out to as many tasks as run at a time, if a scan of a few
     small files gives it fewer. Larger tables are read in more parts and stay as they are."""

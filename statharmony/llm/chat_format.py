@@ -2,8 +2,9 @@
 
 A turn is written as ``[INST] role [/INST]text</s>``. Control strings inside roles
 and texts are escaped, so only real turns have turn marks. A deterministic parser
-reads every rendered turn back; a turn that differs from its source is escaped,
-too, and then reads back the same. The loss mask covers the texts of the assistant.
+reads every rendered turn back, and a turn that differs from its source is escaped.
+The turn that is really written is then read back once more: the job stops
+rather than write one that differs. The loss mask covers the texts of the assistant.
 """
 
 from __future__ import annotations
@@ -59,11 +60,14 @@ def format_chats(turns: DataFrame) -> DataFrame:
                         F.coalesce("text", F.lit("")).alias("text"))
     plain = F.concat(header(F.col("role")), F.col("text"), F.lit(END))
     marked = F.col("role").rlike(CONTROL) | F.col("text").rlike(CONTROL)
-    same = ~marked & (parse(plain) == F.array(F.struct("role", "text")))
+    source = F.array(F.struct("role", "text"))
+    same = ~marked & (parse(plain) == source)
     rows = (rows.withColumn("same", same)
             .withColumn("head", header(F.when(F.col("same"), F.col("role")).otherwise(escape(F.col("role")))))
             .withColumn("body", F.when(F.col("same"), F.col("text")).otherwise(escape(F.col("text"))))
-            .withColumn("written", F.concat("head", "body", F.lit(END))))
+            .withColumn("written", F.concat("head", "body", F.lit(END)))
+            .withColumn("written", F.when(parse(F.col("written")) == source, F.col("written")).otherwise(
+                F.raise_error(F.lit("a formatted turn does not read back as its source")))))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     before = F.coalesce(F.sum(F.char_length("written")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     span = F.when(F.col("role") == TRAINED_ROLE,

@@ -27,7 +27,7 @@ TO_WORDS = bytes(b if b > 0x7F or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else b
 WORD = re.compile("[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: Characters of text in one index, and bytes of items that are sent to the tasks at a time.
 INDEX_CHARS = 8 << 20
-ITEMS_AT_ONCE = 16 << 20
+ITEMS_AT_ONCE = 2 << 20
 
 SPANS = T.ArrayType(T.StructType([T.StructField("first_word", T.IntegerType()), T.StructField("n_words", T.IntegerType())]))
 FIELDS = [T.StructField("n_words", T.LongType()), T.StructField("spans", SPANS),

@@ -33,16 +33,6 @@ class Config:
     canonical_columns: tuple[str, ...] = CANONICAL_COLUMNS
     # Columns that must hold text on import.
     required_columns: tuple[str, ...] = ("continent", "polity", "unit", "footnotes")
-    # Id columns read from sheets (commodity and variable are replaced on import).
-    id_columns: tuple[str, ...] = (
-        "continent",
-        "polity",
-        "unit",
-        "footnotes",
-        "commodity",
-        "variable",
-        "hemisphere",
-    )
     # Columns the post-import audit requires to be non-blank.
     audited_non_empty: tuple[str, ...] = (
         "continent",

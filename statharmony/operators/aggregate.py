@@ -48,21 +48,9 @@ def duplicate_group_rows(df: DataFrame, value_column: str = "value",
     return null_safe_join(df, sizes, keys)
 
 
-def changed_cells(before: DataFrame, after: DataFrame, identity: list[str], columns: list[str]) -> DataFrame:
-    """Per column, rows whose value differs between two versions of the same
-    rows (NULL and a value differ; NULL equals NULL), matched by identity."""
-    b = before.select(*identity, *[F.col(c).alias(f"_b_{c}") for c in columns])
-    joined = null_safe_join(after.select(*identity, *columns), b, identity)
-    aggs = [F.count_if(~F.col(c).eqNullSafe(F.col(f"_b_{c}"))).alias(c) for c in columns]
-    counts = joined.agg(*aggs)
-    stack = ", ".join(f"'{c}', `{c}`" for c in columns)
-    return counts.selectExpr(f"stack({len(columns)}, {stack}) as (column, changed)").select(
-        "column", F.col("changed").cast("long")
-    )
-
-
 def changed_cells_aligned(df: DataFrame, pairs: dict[str, tuple[Column, Column]]) -> DataFrame:
-    """changed_cells for versions held side by side in one row (no join)."""
+    """Rows in which each cell differs between two versions held side by side
+    (NULL and a value differ; NULL equals NULL)."""
     counts = df.agg(*[F.count_if(~a.eqNullSafe(b)).alias(k) for k, (a, b) in pairs.items()])
     stack = ", ".join(f"'{c}', `{c}`" for c in pairs)
     return counts.selectExpr(f"stack({len(pairs)}, {stack}) as (column, changed)").select(

@@ -47,3 +47,9 @@ def stop_unless_ready(summary: DataFrame, stages: tuple[str, ...] = ("clean", "s
     bad = [r.rule_file for r in summary.filter(F.col("stage").isin(*stages) & ~F.col("ready")).orderBy("rule_file").collect()]
     if bad:
         raise ValueError(f"rule files with faulty rules: {', '.join(bad)}")
+
+
+def require_ready_rules(rewrite_rules: DataFrame, unit_rules: DataFrame, stages: tuple[str, ...], cfg: Config = DEFAULT) -> None:
+    """With ``cfg.stop_on_faulty_rules``, an error before ``stages`` change any row if one of their rule files is not ready."""
+    if cfg.stop_on_faulty_rules:
+        stop_unless_ready(preflight(rewrite_rules, unit_rules, rule_faults(rewrite_rules, unit_rules, cfg), cfg), stages)

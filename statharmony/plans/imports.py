@@ -30,6 +30,7 @@ class ImportResult:
     raw: DataFrame
     findings: DataFrame
     read_errors: DataFrame
+    rejected: DataFrame
 
 
 def usable_layouts(files: DataFrame, sheets: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
@@ -154,7 +155,8 @@ def rejected_input(files: DataFrame, sheets: DataFrame, rows: DataFrame, cfg: Co
 def build_import(files: DataFrame, sheets: DataFrame, rows: DataFrame, cfg: Config = DEFAULT) -> ImportResult:
     """The import job as lazy DataFrames."""
     raw = raw_layer(files, sheets, rows, cfg)
-    return ImportResult(raw=raw, findings=Q.validate_long(raw, cfg), read_errors=read_errors(files, sheets, cfg))
+    return ImportResult(raw=raw, findings=Q.validate_long(raw, cfg), read_errors=read_errors(files, sheets, cfg),
+                        rejected=rejected_input(files, sheets, rows, cfg))
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -163,8 +165,8 @@ def corpus(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame,
 
 def run_import(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                cfg: Config = DEFAULT) -> ImportResult:
-    """Run the import and write ``raw``, ``findings`` and ``read_errors`` under
-    ``out_dir`` (a new run folder by default); returns the written tables."""
+    """Run the import and write ``raw``, ``findings``, ``read_errors`` and
+    ``rejected_input`` under ``out_dir`` (a new run folder by default); returns the written tables."""
     out_dir = out_dir or run_folder(spark, "import")
     files, sheets, rows = corpus(spark, tables_dir)
     raw_layer(files, sheets, rows, cfg).write.mode("overwrite").parquet(f"{out_dir}/raw")
@@ -172,10 +174,12 @@ def run_import(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     # Findings read the written raw layer instead of recomputing it from the corpus.
     Q.validate_long(raw, cfg).write.mode("overwrite").parquet(f"{out_dir}/findings")
     read_errors(files, sheets, cfg).write.mode("overwrite").parquet(f"{out_dir}/read_errors")
+    rejected_input(files, sheets, rows, cfg).write.mode("overwrite").parquet(f"{out_dir}/rejected_input")
     return ImportResult(
         raw=raw,
         findings=spark.read.parquet(f"{out_dir}/findings"),
         read_errors=spark.read.parquet(f"{out_dir}/read_errors"),
+        rejected=spark.read.parquet(f"{out_dir}/rejected_input"),
     )
 
 

@@ -68,6 +68,7 @@ def build_layers(raw: DataFrame, rewrite_rules: DataFrame, unit_rules: DataFrame
     """The clean, normalize and harmonize layers of a raw layer, each written
     under ``out_dir``. The raw layer's row number is kept through the clean
     stage and dropped when duplicates are summed."""
+    PF.require_ready_rules(rewrite_rules, unit_rules, ("clean", "standardize", "harmonize"), cfg)
     clean_rules = W.load_rewrite_rules(rewrite_rules, "clean")
     harmonize_rules = W.load_rewrite_rules(rewrite_rules, "harmonize")
     loaded_units = U.load_unit_rules(unit_rules, cfg)
@@ -225,6 +226,7 @@ def layers_from_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def clean_layer(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> FP.StageResult:
     """The clean stage over the imported raw layer."""
+    PF.require_ready_rules(*_inputs(spark, tables_dir), ("clean",), cfg)
     out_dir = run_folder(spark, "clean")
     raw = I.run_import(spark, tables_dir, f"{out_dir}/import", cfg).raw
     rules = W.load_rewrite_rules(read_table(spark, tables_dir, "rewrite_rules"), "clean")
@@ -241,9 +243,7 @@ def full_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None, e
     if out_dir and not overwrite and files.exists(spark, out_dir):
         raise FileExistsError(f"refusing to overwrite {out_dir}; pass overwrite=True")
     out_dir = out_dir or run_folder(spark, "run")
-    if cfg.stop_on_faulty_rules:
-        tables = _inputs(spark, tables_dir)
-        PF.stop_unless_ready(PF.preflight(*tables, PF.rule_faults(*tables, cfg), cfg))
+    PF.require_ready_rules(*_inputs(spark, tables_dir), ("clean", "standardize", "harmonize"), cfg)
     layers = layers_from_tables(spark, tables_dir, out_dir, cfg)
     outputs: list[tuple[str, str]] = []
     written = sinks.export_layers(layers.as_dict(), list(export), f"{out_dir}/export", overwrite,

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from statharmony.functions.numbers import exact_sum
 from statharmony.operators import reshape
-from statharmony.plans import imports, layer_jobs, stage_jobs
+from statharmony.plans import imports, layer_jobs, pipeline, stage_jobs
 from statharmony.sources import checkpoints
 from statharmony.sources.tables import read_sheet_rows, with_places
 from statharmony.streaming import import_stream
+from tests.rule_helpers import rules_df
 
 DAY = datetime(2026, 1, 1)
 HEADERS = ["continent", "polity", "unit", "footnotes", "1950", "1951"]
@@ -133,3 +134,24 @@ def test_stream_keeps_the_keys_of_earlier_batches(spark, tmp_path, monkeypatch):
         import_stream.start(spark, feed, files, sheets, out).awaitTermination()
     assert [n for n in batches if n] == [10, 1, 9]
     assert sorted_rows(import_stream.raw_table(spark, out)) == sorted_rows(imports.raw_layer(files, sheets, delivered))
+
+
+def test_import_writes_what_it_leaves_out(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path / "c", {1: 5}, [(1, 2, ("1", "2"), 0)])
+    files = spark.read.parquet(f"{folder}/workbook_files.parquet")
+    files.unionByName(files.withColumns({"file_path": F.lit("/books/plain.xlsx"), "file_name": F.lit("plain.xlsx")})).write.parquet(f"{tmp_path}/d/workbook_files.parquet")
+    for name in ("workbook_sheets", "sheet_rows"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{tmp_path}/d/{name}.parquet")
+    imports.run_import(spark, f"{tmp_path}/d", f"{tmp_path}/out")
+    assert {tuple(r) for r in spark.read.parquet(f"{tmp_path}/out/rejected_input").collect()} == {
+        ("/books/plain.xlsx", None, "no_yearbook", 0), ("/books/plain.xlsx", None, "no_sheets", 0)}
+
+
+def test_stages_stop_before_faulty_rules(spark, tmp_path):
+    rules = rules_df(spark, {"clean_a.xlsx": [(None, "x", None, "unit", None, "y")]}, "clean")
+    units = spark.createDataFrame([(1, "u.xlsx", "rules", 2, "all commodity", "kg", "tonne", 0.001, 0.0)],
+                                  "rule_id long, rule_file string, sheet_name string, rule_row int, commodity_key string, unit_source string, "
+                                  "unit_target string, unit_factor double, unit_offset double")
+    with pytest.raises(ValueError, match="clean_a.xlsx"):
+        pipeline.build_layers(None, rules, units, str(tmp_path / "out"), pipeline.DEFAULT.with_(stop_on_faulty_rules=True))
+    assert not (tmp_path / "out").exists()

@@ -18,7 +18,8 @@ from statharmony.functions.text import clean_footnote, is_ascii, normalize_text
 from statharmony.operators import headers as H
 from statharmony.operators import quality as Q
 from statharmony.operators import reshape as R
-from statharmony.session import run_folder
+from statharmony.operators.joins import bounded_broadcast
+from statharmony.session import cut_lineage, run_folder
 from statharmony.sources.corpus import discover_workbooks, file_metadata, provenance
 from statharmony.sources.tables import read_sheet_rows, read_table
 
@@ -145,7 +146,10 @@ def rejected_input(files: DataFrame, sheets: DataFrame, rows: DataFrame, cfg: Co
     found = (of_file(books.filter(F.col("yearbook").isNull()), "no_yearbook")
              .unionByName(of_file(books.join(listed, "file_path", "left_anti"), "no_sheets"))
              .unionByName(laid.select("file_path", "sheet_name", reason.alias("reason")).filter(F.col("reason").isNotNull())))
-    by_sheet = rows.select(*R.ROW_KEY).distinct().groupBy("file_path", "sheet_name").agg(F.count(F.lit(1)).alias("n"))
+    # only the rows of files with a finding are counted
+    found = cut_lineage(found)
+    rows = rows.select(*R.ROW_KEY).join(bounded_broadcast(found.select("file_path").distinct(), R.MAX_BROADCAST_SHEETS), "file_path", "left_semi")
+    by_sheet = rows.distinct().groupBy("file_path", "sheet_name").agg(F.count(F.lit(1)).alias("n"))
     counts = by_sheet.unionByName(by_sheet.groupBy("file_path").agg(F.sum("n").alias("n")).withColumn("sheet_name", F.lit(None).cast("string")))
     joined = found.alias("f").join(counts.alias("c"), (F.col("f.file_path") == F.col("c.file_path"))
                                    & F.col("f.sheet_name").eqNullSafe(F.col("c.sheet_name")), "left")

@@ -153,7 +153,7 @@ def tables_equal(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = {
         "raw_vs_raw": raw,
         "raw_vs_polity_normalized": raw.withColumn("polity", normalize_text(F.col("polity"))),
-        "raw_vs_reordered": raw.select(*reversed(raw.columns)).repartition(7, "year", "value"),
+        "raw_vs_reordered": raw.select(*reversed(raw.columns)).sortWithinPartitions(F.desc("sheet_row")),
     }
     parts = [A.tables_equal(raw, other).select(F.lit(name).alias("pair"), "equal") for name, other in pairs.items()]
     out = parts[0]

@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from statharmony.functions.numbers import exact_sum
 
@@ -62,13 +63,20 @@ def tables_equal(left: DataFrame, right: DataFrame, ignore: tuple[str, ...] = ("
     """One row: whether both tables have the same column names and, after
     dropping ``ignore``, the same rows with the same multiplicities.
 
-    Multiplicities are compared by counting each distinct row on both sides in
-    one aggregation; no rows reach the driver.
+    Each table is read once and reduced to its number of rows and two order-free
+    sums of 64-bit row hashes, so no rows are shuffled.
     """
     spark = left.sparkSession
     if sorted(left.columns) != sorted(right.columns):
         return spark.createDataFrame([(False,)], "equal boolean")
     cols = sorted(c for c in left.columns if c not in ignore)
-    tagged = left.select(*cols, F.lit(1).alias("_side")).unionByName(right.select(*cols, F.lit(-1).alias("_side")))
-    diff = tagged.groupBy(*cols).agg(F.sum("_side").alias("_d")).filter(F.col("_d") != 0)
-    return diff.agg((F.count(F.lit(1)) == 0).alias("equal"))
+    types = {c: left.schema[c].dataType for c in cols}
+
+    def mark(df: DataFrame) -> DataFrame:
+        # adding 0.0 makes -0.0 and 0.0 one value
+        same = df.select(*[(F.col(c).cast(t) + F.lit(0.0) if isinstance(t, FractionalType) else F.col(c).cast(t)).alias(c) for c, t in types.items()])
+        hashed = [F.xxhash64(F.lit(seed), *[x for c in cols for x in (F.col(c).isNull(), F.col(c))]).cast("decimal(38,0)") for seed in (1, 2)]
+        return same.agg(F.struct(F.count(F.lit(1)), *[F.coalesce(F.sum(h), F.lit(0).cast("decimal(38,0)")) for h in hashed]).alias("mark"))
+
+    marks = mark(left).union(mark(right))
+    return marks.agg((F.min("mark") == F.max("mark")).alias("equal"))

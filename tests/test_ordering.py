@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from statharmony.operators import ordering
+from statharmony.operators import aggregate, ordering
 from statharmony.sources import sinks
 
 
@@ -31,3 +31,14 @@ def test_exported_numbers_are_sorted_as_numbers_and_plain(spark, tmp_path):
     lines = [r.value for r in spark.read.text(path).coalesce(1).collect() if not r.value.startswith("polity")]
     assert lines == [f"a\t{numbers[v]}" for v in sorted(numbers)]
     assert sorted(r.value for r in sinks.read_layer_export(spark, path, layer.schema).collect()) == sorted(numbers)
+
+
+def test_tables_are_equal_as_multisets(spark):
+    table = lambda rows: spark.createDataFrame(rows, "a string, v double, year string")
+    first = table([("x", 0.0, "1"), ("x", 0.0, "2"), (None, None, "1"), ("", 1.5, "1")])
+    equal = lambda other: aggregate.tables_equal(first, other).first()["equal"]
+    assert equal(table([("", 1.5, "9"), (None, None, None), ("x", -0.0, "1"), ("x", 0.0, "1")]).select("year", "v", "a"))
+    assert not equal(table([("", 1.5, "1"), (None, None, "1"), ("x", 0.0, "1")]))
+    assert not equal(table([("x", 0.0, "1"), ("x", 0.0, "2"), ("", None, "1"), (None, 1.5, "1")]))
+    assert not equal(first.withColumnRenamed("a", "b"))
+    assert aggregate.tables_equal(first.limit(0), first.limit(0)).first()["equal"] and not equal(first.limit(0))

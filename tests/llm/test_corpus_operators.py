@@ -208,6 +208,25 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[k].n_links == 0 and got[k].component_id == k for k in range(900, 905))
 
 
+def test_vector_links_across_buckets_and_pieces(spark):
+    rng = np.random.default_rng(5)
+    base = rng.standard_normal((500, 32))
+    near = base[:200] + rng.uniform(0.05, 0.35, (200, 1)) * rng.standard_normal((200, 32))
+    crowd = base[0] + 0.05 * rng.standard_normal((150, 32))
+    vectors = np.concatenate([base, near, crowd, base[[1] * 300], 2 * base[:20]])
+    table = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r for r in vector_links.add_links(table, 0.93, bucket=16, piece=64).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93 - 1e-12).sum(axis=1) - 1
+    found = np.array([got[k].n_links for k in range(len(vectors))])
+    assert len(got) == len(vectors) and (found <= links).all() and found.sum() >= 0.99 * links.sum()
+    assert got[870].component_id == 1 and got[870].n_links >= 300
+
+
+def test_vector_links_of_an_empty_table(spark):
+    assert vector_links.add_links(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"), 0.93).isEmpty()
+
+
 def test_page_text_keeps_the_article(spark):
     page = "<nav>menu</nav><div class='x/y'>Site slogan</div><div><h1>T{0} &amp; more</h1><p>One{0}<br>two<p>Three <b>b{0}</b></div><footer>f</footer>"
     rows = [(k, "http://h.example/a", page.format(k)) for k in range(10)] + [(98, None, None), (99, "http://h.example/b", "")]

@@ -80,3 +80,17 @@ def tables_equal(left: DataFrame, right: DataFrame, ignore: tuple[str, ...] = ("
 
     marks = mark(left).union(mark(right))
     return marks.agg((F.min("mark") == F.max("mark")).alias("equal"))
+
+
+def layer_differences(before: DataFrame, after: DataFrame, keys: list[str], value_column: str = "value") -> DataFrame:
+    """Groups of ``keys`` (NULL equal to NULL) whose rows or total differ between two
+    versions of a layer, with both of each. A total is NULL without a value."""
+    def side(df: DataFrame, name: str) -> DataFrame:
+        value = {s: F.col(value_column) if s == name else F.lit(None).cast("double") for s in ("before", "after")}
+        named = [F.col(k) if k in df.columns else F.lit(None).cast("string").alias(k) for k in keys]
+        return df.select(*named, F.lit(name).alias("_side"), *[v.alias(f"_{s}") for s, v in value.items()])
+
+    both = side(before, "before").unionByName(side(after, "after")).groupBy(*keys)
+    sides = both.agg(*[F.count_if(F.col("_side") == s).alias(f"rows_{s}") for s in ("before", "after")],
+                     *[exact_sum(f"_{s}").alias(f"total_{s}") for s in ("before", "after")])
+    return sides.filter((F.col("rows_before") != F.col("rows_after")) | ~F.col("total_before").eqNullSafe(F.col("total_after")))

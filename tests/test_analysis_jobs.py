@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from statharmony.operators import series, vocabulary
+from statharmony.operators import aggregate, repeats, series, vocabulary
 from statharmony.plans import analysis_jobs, layer_jobs
 
 SERIES = "polity string, commodity string, variable string, unit string"
@@ -65,3 +66,42 @@ def test_unknown_texts_with_the_nearest_known_one(spark):
     assert {tuple(r) for r in got.collect()} == {
         ("polity", "norvanja", 2, 2, "norvana", 1), ("polity", "ignored", 1, 1, "norvana", 6), ("commodity", "wheat", 2, 1, None, None),
         ("unit", "kgs", 1, 1, "kg", 1), ("footnotes", "guess", 2, 2, "estimate", 8)}
+
+
+def best_partners(tables):
+    """Brute force: every table with the first of the others that share most figures."""
+    found = set()
+    for name, figures in tables.items():
+        shared = max((len(figures & other), [-ord(c) for c in "".join(n)], n) for n, other in tables.items() if n != name)
+        if shared[0]:
+            found.add((*name, *shared[2], len(figures), shared[0], shared[0] / len(figures)))
+    return found
+
+
+def test_tables_with_most_shared_figures(spark):
+    rng = random.Random(3)
+    figures = [(f"p{k % 7}", str(1950 + k % 5), float(k + 1)) for k in range(300)]
+    tables = {(f"f{k % 9}", f"s{k:02}"): set(rng.sample(figures[: 60 if k % 2 else 300], rng.choice([1, 3, 20, 40]))) for k in range(40)}
+    first = tables["f0", "s00"]
+    tables |= {("f0", "s90"): first, ("f8", "s91"): first, ("a0", "s92"): first | set(figures[:9]), ("z0", "s93"): {("alone", "1950", 7.0)}}
+    rows = [(*name, *figure) for name, held in tables.items() for figure in held]
+    odd = [("z0", "s93", None, "1950", 1.0), ("z0", "s93", " ", "1950", 2.0), ("z0", "s93", "p1", "1951", 0.0), ("z0", "s93", "p1", "1951", None)]
+    cells = spark.createDataFrame(rows + rows[:50] + odd, "file_path string, sheet_name string, polity string, year string, value double")
+    for common in (1, 4, 100):  # all figures common, some, none
+        assert {tuple(r) for r in repeats.repeated_tables(cells, common).collect()} == best_partners(tables)
+    assert repeats.repeated_tables(cells.limit(0)).isEmpty()
+
+
+def test_rows_and_totals_that_differ(spark):
+    schema = "polity string, unit string, value double"
+    old = spark.createDataFrame([("a", "t", 0.1), ("a", "t", 0.2), ("a", "t", 0.3), ("b", None, 5.0), ("c", "t", None), ("d", "t", 1.0)], schema)
+    new = spark.createDataFrame([("a", "t", 0.3), ("a", "t", 0.2), ("a", "t", 0.1), ("b", None, 6.0), ("c", "t", None), ("e", "t", 1.0)], schema)
+    got = {tuple(r) for r in aggregate.layer_differences(old, new, ["polity", "unit", "notes"]).collect()}
+    assert got == {("b", None, None, 1, 1, 5.0, 6.0), ("d", "t", None, 1, 0, 1.0, None), ("e", "t", None, 0, 1, None, 1.0)}
+
+
+def test_preview_moves_rows_but_loses_none(spark, small):
+    changed = analysis_jobs.preview_rules(spark, small)
+    sums = changed.agg(F.sum("rows_before"), F.sum("rows_after")).first()
+    assert sums[0] == sums[1] and sums[0] > 0
+    assert analysis_jobs.preview_rules(spark, small, "harmonize_none.xlsx").isEmpty()

@@ -11,6 +11,7 @@ the registered defaults pick them from the rule table itself: the first
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,10 @@ from statharmony.operators import rewrite as W
 from statharmony.operators import rule_matches as M
 from statharmony.operators import rule_checks as RC
 from statharmony.operators.joins import bounded_broadcast
+from statharmony.operators.packed import CELL_COLUMNS, CELLS, figures, is_packed, unrolled
 from statharmony.plans import imports as I
 from statharmony.session import cut_lineage, run_folder
-from statharmony.sources.tables import read_table
+from statharmony.sources.tables import PLACE, read_table, with_places
 
 STAGES = ("clean", "harmonize")
 IDENTITY = ("document", "variable", "sheet_row", "year")
@@ -182,9 +184,21 @@ def _pick_file(plan: list[W.RuleFile], rule_file: str | None, want=None) -> W.Ru
     raise ValueError(f"no rule file matches {rule_file or 'the request'}")
 
 
-def _rows_with_ids(raw: DataFrame) -> DataFrame:
-    """Rows with a unit weight and a row id built from the layer's identity."""
-    return raw.withColumns({"_n": F.lit(1).cast("long"), "_sid": F.struct(*IDENTITY)})
+def _rule_rows(spark: SparkSession, tables_dir: str, rules: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """The raw layer as rules meet it: packed, so that they are looked up once for all years of
+    a table row, but long if they name a year or a value. With a row id ``_sid`` and the
+    number ``_n`` of figures."""
+    rows = with_places(I.saved_rows(spark, tables_dir, cfg)).withColumnRenamed(PLACE, "_sid")
+    if set(W.referenced_columns(rules)) & set(CELL_COLUMNS):
+        rows = unrolled(rows).withColumn("_sid", F.struct("_sid", "year"))
+    return rows.withColumn("_n", figures(rows).cast("long"))
+
+
+def _for_each_year(rows: DataFrame, matches: Callable[[DataFrame, tuple[str, ...]], DataFrame]) -> DataFrame:
+    """``matches`` of ``rows`` and their key, with one row for each year of a matching row."""
+    years = F.transform(CELLS, lambda c: c["year"]) if is_packed(rows) else F.array("year")
+    found = matches(rows.withColumn("_years", years), ("_sid", *IDENTITY[:3], "_years"))
+    return found.select(*IDENTITY[:3], F.explode("_years").alias("year"), *[c for c in found.columns if c not in ("_sid", "_years", *IDENTITY)])
 
 
 def conditional_rewrite(spark: SparkSession, tables_dir: str, rule_file: str | None = None,
@@ -195,8 +209,8 @@ def conditional_rewrite(spark: SparkSession, tables_dir: str, rule_file: str | N
     loaded = loaded_rules(spark, tables_dir, "clean")
     rf = _pick_file(W.rule_plan(loaded, cfg), rule_file, lambda f: bool(f.groups))
     group = next(g for g in rf.groups if pair is None or (g.source, g.target) == tuple(pair))
-    raw = W.ensure_columns(I.load_raw(spark, tables_dir, cfg), [group.source, group.target])
-    out = W.rewrite_group(raw, loaded, group, 1, "_g", cfg)
+    raw = W.ensure_columns(_rule_rows(spark, tables_dir, loaded, cfg), [group.source, group.target])
+    out = unrolled(W.rewrite_group(raw, loaded, group, 1, "_g", cfg))
     return out.select(
         *IDENTITY,
         F.col(group.source).alias("source_value"),
@@ -209,13 +223,15 @@ def last_rule_wins(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT)
     """For each raw row, rule file, source column and plain target column, the value
     of the last matching rule, NULL included. Every pair of columns works alone on
     the raw layer's own values."""
-    return M.last_candidates(I.load_raw(spark, tables_dir, cfg), load_rewrite_rules(spark, tables_dir), IDENTITY, cfg)
+    rules = load_rewrite_rules(spark, tables_dir)
+    return _for_each_year(_rule_rows(spark, tables_dir, rules, cfg), lambda rows, key: M.last_candidates(rows, rules, key, cfg))
 
 
 def concatenate_updates(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """For each raw row and rule file whose notes rules match it, the merged notes:
     the existing tokens, then the values of the matching rules."""
-    return M.merged_notes(I.load_raw(spark, tables_dir, cfg), load_rewrite_rules(spark, tables_dir), IDENTITY, cfg)
+    rules = load_rewrite_rules(spark, tables_dir)
+    return _for_each_year(_rule_rows(spark, tables_dir, rules, cfg), lambda rows, key: M.merged_notes(rows, rules, key, cfg))
 
 
 def rule_preflight(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -227,45 +243,41 @@ def rule_preflight(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT)
     return PF.preflight(rules, units, spark.read.parquet(path), cfg)
 
 
-def _token_file(spark, tables_dir, rule_file, cfg, want):
-    loaded = loaded_rules(spark, tables_dir, "clean")
-    rf = _pick_file(W.rule_plan(loaded, cfg), rule_file, want)
-    raw = W.ensure_columns(I.load_raw(spark, tables_dir, cfg), [*rf.token_targets, cfg.footnote_column])
-    out = W.rewrite_tokens(_rows_with_ids(raw), loaded, rf, 1, "_t", "_sid", cfg)
-    return raw, rf, out
-
-
 def rewrite_tokens(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Footnotes of every raw row after the footnote-token rules of all stage
     files, in name order. Conditions on other columns see the raw layer's values."""
     steps = [(loaded, rf) for loaded in (loaded_rules(spark, tables_dir, stage) for stage in STAGES)
              for rf in W.rule_plan(loaded, cfg) if rf.has_token_rules]
     targets = sorted({t for _, rf in steps for t in rf.token_targets} - {cfg.footnote_column})
-    raw = W.ensure_columns(I.load_raw(spark, tables_dir, cfg), [*targets, cfg.footnote_column])
-    df = cut_lineage(_rows_with_ids(raw).select("_sid", "_n", *IDENTITY, cfg.footnote_column,
-                                                *[c for c in targets if c not in IDENTITY]))
+    rules = load_rewrite_rules(spark, tables_dir)
+    raw = W.ensure_columns(_rule_rows(spark, tables_dir, rules, cfg), [*targets, cfg.footnote_column])
+    place = [c for c in (*IDENTITY, CELLS) if c in raw.columns]
+    df = cut_lineage(raw.select("_sid", "_n", *place, cfg.footnote_column, *[c for c in targets if c not in place]))
     columns = df.columns
     for loaded, rf in sorted(steps, key=lambda s: s[1].name):
         before = [t for t in rf.token_targets if t != cfg.footnote_column]
         kept = df.select(*columns, *[F.col(t).alias(f"_raw_{t}") for t in before])
         out = W.rewrite_tokens(kept, loaded, rf, 1, "_t", "_sid", cfg)
         df = out.select(*[F.col(f"_raw_{c}").alias(c) if c in before else F.col(c) for c in columns])
-    return df.select(*IDENTITY, cfg.footnote_column)
+    return unrolled(df).select(*IDENTITY, cfg.footnote_column)
 
 
 def token_driven_update(spark: SparkSession, tables_dir: str, rule_file: str | None = None,
                         cfg: Config = DEFAULT) -> DataFrame:
     """Cells of other columns that matched footnote tokens changed, with the
     value before and after, for one rule file."""
-    raw, rf, out = _token_file(spark, tables_dir, rule_file, cfg, lambda f: bool(f.token_targets))
+    loaded = loaded_rules(spark, tables_dir, "clean")
+    rf = _pick_file(W.rule_plan(loaded, cfg), rule_file, lambda f: bool(f.token_targets))
     targets = [t for t in rf.token_targets if t != cfg.footnote_column]
-    before = raw.select(*IDENTITY, *[F.col(t).alias(f"_before_{t}") for t in targets])
-    joined = out.select(*IDENTITY, *targets).join(before, list(IDENTITY))
+    raw = W.ensure_columns(_rule_rows(spark, tables_dir, loaded, cfg), [*targets, cfg.footnote_column])
+    raw = raw.withColumns({f"_before_{t}": F.col(t) for t in targets})
+    out = W.rewrite_tokens(raw, loaded, rf, 1, "_t", "_sid", cfg)
     changes = F.array(*[
         F.struct(F.lit(t).alias("column"), F.col(f"_before_{t}").alias("before"), F.col(t).alias("after"))
         for t in targets
     ])
-    return joined.select(*IDENTITY, F.inline(F.filter(changes, lambda c: ~c["before"].eqNullSafe(c["after"]))))
+    changed = out.withColumn("_changes", F.filter(changes, lambda c: ~c["before"].eqNullSafe(c["after"]))).filter(F.size("_changes") > 0)
+    return unrolled(changed).select(*IDENTITY, F.inline("_changes"))
 
 
 def apply_rule_file(spark: SparkSession, tables_dir: str, rule_file: str | None = None,
@@ -274,11 +286,11 @@ def apply_rule_file(spark: SparkSession, tables_dir: str, rule_file: str | None
     column-pair group in target-then-source order (pass 1)."""
     loaded = loaded_rules(spark, tables_dir, "clean")
     rf = _pick_file(W.rule_plan(loaded, cfg), rule_file)
-    raw = I.load_raw(spark, tables_dir, cfg)
+    raw = _rule_rows(spark, tables_dir, loaded, cfg)
     cols = sorted({c for g in rf.groups for c in (g.source, g.target)} | set(rf.token_targets)
                   | ({cfg.footnote_column} if rf.has_token_rules else set()))
-    df = _rows_with_ids(W.ensure_columns(raw, cols))
+    df = W.ensure_columns(raw, cols)
     out, _ = W.apply_rule_file(df, loaded, rf, 1, "_sid", cfg)
     keep = [c for c in df.columns if c not in ("_n", "_sid")]
-    return out.select(*keep)
+    return unrolled(out.select(*keep))
 

@@ -56,3 +56,11 @@ def test_units_of_a_packed_table(spark, long):
     of_long, of_packed = (units.standardize(df, loaded, exclude=("sheet_row",)) for df in (long, packed.packed(long)))
     for part in ("layer", "match_counts", "summary", "merged_rows"):
         assert rows_of(getattr(of_packed, part)) == rows_of(getattr(of_long, part))
+
+
+def test_only_repeated_rows_are_grouped(spark, long):
+    twice = long.filter("unit = 't' and year = '1951'").withColumn("value", F.lit(7.0))
+    table = packed.packed(long.unionByName(twice))
+    alone, repeated = packed.split_repeats(table, aggregate.key_columns(table, "value", ("sheet_row",)))
+    assert [r.unit for r in alone.collect()] == ["kg"]
+    assert sorted(r.unit for r in repeated.collect()) == ["1000 kg", "1000 kg", "t"]  # a row that names a year twice is grouped, too

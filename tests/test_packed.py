@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from rule_helpers import rules_df
 
-from statharmony.operators import aggregate, fixpoint, packed, quality, units
+from statharmony.operators import aggregate, fixpoint, packed, quality, series, units
 
 LONG = "polity string, commodity string, unit string, year string, value double, notes string, footnotes string, document string, sheet_row long"
 
@@ -64,3 +64,11 @@ def test_only_repeated_rows_are_grouped(spark, long):
     alone, repeated = packed.split_repeats(table, aggregate.key_columns(table, "value", ("sheet_row",)))
     assert [r.unit for r in alone.collect()] == ["kg"]
     assert sorted(r.unit for r in repeated.collect()) == ["1000 kg", "1000 kg", "t"]  # a row that names a year twice is grouped, too
+
+
+def test_series_of_a_packed_table_need_one_shuffle(spark, long, tmp_path):
+    layer = long.withColumns({"variable": F.lit("production"), "yearbook": F.lit("yb_1960")})
+    packed.packed(layer).write.parquet(str(tmp_path / "rows"))
+    got = series.fill_year_gaps(series.reconcile_yearbooks(spark.read.parquet(str(tmp_path / "rows"))))
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert rows_of(got) == rows_of(series.fill_year_gaps(series.reconcile_yearbooks(layer))) != []

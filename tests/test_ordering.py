@@ -11,9 +11,16 @@ from statharmony.operators import aggregate, ordering
 from statharmony.sources import sinks
 
 
+@pytest.fixture
+def several_tasks(spark):
+    """Small tables are sorted by several tasks, too."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.mark.parametrize("n", [0, 1, 30, 5000])
-def test_positions_follow_the_whole_order(spark, monkeypatch, n):
-    monkeypatch.setattr(ordering, "SAMPLED", 4)
+def test_positions_follow_the_whole_order(spark, several_tasks, n):
     draw = random.Random(n)
     rows = [(draw.choice([None, "", "a", "é", 'q"\\', "b\n"]), draw.choice([None, 1.5, -2.0, 1e-9, 0.1]), k) for k in range(n)]
     df = spark.createDataFrame(rows, "s string, v double, id long").repartition(3)
@@ -23,6 +30,12 @@ def test_positions_follow_the_whole_order(spark, monkeypatch, n):
     assert sorted(r.position for r in got) == list(range(1, n + 1))
 
 
+def test_rows_are_numbered_where_they_were_sorted(spark):
+    placed = ordering.with_positions(spark.range(50).select(F.col("id").cast("string")), [F.col("id")])
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "Window" not in plan
+
+
 def test_exported_numbers_are_sorted_as_numbers_and_plain(spark, tmp_path):
     numbers = {9.0: "9", 10.0: "10", 2e15: "2000000000000000", 0.1: "0.1", 1.5e-5: "0.000015", 12345678.25: "12345678.25", -3.0: "-3", 0.0: "0", 100.5: "100.5",
                1 / 3: "0.3333333333333333"}

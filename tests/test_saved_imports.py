@@ -108,6 +108,12 @@ def test_refreshed_layer_equals_one_built_at_once(spark, tmp_path, as_of):
     assert changed.agg(F.sum("value")).first()[0] == pytest.approx(2000 * layer.agg(F.sum("value")).first()[0])
 
 
+def test_refresh_saves_one_row_for_all_years_of_a_table_row(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path / "c", {1: 5}, [(1, k, ("1", "2"), 0) for k in range(2, 7)])
+    layer = stage_jobs.refresh_layer(spark, folder, DAY + timedelta(days=1), str(tmp_path / "saved"))
+    assert spark.read.parquet(f"{tmp_path}/saved/packed/v-*/raw").count() == 5 and layer.count() == 2
+
+
 def test_sums_do_not_depend_on_the_order(spark):
     draw = random.Random(1)
     values = [draw.choice([1, -1]) * draw.random() * 10.0 ** draw.randint(-12, 15) for _ in range(3000)]
@@ -136,6 +142,17 @@ def test_stream_keeps_the_keys_of_earlier_batches(spark, tmp_path, monkeypatch):
     assert sorted_rows(import_stream.raw_table(spark, out)) == sorted_rows(imports.raw_layer(files, sheets, delivered))
 
 
+def test_stream_works_out_sheet_layouts_once(spark, tmp_path, monkeypatch):
+    calls = []
+    usable = imports.usable_layouts
+    monkeypatch.setattr(imports, "usable_layouts", lambda *args: (calls.append(1), usable(*args))[1])
+    folder = write_corpus(spark, tmp_path / "c", {1: 5}, [(1, k, (str(k), None), 0) for k in range(2, 12)])
+    files, sheets, delivered = imports.corpus(spark, folder)
+    delivered.drop("row_place").repartition(3).write.parquet(f"{tmp_path}/feed")
+    import_stream.start(spark, f"{tmp_path}/feed", files, sheets, f"{tmp_path}/out").awaitTermination()
+    assert len(calls) == 1 and import_stream.raw_table(spark, f"{tmp_path}/out").count() == 10
+
+
 def test_import_writes_what_it_leaves_out(spark, tmp_path):
     folder = write_corpus(spark, tmp_path / "c", {1: 5}, [(1, 2, ("1", "2"), 0)])
     files = spark.read.parquet(f"{folder}/workbook_files.parquet")

@@ -8,6 +8,8 @@ only matches are shuffled afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,19 +57,53 @@ def source_matches(layer: DataFrame, loaded: DataFrame, row_key: tuple[str, ...]
 
 def last_candidates(layer: DataFrame, loaded: DataFrame, row_key: tuple[str, ...], cfg: Config = DEFAULT) -> DataFrame:
     """Per row, rule file, source column and plain target column, the value of the
-    last matching rule, NULL included. A target that the layer lacks is NULL."""
+    last matching rule, NULL included. A target that the layer lacks is NULL.
+    ``row_key`` tells the rows apart. Only candidates from footnotes, which may come
+    from several tokens of a cell, are shuffled."""
     plain = loaded.filter(~F.col("column_target").isin(*cfg.token_columns))
     targets = sorted(r[0] for r in plain.select("column_target").distinct().collect() if r[0] in layer.columns)
-    current = [F.struct(F.lit(t).alias("column"), match_key(F.col(t).cast("string"), t, 1, cfg).alias("key")) for t in targets]
-    keys = F.array(*current) if current else F.array().cast("array<struct<column:string,key:string>>")
-    hits = source_matches(layer, plain, row_key, [keys.alias("_keys")], cfg)
-    target_key = F.try_element_at(F.filter("_keys", lambda k: k["column"] == F.col("column_target")), F.lit(1))["key"]
-    any_value = (F.col("column_source") == cfg.footnote_column) & F.col("cond").isNull()
-    holds = any_value | target_key.eqNullSafe(match_key_dynamic(F.col("cond"), F.col("column_target"), 1, cfg))
-    last = F.max(F.struct("order", "value"))
-    return hits.filter(holds).groupBy(
-        *row_key, "rule_file", F.col("column_source").alias("source_column"), F.col("column_target").alias("target_column"),
-    ).agg(last.alias("_last")).select(*row_key, "rule_file", "source_column", "target_column", F.col("_last.value").alias("selected_value"))
+    null = F.lit(None).cast("string")
+    keys = F.struct(null.alias("_none"), *[match_key(F.col(t).cast("string"), t, 1, cfg).alias(t) for t in targets])
+
+    def target_key(column: Column) -> Column:
+        return F.coalesce(*[F.when(column == t, F.col("_keys")[t]) for t in targets], null)
+
+    from_token = F.col("column_source") == cfg.footnote_column
+    layer = layer.withColumn("_keys", keys)
+    hits = source_matches(layer, plain.filter(from_token), row_key, [F.col("_keys")], cfg)
+    holds = F.col("cond").isNull() | target_key(F.col("column_target")).eqNullSafe(
+        match_key_dynamic(F.col("cond"), F.col("column_target"), 1, cfg))
+    of_tokens = hits.filter(holds).groupBy(*row_key, "rule_file", "column_source", "column_target").agg(
+        F.max(F.struct("order", "value")).alias("_last")).withColumn("value", F.col("_last.value"))
+    of_cells = _last_of_cells(layer, plain.filter(~from_token), row_key, target_key, cfg)
+    names = {"column_source": "source_column", "column_target": "target_column", "value": "selected_value"}
+    columns = [*row_key, "rule_file", *names]
+    return of_tokens.select(*columns).unionByName(of_cells.select(*columns)).withColumnsRenamed(names)
+
+
+def _last_of_cells(layer: DataFrame, rules: DataFrame, row_key: tuple[str, ...],
+                   target_key: Callable[[Column], Column], cfg: Config) -> DataFrame:
+    """The last candidates of rules that read a whole cell; ``layer`` has the targets' keys in ``_keys``. All rules for a source value
+    lie in one array, sorted, so that each cell is looked up once and its row stays where it is."""
+    rule = F.struct("rule_file", "column_target", _order(cfg).alias("order"), blank_to_null(F.col("value_target")).alias("value"),
+                    match_key_dynamic(F.col("value_target_raw"), F.col("column_target"), 1, cfg).alias("cond_key"))
+    lookup = rules.filter(F.col("column_target").isNotNull()).withColumn("pos", F.lit(0)).groupBy(
+        "column_source", match_key_dynamic(F.col("value_source_raw"), F.col("column_source"), 1, cfg).alias("_rule_key"),
+    ).agg(F.array_sort(F.collect_list(rule)).alias("_rules"))
+    lookup = cut_lineage(lookup)
+    sources = sorted(r[0] for r in lookup.select("column_source").distinct().collect())
+    cells = [F.struct(F.lit(c).alias("_source"), match_key(F.col(c).cast("string") if c in layer.columns else F.lit(None).cast("string"), c, 1, cfg)
+                      .alias("_cell_key")) for c in sources]
+    stacked = layer.select(*row_key, "_keys", F.inline(F.array(*cells) if cells else F.array().cast("array<struct<_source:string,_cell_key:string>>")))
+    found = stacked.join(bounded_broadcast(lookup, W.MAX_RULES),
+                         (F.col("_source") == F.col("column_source")) & F.col("_cell_key").eqNullSafe(F.col("_rule_key")))
+    found = found.withColumn("_rules", F.filter("_rules", lambda r: target_key(r["column_target"]).eqNullSafe(r["cond_key"])))
+
+    def is_last(r: Column, i: Column) -> Column:
+        after = F.get("_rules", i + 1)
+        return after.isNull() | (after["rule_file"] != r["rule_file"]) | (after["column_target"] != r["column_target"])
+
+    return found.select(*row_key, "column_source", F.inline(F.filter("_rules", is_last)))
 
 
 def merged_notes(layer: DataFrame, loaded: DataFrame, row_key: tuple[str, ...], cfg: Config = DEFAULT) -> DataFrame:

@@ -61,6 +61,15 @@ def test_last_candidate_wins_even_if_null(spark):
                    ("1", "clean_b", "footnotes", "unit", "bound")}
 
 
+def test_rows_stay_in_place_for_rules_on_whole_cells(spark):
+    layer = long_df(spark, [{"id": str(k), "unit": "kg" if k % 2 else "t", "polity": None} for k in range(9)], ["id", "unit", "polity"])
+    rules = rules_df(spark, {"clean_a": [("unit", "kg", None, "polity", None, "x"), ("unit", "KG", None, "polity", None, "y")]})
+    found = M.last_candidates(layer, rules, ("id",))
+    # only footnote tokens are grouped; "KG" comes before "kg"
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") <= 1
+    assert {tuple(r) for r in found.collect()} == {(str(k), "clean_a", "unit", "polity", "x") for k in (1, 3, 5, 7)}
+
+
 def test_notes_merge_turn_by_turn(spark):
     layer = long_df(spark, [{"id": "1", "unit": "kg", "notes": "existing note", "footnotes": "f"}, {"id": "2", "unit": "kg"}, {"id": "3", "unit": "t"}],
                     ["id", "unit", "notes", "footnotes"])

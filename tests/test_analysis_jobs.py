@@ -54,6 +54,19 @@ def test_figures_are_the_sums_of_their_cells(spark, small):
     assert settled.exceptAll(summed.select(*series.SERIES, "year", F.round("value", 6))).isEmpty() and settled.count() == summed.count()
 
 
+def test_sources_of_a_row_are_found_for_all_its_years_at_once(spark):
+    cells = "year_cells array<struct<year: string, value: double, header: string, cell: string>>"
+    schema = f"{SERIES}, document string, yearbook string, file_path string, sheet_name string, sheet_row long, {cells}"
+    rows = [("a", "w", "p", None, "old", "iia 1950", "f1", "s", 1, [("1950", 1.0, "1950.0", "1"), ("1951", 2.0, " 1951", "2"), ("1952", None, "1952", "..")]),
+            ("a", "w", "p", None, "new", "iia 1960", "f2", "s", 1, [("1950", 3.0, "1950", "3"), ("1951", None, "1951", "n.a.")]),
+            ("a", "w", "p", None, "new", "iia 1960", "f2", "s", 2, [("1950", 4.0, "1950", "4.0")]),
+            ("b", "w", "p", None, "old", "iia 1950", "f1", "s", 2, [("1950", None, "1950", "-")])]
+    got = series.figure_sources(spark.createDataFrame(rows, schema))
+    assert {tuple(r) for r in got.select("year", "value", "file_path", "sheet_row", "header", "cell", "amount").collect()} == {
+        ("1950", 7.0, "f2", 1, "1950", "3", 3.0), ("1950", 7.0, "f2", 2, "1950", "4.0", 4.0), ("1951", 2.0, "f1", 1, " 1951", "2", 2.0)}
+    assert got.count() == 3
+
+
 def test_unknown_texts_with_the_nearest_known_one(spark):
     rule = "rule_file string, column_source string, value_source_raw string, value_source string, column_target string, value_target_raw string, value_target string"
     rules = spark.createDataFrame([("clean_a.xlsx", "polity", "Nórvania", None, "unit", "__ANY__", "tonne"), ("other.xlsx", "polity", "ignored", None, "polity", None, None),

@@ -38,6 +38,19 @@ def test_added_and_changed_figures(spark):
     assert {tuple(r)[3:] for r in got.collect()} == {("t", "1950", "changed", 15.0, 18.0, "x", "y"), ("t", "1951", "added", None, 4.0, None, "y")}
 
 
+def test_both_states_are_settled_together(spark):
+    schema = f"{SERIES}, document string, yearbook string, states array<string>, year_cells array<struct<year: string, value: double>>"
+    rows = [("a", "w", "p", None, "x", "iia 1950", ["old", "new"], [("1950", 15.0), ("1951", 2.0), ("1952", 1.0)]),
+            ("a", "w", "p", None, "y", "iia 1960", ["new"], [("1950", 18.0), ("1951", None), ("1953", 4.0)]),
+            ("a", "w", "p", None, "x", "iia 1950", ["new"], [("1952", 0.5)])]
+    settled = series.reconcile_yearbooks(spark.createDataFrame(rows, schema), "states")
+    assert {(r["state"], r["year"], r["value"], r["documents"]) for r in settled.collect()} == {
+        ("old", "1950", 15.0, 1), ("old", "1951", 2.0, 1), ("old", "1952", 1.0, 1),
+        ("new", "1950", 18.0, 2), ("new", "1951", 2.0, 1), ("new", "1952", 1.5, 1), ("new", "1953", 4.0, 1)}
+    got = series.changed_figures(settled).select("year", "change", "old_value", "new_value", "old_document", "new_document")
+    assert {tuple(r) for r in got.collect()} == {("1950", "changed", 15.0, 18.0, "x", "y"), ("1952", "changed", 1.0, 1.5, "x", "x"), ("1953", "added", None, 4.0, None, "y")}
+
+
 def test_no_changes_after_the_last_delivery(spark, small):
     assert analysis_jobs.release_changes(spark, small, datetime(2100, 1, 1)).isEmpty()
     everything = analysis_jobs.release_changes(spark, small, datetime(1900, 1, 1))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from statharmony.config import DEFAULT, Config
 from statharmony.functions.numbers import split_unit_prefix
 from statharmony.functions.text import normalize_text
+from statharmony.operators.packed import figures
 
 #: Columns whose texts rules rewrite.
 RULED = ("continent", "polity", "commodity", "unit", "footnotes")
@@ -36,15 +37,15 @@ def rule_gaps(raw: DataFrame, known: DataFrame, cfg: Config = DEFAULT) -> DataFr
     """Texts of the ``raw`` layer that are not ``known``: how many rows and documents
     hold them, and the nearest known text of their column by single-character edits,
     the first of equally near ones. Each different text is compared once; the rules,
-    which are small, are sent to where the texts are."""
+    which are small, are sent to where the texts are. ``raw`` may be packed; then a text is read once for all years of a row."""
     def texts(column: str) -> Column:
         cells = F.split(column, ";") if column in cfg.token_columns else F.array(column)
         found = F.array_distinct(F.transform(cells, lambda t: compared(column, t)))
         return F.transform(found, lambda t: F.struct(F.lit(column).alias("column"), t.alias("text")))
 
-    held = raw.select("document", F.inline(F.flatten(F.array(*[F.coalesce(texts(c), F.array().cast("array<struct<column:string,text:string>>")) for c in RULED]))))
+    held = raw.select("document", figures(raw).alias("n"), F.inline(F.flatten(F.array(*[F.coalesce(texts(c), F.array().cast("array<struct<column:string,text:string>>")) for c in RULED]))))
     # one row for each text and document before documents are counted
-    by_document = held.filter("text <> ''").groupBy("column", "text", "document").agg(F.count(F.lit(1)).alias("n"))
+    by_document = held.filter("text <> ''").groupBy("column", "text", "document").agg(F.sum("n").alias("n"))
     counted = by_document.groupBy("column", "text").agg(F.sum("n").alias("rows"), F.count("document").alias("documents"))
     unknown = counted.join(known, ["column", "text"], "left_anti")
     lists = known.groupBy("column").agg(F.collect_list("text").alias("known"))

@@ -94,6 +94,15 @@ def test_unknown_texts_with_the_nearest_known_one(spark):
         ("unit", "kgs", 1, 1, "kg", 1), ("footnotes", "guess", 2, 2, "estimate", 8)}
 
 
+def test_texts_of_a_packed_row_count_for_all_its_years(spark):
+    known = spark.createDataFrame([("polity", "norvana"), ("unit", "kg")], "column string, text string")
+    years = "year_cells array<struct<year: string, value: string>>"
+    raw = spark.createDataFrame([("d1", None, "Norvanja", None, "kg", None, [("1950", "1"), ("1951", "2"), ("1952", "3")]), ("d2", None, "norvanja", None, "t", None, [("1950", "1")])],
+                                f"document string, continent string, polity string, commodity string, unit string, footnotes string, {years}")
+    got = vocabulary.rule_gaps(raw, known)
+    assert {tuple(r) for r in got.collect()} == {("polity", "norvanja", 4, 2, "norvana", 1), ("unit", "t", 1, 1, "kg", 2)}
+
+
 def best_partners(tables):
     """Brute force: every table with the first of the others that share most figures."""
     found = set()

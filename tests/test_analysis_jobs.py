@@ -103,6 +103,13 @@ def test_texts_of_a_packed_row_count_for_all_its_years(spark):
     assert {tuple(r) for r in got.collect()} == {("polity", "norvanja", 4, 2, "norvana", 1), ("unit", "t", 1, 1, "kg", 2)}
 
 
+def test_changed_cells_of_a_packed_row_count_for_all_its_years(spark):
+    years = "year_cells array<struct<year: string, value: string>>"
+    rows = spark.createDataFrame([("A", "a", [("1950", "1"), ("1951", "2")]), ("b", "b", [("1950", "1")]), (None, "c", [("1950", "1")])], f"old string, new string, {years}")
+    pairs = {"polity": (F.col("old"), F.col("new")), "unit": (F.col("new"), F.col("new"))}
+    assert {tuple(r) for r in aggregate.changed_cells_aligned(rows, pairs).collect()} == {("polity", 3), ("unit", 0)}
+
+
 def best_partners(tables):
     """Brute force: every table with the first of the others that share most figures."""
     found = set()
